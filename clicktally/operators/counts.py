@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import norm_country
+from ..functions.text import ascii_upper, norm_country, strip_space
 from ..functions.timecols import (MINUTE_MS, floor_ms, minute_of_ms, minute_of_ts,
                                   minute_from_number, minute_number_of_ms, ms_to_ts)
 
@@ -55,7 +55,7 @@ def attribute_filter(clicks: DataFrame, country: str | None = None,
     """
     cond = F.lit(True)
     if country is not None:
-        cond = cond & (norm_country("country") == norm_country(F.lit(country)))
+        cond = cond & (ascii_upper(strip_space("country")) == ascii_upper(strip_space(F.lit(country))))
     if user_id is not None:
         cond = cond & (F.col("user_id") == F.lit(user_id))
     if ip is not None:

@@ -81,22 +81,25 @@ def running_count_by_key(blocked: DataFrame, keys: list[str], order: list[str],
 
 
 def running_total_by_time(counts: DataFrame, time_col: str, value: str, out: str,
-                          coarse_us: int = 3_600_000_000) -> DataFrame:
-    """Running total of ``value`` over rows ordered by a timestamp column.
+                          coarse_us: int = 3_600_000_000, how: str = "sum") -> DataFrame:
+    """Running total (or maximum, ``how="max"``) of ``value`` ordered by a timestamp.
 
-    ``counts`` has one row per distinct time.  Rows are grouped into coarse
-    time buckets (an hour by default), so no window holds more than one
-    bucket; a per-bucket table supplies the total of earlier buckets.
+    ``counts`` has one row per distinct time and includes the current row.
+    Rows are grouped into coarse time buckets (an hour by default), so no
+    window holds more than one bucket; a per-bucket table supplies the value
+    of all earlier buckets.
     """
+    agg = F.sum if how == "sum" else F.max
     us = F.unix_micros(F.col(time_col))
     with_bucket = counts.withColumn("_bucket", F.floor(us / F.lit(coarse_us)))
-    summary = with_bucket.groupBy("_bucket").agg(F.sum(value).alias("_s"))
+    summary = with_bucket.groupBy("_bucket").agg(agg(value).alias("_s"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = summary.select("_bucket", F.sum("_s").over(earlier).alias("_before"))
+    prefix = summary.select("_bucket", agg("_s").over(earlier).alias("_before"))
     local = Window.partitionBy("_bucket").orderBy(time_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (with_bucket
-            .withColumn("_local", F.sum(value).over(local))
-            .join(prefix, "_bucket", "left")
-            .withColumn(out, (F.col("_local") + F.coalesce("_before", F.lit(0))).cast("bigint"))
-            .drop("_local", "_before", "_bucket"))
+    joined = with_bucket.withColumn("_local", agg(value).over(local)).join(prefix, "_bucket", "left")
+    if how == "sum":
+        total = (F.col("_local") + F.coalesce("_before", F.lit(0))).cast("bigint")
+    else:
+        total = F.greatest("_local", "_before")
+    return joined.withColumn(out, total).drop("_local", "_before", "_bucket")

@@ -256,3 +256,20 @@ def encode_count_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     numbered = global_row_number(blocked, ARCHIVE_ORDER, "seq")
     counted = running_count_by_key(numbered, ["ad_id", "click_minute"], ARCHIVE_ORDER, "count")
     return counted.drop(BLOCK)
+
+
+def approx_dedup_filter(spark: SparkSession, base_dir: str, capacity: int | None = None,
+                        error_rate: float = 0.005) -> DataFrame:
+    """First arrivals kept by a fixed-size Bloom filter per id partition.
+
+    Without ``capacity`` the filters are sized from an approximate count of
+    distinct ids (plus a quarter), so the capacity covers the input.
+    """
+    from ..operators.approx import bloom_dedup
+    records = archive_records(spark, base_dir).select(
+        "src_partition", "src_offset", "event_id", "ad_id", "click_ts", "ingest_ts")
+    if capacity is None:
+        # One scalar from an aggregate: the approximate number of distinct ids.
+        capacity = int(records.agg(F.approx_count_distinct("event_id", 0.02)).first()[0] * 1.25) + 1
+    kept = bloom_dedup(records, capacity, ARCHIVE_ORDER, error_rate)
+    return kept.select("src_partition", "src_offset", "event_id", "ad_id", "click_ts")
