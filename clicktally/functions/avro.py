@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from ..schemas import CLICK_FIELDS
@@ -97,11 +98,13 @@ def decode_datum(buf: bytes | None):
     return out
 
 
-_DECODED_DDL = ("decoded boolean, event_id string, ad_id string, click_ts bigint, "
-                "user_id string, ip string, country string")
+_DECODED_TYPE = T.StructType(
+    [T.StructField("decoded", T.BooleanType())]
+    + [T.StructField(c, T.LongType() if t == _LONG else T.StringType())
+       for c, t in zip(CLICK_FIELDS, CLICK_WIRE_TYPES)])
 
 
-@pandas_udf(_DECODED_DDL)
+@pandas_udf(_DECODED_TYPE)
 def decode_click(payload: pd.Series) -> pd.DataFrame:
     """Arrow-batched decode of click payloads into (decoded, six fields)."""
     rows = [decode_datum(p) for p in payload]
