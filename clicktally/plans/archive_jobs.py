@@ -17,7 +17,7 @@ from ..functions.timecols import (HOUR_US, MINUTE_MS, SECOND_US, epoch_ms, floor
                                   minute_of_ms, minute_of_ts)
 from ..operators import counts as C
 from ..operators import ranking as R
-from ..operators.dedup import first_arrivals, mark_first_arrivals, ttl_dedup
+from ..operators.dedup import first_arrivals, ttl_dedup
 from ..operators.lateness import flag_late, not_too_far_ahead, split_late
 from ..operators.ordered import arrival_blocks, global_row_number, running_count_by_key, \
     running_total_by_time, BLOCK
@@ -28,13 +28,19 @@ UTC = dt.timezone.utc
 DEFAULT_AS_OF = dt.datetime(2026, 3, 2, 12, 0, tzinfo=UTC)
 
 
-def deduplicated_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each event id's first arrival (exact text), every column of that record.
+def deduplicated_clicks(spark: SparkSession, base_dir: str,
+                        cols: list[str] | None = None) -> DataFrame:
+    """Each event id's first arrival (exact text) with its columns.
 
     Copies of one record are equal in every column and share the arrival
-    key, so the ``min_by`` also collapses rows written twice.
+    key, so the ``min_by`` also collapses rows written twice.  ``cols``
+    limits the carried columns (the id and arrival key are always kept), so
+    the scan reads only what the job needs.
     """
-    return first_arrivals(click_archive(spark, base_dir), "event_id", ARCHIVE_ORDER)
+    src = click_archive(spark, base_dir)
+    if cols is not None:
+        src = src.select(*dict.fromkeys(["event_id", *ARCHIVE_ORDER, *cols]))
+    return first_arrivals(src, "event_id", ARCHIVE_ORDER)
 
 
 def dedup_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,7 +51,7 @@ def dedup_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def minute_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated clicks per ad per event-time minute, late clicks included."""
-    clicks = deduplicated_clicks(spark, base_dir).select("ad_id", "click_ts")
+    clicks = deduplicated_clicks(spark, base_dir, ["ad_id", "click_ts"]).select("ad_id", "click_ts")
     return C.minute_counts(clicks)
 
 
@@ -58,7 +64,8 @@ def minute_leaderboards(spark: SparkSession, base_dir: str, n: int = TOP_N) -> D
 
 
 def minute_counts_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    clicks = deduplicated_clicks(spark, base_dir).select("ad_id", "click_ts", "country")
+    clicks = deduplicated_clicks(spark, base_dir, ["ad_id", "click_ts", "country"]).select(
+        "ad_id", "click_ts", "country")
     return C.minute_counts_by_country(clicks)
 
 
@@ -68,18 +75,18 @@ def filtered_counts(spark: SparkSession, base_dir: str, country: str | None = "U
 
     Dedup runs first, so the kept copy's attributes decide.
     """
-    clicks = deduplicated_clicks(spark, base_dir)
+    clicks = deduplicated_clicks(spark, base_dir, ["ad_id", "click_ts", "country", "user_id", "ip"])
     return C.minute_counts(C.attribute_filter(clicks, country, user_id, ip))
 
 
 def minute_counts_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
-    clicks = deduplicated_clicks(spark, base_dir).select("ad_id", "ingest_ts")
+    clicks = deduplicated_clicks(spark, base_dir, ["ad_id"]).select("ad_id", "ingest_ts")
     return C.minute_counts_by_arrival(clicks)
 
 
 def sliding_counts(spark: SparkSession, base_dir: str, length_ms: int = 5 * MINUTE_MS,
                    slide_ms: int = MINUTE_MS) -> DataFrame:
-    clicks = deduplicated_clicks(spark, base_dir).select("ad_id", "click_ts")
+    clicks = deduplicated_clicks(spark, base_dir, ["ad_id", "click_ts"]).select("ad_id", "click_ts")
     return C.sliding_counts(clicks, length_ms, slide_ms)
 
 
@@ -121,7 +128,7 @@ def minute_counts_ttl(spark: SparkSession, base_dir: str, ttl_ms: int = DEDUP_TT
 
 def _timed_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated clicks without far-ahead clocks, with their stream time."""
-    clicks = not_too_far_ahead(deduplicated_clicks(spark, base_dir).select(
+    clicks = not_too_far_ahead(deduplicated_clicks(spark, base_dir, ["ad_id", "click_ts"]).select(
         "event_id", "ad_id", "click_ts", *ARCHIVE_ORDER))
     return split_late(clicks, 0, ARCHIVE_ORDER)
 
@@ -181,12 +188,20 @@ def flag_late_clicks(spark: SparkSession, base_dir: str,
 
 
 def duplicate_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records and removed duplicates per arrival minute."""
+    """Records and removed duplicates per arrival minute.
+
+    Every record that is not its id's first arrival is a duplicate, so per
+    minute: duplicates = records - first arrivals.  Both sides are plain
+    aggregations; no join on the (possibly hot) event id is needed.
+    """
     records = archive_records(spark, base_dir).select("event_id", *ARCHIVE_ORDER)
-    marked = mark_first_arrivals(records, "event_id", ARCHIVE_ORDER)
-    return (marked.groupBy(minute_of_ts("ingest_ts").alias("ingest_minute"))
-            .agg(F.count(F.lit(1)).alias("records"),
-                 F.count_if(~F.col("is_first")).alias("duplicates"))
+    minute = minute_of_ts("ingest_ts").alias("ingest_minute")
+    per_minute = records.groupBy(minute).agg(F.count(F.lit(1)).alias("records"))
+    firsts = (first_arrivals(records, "event_id", ARCHIVE_ORDER)
+              .groupBy(minute).agg(F.count(F.lit(1)).alias("_firsts")))
+    return (per_minute.join(firsts, "ingest_minute", "left")
+            .select("ingest_minute", "records",
+                    (F.col("records") - F.coalesce("_firsts", F.lit(0))).alias("duplicates"))
             .withColumn("duplicate_rate", F.col("duplicates") / F.col("records")))
 
 
@@ -249,7 +264,7 @@ def encode_count_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     Columns: seq (1-based position among kept clicks), ad_id, click_minute,
     count (the new absolute total).
     """
-    kept = (deduplicated_clicks(spark, base_dir)
+    kept = (deduplicated_clicks(spark, base_dir, ["ad_id", "click_ts"])
             .select("ad_id", "click_ts", *ARCHIVE_ORDER)
             .withColumn("click_minute", minute_of_ms("click_ts")))
     blocked = arrival_blocks(kept, ARCHIVE_ORDER)

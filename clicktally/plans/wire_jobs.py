@@ -20,7 +20,7 @@ from ..operators.lateness import split_late
 from ..operators.ordered import running_total_by_time
 from ..schemas import ARCHIVE_ORDER, ARCHIVE_RECORD_KEY, CLICK_FIELDS, CLICK_TOPIC, \
     DEDUP_TTL_MS, LATE_AFTER_MS
-from ..session import scratch_path
+from ..session import reliable, scratch_path
 from ..sources import wire as Wire
 from ..sources.tables import archive_records, store, wire_records
 
@@ -55,9 +55,11 @@ def aggregate_valid(valid: DataFrame, ttl_ms: int = DEDUP_TTL_MS, grace_ms: int
     Returns ``(kept, timed)``: the records dedup keeps and the same records
     with ``stream_time`` and ``accepted``.
     """
-    kept = ttl_dedup(valid.select("kafka_partition", "kafka_offset", "ingest_ts", "event_id",
-                                  "ad_id", "click_ts"),
-                     ttl_ms, "event_id", ORDER, "click_ts", "copy_rank")
+    # Decoding runs in Python; materialise the decoded clicks once, since the
+    # dedup rounds read them more than once.
+    clicks = reliable(valid.select("kafka_partition", "kafka_offset", "ingest_ts", "event_id",
+                                   "ad_id", "click_ts"))
+    kept = ttl_dedup(clicks, ttl_ms, "event_id", ORDER, "click_ts", "copy_rank")
     timed = split_late(kept, grace_ms, ORDER)
     return kept, timed
 
