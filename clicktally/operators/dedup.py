@@ -56,15 +56,22 @@ def ttl_dedup(df: DataFrame, ttl_ms: int = DEDUP_TTL_MS, key: str = "event_id",
     kept_parts: list[DataFrame] = []
     rank = 1
     while True:
-        anchors = reliable(
+        # The earliest pending record of every id is kept; the largest value
+        # tells whether the id can re-admit a later copy at all.
+        rounds = reliable(
             pending.groupBy(key)
-            .agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("_k"))
-            .select("_k.*"))
-        kept_parts.append(anchors.withColumn(rank_col, F.lit(rank)))
-        anchor_side = anchors.select(
-            F.col(key), F.struct(*order).alias("_apos"), F.col(value).alias("_aval"))
+            .agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("_k"),
+                 F.max(value).alias("_vmax")))
+        kept_parts.append(rounds.select("_k.*").withColumn(rank_col, F.lit(rank)))
+        live = (rounds.where(F.col("_vmax") > F.col(f"_k.{value}") + F.lit(ttl_ms))
+                .select(F.col(key), F.struct(*[F.col(f"_k.{c}") for c in order]).alias("_apos"),
+                        F.col(f"_k.{value}").alias("_aval")))
+        if live.isEmpty():
+            break
+        # Only ids that can re-admit a copy go on; the join side is small, so
+        # adaptive execution can broadcast it once its size is known.
         pending = reliable(
-            pending.join(anchor_side, key)
+            pending.join(live, key)
             .where((F.struct(*order) > F.col("_apos"))
                    & (F.col(value) > F.col("_aval") + F.lit(ttl_ms)))
             .select(*cols))
