@@ -65,21 +65,42 @@ def stream_minute_counts(spark: SparkSession, base_dir: str, workdir: str | None
     return P.newest_changes(spark, f"{wd}/changes")
 
 
+def run_click_aggregator(spark: SparkSession, wire: DataFrame, workdir: str,
+                         max_files: int | None = None) -> dict:
+    """Validate a click-topic stream, then aggregate its valid clicks.
+
+    Stage one writes the quarantine and the valid clicks under ``workdir``;
+    stage two streams those valid clicks into counts, the store and both
+    feeds.  Both stages keep checkpoints in ``workdir``, so calling this
+    again resumes where the last call stopped.
+    """
+    sample = spark.createDataFrame([], wire.schema)
+    valid_schema = Wire.valid_clicks(Wire.validate_clicks(sample)).schema
+    P.validate_stream(wire.where(F.col("topic") == CLICK_TOPIC), workdir,
+                      f"{workdir}/checkpoint-validate")
+    valid = folder_stream(spark, f"{workdir}/valid", valid_schema, max_files)
+    return P.aggregate_stream(valid, workdir, f"{workdir}/checkpoint-aggregate")
+
+
 def _run_aggregator(spark: SparkSession, base_dir: str, workdir: str | None) -> tuple[str, dict]:
     wd = _workdir(spark, "click-aggregator", workdir)
-    valid = _valid_stream(spark, base_dir, wd)
-    stats = P.aggregate_stream(valid, wd, f"{wd}/checkpoint-aggregate")
+    stats = run_click_aggregator(spark, table_stream(spark, base_dir, CLICK_WIRE), wd)
     return wd, stats
 
 
-def stream_click_aggregation(spark: SparkSession, base_dir: str, workdir: str | None = None) -> DataFrame:
-    """The continuous aggregator; returns the store's current counts afterwards."""
+def store_counts(spark: SparkSession, workdir: str) -> DataFrame:
+    """Current counts of an aggregator's store under ``workdir``."""
     from ..operators.store import latest_counts
-    wd, _ = _run_aggregator(spark, base_dir, workdir)
-    store = read_batches(spark, f"{wd}/store", MINUTE_COUNT_SCHEMA)
+    store = read_batches(spark, f"{workdir}/store", MINUTE_COUNT_SCHEMA)
     if "updated_at" not in store.columns:
         return spark.createDataFrame([], MINUTE_COUNT_SCHEMA)
-    return latest_counts(store.drop("batch_id"))
+    return latest_counts(store.drop("batch_id", "click_date"))
+
+
+def stream_click_aggregation(spark: SparkSession, base_dir: str, workdir: str | None = None) -> DataFrame:
+    """The continuous aggregator; returns the store's current counts afterwards."""
+    wd, _ = _run_aggregator(spark, base_dir, workdir)
+    return store_counts(spark, wd)
 
 
 def stream_top_ads(spark: SparkSession, base_dir: str, workdir: str | None = None) -> DataFrame:

@@ -154,12 +154,20 @@ def aggregate_stream(valid: DataFrame, out_dir: str, checkpoint: str, n: int = T
             F.lit(now).cast("timestamp").alias("updated_at"),
             (F.lit(batch_id).cast("bigint") * F.lit(1 << 32)
              + F.row_number().over(w)).alias("insert_id"))
-        write_batch(versions, store_dir, batch_id)
+        click_date = F.to_date(F.date_format(
+            F.to_utc_timestamp("click_minute", F.current_timezone()), "yyyy-MM-dd"))
+        write_batch(versions.withColumn("click_date", click_date), store_dir, batch_id,
+                    ["click_date"])
         write_batch(Feeds.count_feed_records(changes).select("msg_key", "payload"),
                     f"{out_dir}/count_feed", batch_id)
         touched = changes.select("click_minute").distinct()
-        stored = spark.read.parquet(store_dir).where(F.col("batch_id") <= batch_id)
-        current = latest_counts(stored.drop("batch_id")).join(touched, "click_minute", "left_semi")
+        # The days a batch touches are few; listing them lets the store read
+        # prune to those partitions.
+        days = [r[0] for r in changes.select(click_date.alias("d")).distinct().collect()]
+        stored = (spark.read.parquet(store_dir)
+                  .where((F.col("batch_id") <= batch_id) & F.col("click_date").isin(days)))
+        current = (latest_counts(stored.drop("batch_id", "click_date"))
+                   .join(touched, "click_minute", "left_semi"))
         from ..operators.ranking import top_n_per
         ranked = top_n_per(current, ["click_minute"], n).select(
             "click_minute", "rank", "ad_id", "count")

@@ -35,9 +35,13 @@ def folder_stream(spark: SparkSession, folder: str, schema, max_files: int | Non
     return reader.parquet(folder)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int,
+                partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows under ``root/batch_id=N``, replacing a replay."""
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
