@@ -5,8 +5,9 @@ string is a zig-zag varint byte length followed by its UTF-8 bytes.
 
 Encoding is built from JVM expressions only (hex pieces of the varints,
 then ``unhex``), so it runs inside whole-stage code generation.  Decoding
-walks variable-length fields one after another; it runs as an
-Arrow-batched pandas UDF over the payload column.
+walks variable-length fields one after another.  ``decode_click`` does it
+in an Arrow-batched pandas UDF (the faster path measured);
+``decode_click_columns`` does it with JVM higher-order functions only.
 """
 
 from __future__ import annotations
@@ -117,3 +118,71 @@ def decode_click(payload: pd.Series) -> pd.DataFrame:
         else:
             cols[name] = vals
     return pd.DataFrame(cols)
+
+
+def _decode_steps_sql(bytes_col: str, size_col: str, payload_col: str) -> str:
+    """SQL walking the datum field by field, three steps per field.
+
+    Step 0 of a field reads its varint, step 1 slices the string it
+    announces (or takes the long), step 2 checks and keeps the value.
+    ``bytes_col`` is an array of the payload's byte values, ``size_col`` its
+    length.  The accumulator keeps the read position, whether every step so
+    far succeeded, the varint just read, the slice, the strings and the long.
+    """
+    # try_ forms: Spark may evaluate both sides of an IF, so reads past the
+    # end must give null rather than fail.
+    byte = f"try_element_at({bytes_col}, acc.pos + k + 1)"
+    varint = (
+        "aggregate(sequence(0, 9), named_struct('v', 0L, 'len', 0, 'done', false), "
+        f"(a, k) -> IF(a.done OR acc.pos + k >= {size_col}, a, named_struct("
+        f"'v', a.v | shiftleft(CAST({byte} & 127 AS BIGINT), 7 * k), "
+        f"'len', k + 1, 'done', {byte} < 128)))")
+    zz = "(shiftrightunsigned(acc.tmp.v, 1) ^ -(acc.tmp.v & 1L))"
+    start = "(acc.pos + acc.tmp.len)"
+    fits = f"(acc.tmp.done AND {zz} >= 0 AND {start} + {zz} <= {size_col})"
+
+    def state(pos="acc.pos", ok="acc.ok", tmp="acc.tmp", cut="acc.cut", s="acc.s", ts="acc.ts"):
+        return (f"named_struct('pos', {pos}, 'ok', {ok}, 'tmp', {tmp}, 'cut', {cut}, "
+                f"'s', {s}, 'ts', {ts})")
+
+    read = state(tmp=varint)
+    take_long = state(pos=start, ok="acc.tmp.done", ts=zz)
+    slice_text = state(
+        pos=f"IF({fits}, {start} + try_cast({zz} AS INT), acc.pos)", ok=fits,
+        cut=f"IF({fits}, CAST(substring({payload_col}, {start} + 1, try_cast({zz} AS INT)) AS STRING), NULL)")
+    keep_text = state(ok="coalesce(is_valid_utf8(acc.cut), false)", s="concat(acc.s, array(acc.cut))")
+    init = ("named_struct('pos', 0, 'ok', true, "
+            "'tmp', named_struct('v', 0L, 'len', 0, 'done', false), "
+            "'cut', CAST(NULL AS STRING), 's', CAST(array() AS array<string>), "
+            "'ts', CAST(NULL AS BIGINT))")
+    # Steps 6-8 belong to the long field (click_ts), the third in wire order.
+    step = (f"(acc, t) -> IF(NOT acc.ok, acc, IF(t % 3 = 0, {read}, "
+            f"IF(t = 7, {take_long}, IF(t = 8, acc, IF(t % 3 = 1, {slice_text}, {keep_text})))))")
+    return f"aggregate(sequence(0, 17), {init}, {step})"
+
+
+def decode_click_columns(df, payload: str = "payload", prefix: str = "_avro"):
+    """Add ``decoded`` and the six click fields, decoded with JVM expressions only.
+
+    A null payload gives null fields and a null ``decoded``.  Bytes after a
+    complete record are ignored; a datum that ends early, has a negative
+    length or holds text that is not valid UTF-8 gives ``decoded`` false and
+    null fields.
+    """
+    size, values, walk = (f"{prefix}_n", f"{prefix}_b", f"{prefix}_w")
+    # Byte values: the payload read as ISO-8859-1 has one character per
+    # byte, whose code is the byte's value.
+    staged = (df.withColumn(size, F.length(F.col(payload)))
+              .withColumn(values, F.expr(
+                  f"transform(split(decode({payload}, 'ISO-8859-1'), ''), c -> ascii(c))"))
+              .withColumn(walk, F.expr(_decode_steps_sql(values, size, payload))))
+    ok = F.when(F.col(payload).isNotNull(), F.col(f"{walk}.ok"))
+    texts = F.col(f"{walk}.s")
+    fields = {
+        "event_id": texts[0], "ad_id": texts[1], "click_ts": F.col(f"{walk}.ts"),
+        "user_id": texts[2], "ip": texts[3], "country": texts[4],
+    }
+    out = staged.withColumn("decoded", ok)
+    for name in CLICK_FIELDS:
+        out = out.withColumn(name, F.when(F.col("decoded"), fields[name]))
+    return out.drop(size, values, walk)

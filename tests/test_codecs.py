@@ -122,3 +122,12 @@ def test_feed_writers_round_trip(spark):
     counts = Feeds.count_feed_records(ranked.select("ad_id", "click_minute", "count")).collect()
     assert json.loads(bytes(counts[0]["payload"]).decode()) == {
         "adId": "ad-10", "clickMinute": "2026-03-03T00:05:00Z", "count": 7}
+
+
+def test_sql_and_arrow_decoders_agree(spark, small_dir):
+    import os
+    wire = spark.read.parquet(os.path.join(small_dir, "click_wire.parquet"))
+    cols = ["kafka_partition", "kafka_offset", "decoded", *CLICK_FIELDS]
+    arrow = Wire.with_decoded(wire, "arrow").select(cols)
+    sql = Wire.with_decoded(wire, "sql").select(cols)
+    assert arrow.exceptAll(sql).count() == 0 and sql.exceptAll(arrow).count() == 0
