@@ -30,20 +30,34 @@ def minute_counts(clicks: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def minute_counts_by(clicks: DataFrame, dims: list[str]) -> DataFrame:
+    """Minute counts kept per dimension values, plus all-dimension totals, in one pass.
+
+    One row per ad, minute and combination of ``dims`` values with clicks
+    (``all_dims`` false; a null value forms its own group), and one row per
+    ad and minute with ``all_dims`` true, the dimensions null and the total.
+    Grouping sets share one scan and one shuffle.
+    """
+    if not dims:
+        raise ValueError("give at least one dimension")
+    keyed = clicks.select("ad_id", minute_of_ms("click_ts").alias("click_minute"), *dims)
+    sets = [["ad_id", "click_minute", *dims], ["ad_id", "click_minute"]]
+    return (keyed.groupingSets(sets, "ad_id", "click_minute", *dims)
+            .agg(F.count(F.lit(1)).alias("count"),
+                 F.grouping_id().alias("_g"))
+            .select("ad_id", "click_minute", *dims,
+                    (F.col("_g") > 0).alias("all_dims"), "count"))
+
+
 def minute_counts_by_country(clicks: DataFrame) -> DataFrame:
     """Per-country and all-country minute counts in one pass.
 
     Country is trimmed and ASCII-upper-cased; empty or null forms the null
     group.  ``all_countries`` tells the total rows apart from that group.
     """
-    keyed = clicks.select(
-        "ad_id", minute_of_ms("click_ts").alias("click_minute"),
-        norm_country("country").alias("country"))
-    sets = [["ad_id", "click_minute", "country"], ["ad_id", "click_minute"]]
-    return (keyed.groupingSets(sets, "ad_id", "click_minute", "country")
-            .agg(F.count(F.lit(1)).alias("count"), F.grouping("country").alias("_g"))
-            .select("ad_id", "click_minute", "country",
-                    (F.col("_g") == 1).alias("all_countries"), "count"))
+    normalised = clicks.withColumn("country", norm_country("country"))
+    return (minute_counts_by(normalised, ["country"])
+            .withColumnRenamed("all_dims", "all_countries"))
 
 
 def attribute_filter(clicks: DataFrame, country: str | None = None,

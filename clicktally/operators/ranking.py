@@ -53,3 +53,10 @@ def top_ads_overall(counts: DataFrame, n: int) -> DataFrame:
     best = totals.orderBy(*rank_order()).limit(n)
     w = Window.orderBy(*rank_order())
     return best.select(F.row_number().over(w).alias("rank"), "ad_id", "count")
+
+
+def top_table(counts: DataFrame, n: int = TOP_N, dims: list[str] | None = None) -> DataFrame:
+    """Rank rows ``(click_minute, *dims, rank, ad_id, count)``: the top ``n`` per minute and dims."""
+    dims = dims or []
+    return (top_n_per(counts, ["click_minute", *dims], n)
+            .select("click_minute", *dims, "rank", "ad_id", "count"))

@@ -103,8 +103,7 @@ def top_table_by_country(spark: SparkSession, base_dir: str, n: int = TOP_N,
     """
     per_country = (minute_counts_by_country(spark, base_dir)
                    .where(~F.col("all_countries") & F.col("country").isNotNull()))
-    ranked = (R.top_n_per(per_country, ["click_minute", "country"], n)
-              .select("click_minute", "country", "rank", "ad_id", "count"))
+    ranked = R.top_table(per_country, n, ["country"])
     if output_path is None:
         return ranked
     (ranked.withColumn("click_date", F.to_date(F.date_format(
@@ -288,3 +287,32 @@ def approx_dedup_filter(spark: SparkSession, base_dir: str, capacity: int | None
         capacity = int(records.agg(F.approx_count_distinct("event_id", 0.02)).first()[0] * 1.25) + 1
     kept = bloom_dedup(records, capacity, ARCHIVE_ORDER, error_rate)
     return kept.select("src_partition", "src_offset", "event_id", "ad_id", "click_ts")
+
+
+# Jobs this module offers, by name.
+JOBS = [
+    "dedup_clicks",
+    "minute_counts",
+    "top_ads_per_minute",
+    "minute_leaderboards",
+    "minute_counts_by_country",
+    "filtered_counts",
+    "minute_counts_by_arrival",
+    "sliding_counts",
+    "rolling_minute_totals",
+    "top_table_by_country",
+    "dedup_clicks_ttl",
+    "minute_counts_ttl",
+    "split_late",
+    "split_late_with_grace",
+    "late_click_impact",
+    "count_changelog",
+    "flag_late_clicks",
+    "duplicate_counts",
+    "late_counts",
+    "ingest_lag",
+    "ingest_throughput",
+    "arrival_lag_quantiles",
+    "conflicting_duplicates",
+    "approx_dedup_filter",
+]

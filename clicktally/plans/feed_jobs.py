@@ -110,3 +110,16 @@ def leaderboard_feed_check(spark: SparkSession, base_dir: str, n: int = 10,
                        F.array_sort(F.collect_list(F.when(only_f, F.col("ad_id")))).alias("only_in_feed"),
                        F.array_sort(F.collect_list(F.when(only_s, F.col("ad_id")))).alias("only_in_store")))
     return per_minute.where((F.size("only_in_feed") > 0) | (F.size("only_in_store") > 0))
+
+
+# Jobs this module offers, by name.
+JOBS = [
+    "decode_count_feed",
+    "decode_top_feed",
+    "latest_feed_counts",
+    "latest_feed_leaderboards",
+    "encode_count_feed",
+    "encode_top_feed",
+    "feed_store_consistency",
+    "leaderboard_feed_check",
+]

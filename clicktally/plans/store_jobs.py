@@ -90,3 +90,16 @@ def backfill_minute_counts(spark: SparkSession, base_dir: str, start: dt.datetim
         existing = store(spark, base_dir)
         S.append_versions(spark, store_path, S.new_versions(existing, rows))
     return rows.select(*S.KEY, "count")
+
+
+# Jobs this module offers, by name.
+JOBS = [
+    "latest_counts",
+    "aggregated_count",
+    "popular_ads",
+    "compact_store",
+    "store_freshness",
+    "store_version_audit",
+    "reconcile_counts",
+    "backfill_minute_counts",
+]

@@ -145,3 +145,12 @@ def encode_click_payloads(spark: SparkSession, base_dir: str,
     return out.select(*ARCHIVE_RECORD_KEY, "payload")
 
 
+# Jobs this module offers, by name.
+JOBS = [
+    "decode_click_payloads",
+    "validate_clicks",
+    "batch_click_aggregation",
+    "aggregator_health",
+    "upsert_minute_counts",
+    "encode_click_payloads",
+]

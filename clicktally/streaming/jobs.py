@@ -150,3 +150,16 @@ def archive_raw_clicks(spark: SparkSession, base_dir: str, workdir: str | None =
     return spark.read.parquet(f"{wd}/archive").select(
         "event_id", "ad_id", "click_ts", "user_id", "ip", "country", "ingest_ts",
         "src_partition", "src_offset", "click_date")
+
+
+# Jobs this module offers, by name.
+JOBS = [
+    "stream_validate_clicks",
+    "stream_dedup_clicks",
+    "stream_minute_counts",
+    "stream_click_aggregation",
+    "stream_top_ads",
+    "stream_ingest_metrics",
+    "stream_count_feed_latest",
+    "archive_raw_clicks",
+]

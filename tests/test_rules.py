@@ -131,3 +131,23 @@ def test_country_dimension_sums(spark):
     only_us = C.attribute_filter(df, country="us ").count()
     assert only_us == 2
     assert df.where(F.col("country").isNull()).count() == 1
+
+
+def test_counts_by_two_dimensions_sum_to_totals(spark, small_dir):
+    from clicktally.plans.archive_jobs import deduplicated_clicks, minute_counts
+    clicks = deduplicated_clicks(spark, small_dir, ["ad_id", "click_ts", "country", "user_id"])
+    by = C.minute_counts_by(clicks, ["country", "user_id"])
+    parts = (by.where(~F.col("all_dims")).groupBy("ad_id", "click_minute")
+             .agg(F.sum("count").alias("count")))
+    totals = by.where("all_dims").select("ad_id", "click_minute", "count")
+    assert parts.exceptAll(totals).count() == 0 and totals.exceptAll(parts).count() == 0
+    assert totals.exceptAll(minute_counts(spark, small_dir)).count() == 0
+
+
+def test_command_line_lists_and_runs(capsys, spark, tiny_dir):
+    from clicktally.__main__ import main
+    main(["--list"])
+    names = capsys.readouterr().out.split()
+    assert "minute_counts" in names and "serve_trailing_top_ads" in names
+    main(["popular_ads", tiny_dir, "--show", "3"])
+    assert "rank" in capsys.readouterr().out
