@@ -95,6 +95,14 @@ def ensure_store(spark: SparkSession, path: str) -> None:
         spark.createDataFrame([], STORE_SCHEMA).write.parquet(path)
 
 
+def ensure_store_table(spark: SparkSession, name: str, location: str) -> None:
+    """Register the store as a catalog table (Parquet, partitioned by day) if missing."""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} (ad_id STRING, click_minute TIMESTAMP, "
+        "count BIGINT, updated_at TIMESTAMP, insert_id BIGINT, click_date DATE) "
+        f"USING parquet PARTITIONED BY (click_date) LOCATION '{location}'")
+
+
 def new_versions(existing: DataFrame, counts: DataFrame, now=None) -> DataFrame:
     """Rows that make ``counts`` (ad_id, click_minute, count) the current versions.
 

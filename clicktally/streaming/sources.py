@@ -59,3 +59,31 @@ def run_until_caught_up(writer, checkpoint: str):
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
+                 starting_offsets: str = "earliest", max_offsets: int | None = None) -> DataFrame:
+    """Subscribe to Kafka topics, renamed to the columns the pipelines read.
+
+    Needs the Spark Kafka connector on the classpath.  Columns:
+    ``kafka_partition``, ``kafka_offset``, ``topic``, ``broker_ts``,
+    ``msg_key``, ``payload``.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topics)
+              .option("startingOffsets", starting_offsets))
+    if max_offsets:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets)
+    return reader.load().selectExpr(
+        "partition AS kafka_partition", "offset AS kafka_offset", "topic",
+        "timestamp AS broker_ts", "key AS msg_key", "value AS payload")
+
+
+def publish_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Write ``msg_key``/``payload`` records to a Kafka topic (batch write)."""
+    (records.selectExpr("msg_key AS key", "payload AS value")
+     .write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers)
+     .option("topic", topic)
+     .save())

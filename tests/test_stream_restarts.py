@@ -125,3 +125,20 @@ def test_redelivered_copies_change_no_count(spark, tiny_dir, seed, fraction):
         return sorted(t.where("accepted").groupBy("ad_id", F.expr(
             "click_ts - pmod(click_ts, 60000)").alias("m")).count().collect())
     assert counts(base) == counts(more)
+
+
+def test_store_table_is_created_once_and_queryable(spark):
+    name = "clicktally_store_test"
+    location = tempfile.mkdtemp(prefix="store-table-") + "/t"
+    S.ensure_store_table(spark, name, location)
+    S.ensure_store_table(spark, name, location)
+    import datetime as dt
+    m = dt.datetime(2026, 3, 2, 12, 0, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame(
+        [("ad-1", m, 3, m, 1, m.date()), ("ad-1", m, 5, m, 2, m.date())],
+        "ad_id string, click_minute timestamp, count bigint, updated_at timestamp, "
+        "insert_id bigint, click_date date")
+    rows.write.insertInto(name)
+    current = S.latest_counts(spark.table(name)).collect()
+    assert [(r["ad_id"], r["count"]) for r in current] == [("ad-1", 5)]
+    spark.sql(f"DROP TABLE {name}")
