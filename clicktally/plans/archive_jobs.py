@@ -23,6 +23,7 @@ from ..operators.ordered import arrival_blocks, global_row_number, running_count
     running_total_by_time, BLOCK
 from ..schemas import ARCHIVE_ORDER, DEDUP_TTL_MS, LATE_AFTER_MS, TOP_N
 from ..sources.tables import archive_records, click_archive
+from .outputs import output_path, write_and_read
 
 UTC = dt.timezone.utc
 DEFAULT_AS_OF = dt.datetime(2026, 3, 2, 12, 0, tzinfo=UTC)
@@ -95,22 +96,21 @@ def rolling_minute_totals(spark: SparkSession, base_dir: str, minutes: int = 10)
 
 
 def top_table_by_country(spark: SparkSession, base_dir: str, n: int = TOP_N,
-                         output_path: str | None = None) -> DataFrame:
+                         output: str | None = None) -> DataFrame:
     """Top ``n`` ads per minute and normalised country, as rank rows.
 
-    With ``output_path`` the table is written as Parquet partitioned by the
-    minute's UTC date and the country, and read back from there.
+    The table is written as Parquet partitioned by the minute's UTC date
+    and the country, and returned read back from there.
     """
     per_country = (minute_counts_by_country(spark, base_dir)
                    .where(~F.col("all_countries") & F.col("country").isNotNull()))
     ranked = R.top_table(per_country, n, ["country"])
-    if output_path is None:
-        return ranked
-    (ranked.withColumn("click_date", F.to_date(F.date_format(
-        F.to_utc_timestamp("click_minute", F.current_timezone()), "yyyy-MM-dd")))
-     .write.mode("overwrite").partitionBy("click_date", "country").parquet(output_path))
-    return (spark.read.parquet(output_path)
-            .select("click_minute", "country", "rank", "ad_id", "count"))
+    click_date = F.to_date(F.date_format(
+        F.to_utc_timestamp("click_minute", F.current_timezone()), "yyyy-MM-dd"))
+    path = output_path(spark, "top-table", output)
+    return write_and_read(ranked.withColumn("click_date", click_date), path,
+                          ["click_date", "country"],
+                          ["click_minute", "country", "rank", "ad_id", "count"])
 
 
 def dedup_clicks_ttl(spark: SparkSession, base_dir: str, ttl_ms: int = DEDUP_TTL_MS) -> DataFrame:
@@ -133,28 +133,26 @@ def _timed_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split_late_with_grace(spark: SparkSession, base_dir: str, grace_ms: int = 15_000,
-                          accepted_path: str | None = None,
-                          rejected_path: str | None = None) -> DataFrame:
+                          output: str | None = None) -> DataFrame:
     """Accepted and rejected clicks when a minute stays open ``grace_ms`` after its end.
 
-    With output paths, accepted and rejected clicks are also written apart.
+    Writes one table partitioned by ``accepted``, so accepted and rejected
+    clicks land in separate folders (``accepted=true`` and
+    ``accepted=false``), and returns it.
     """
     from ..operators.lateness import accept_rule
     timed = _timed_clicks(spark, base_dir).withColumn("accepted", accept_rule(F.lit(grace_ms)))
-    out = timed.select("src_partition", "src_offset", "event_id", "ad_id", "click_ts",
-                       "stream_time", F.lit(grace_ms).cast("bigint").alias("grace_ms"),
-                       "accepted")
-    if accepted_path:
-        out.where("accepted").write.mode("overwrite").parquet(accepted_path)
-    if rejected_path:
-        out.where("not accepted").write.mode("overwrite").parquet(rejected_path)
-    return out
-
-
-def split_late_clicks(spark: SparkSession, base_dir: str, accepted_path: str | None = None,
-                      rejected_path: str | None = None) -> DataFrame:
-    """Accepted and rejected clicks with no grace period."""
-    return split_late_with_grace(spark, base_dir, 0, accepted_path, rejected_path).drop("grace_ms")
+    cols = ["src_partition", "src_offset", "event_id", "ad_id", "click_ts", "stream_time",
+            "grace_ms", "accepted"]
+    out = timed.withColumn("grace_ms", F.lit(grace_ms).cast("bigint")).select(*cols)
+    path = output_path(spark, "late-split", output)
+    back = write_and_read(out, path, ["accepted"], cols)
+    return back.withColumn("grace_ms", F.col("grace_ms").cast("bigint"))
+
+
+def split_late_clicks(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Accepted and rejected clicks with no grace period, written apart (see above)."""
+    return split_late_with_grace(spark, base_dir, 0, output).drop("grace_ms")
 
 
 def late_click_impact(spark: SparkSession, base_dir: str,

@@ -17,29 +17,30 @@ from ..operators import store as S
 from ..sources import feeds as Feeds
 from ..sources.tables import count_feed, store, top_feed
 from .archive_jobs import encode_count_feed_rows, top_ads_per_minute
+from .outputs import output_path, write_and_read
 
 UTC = dt.timezone.utc
 FEED_START = dt.datetime(2026, 3, 3, 0, 0, tzinfo=UTC)
 FEED_END = dt.datetime(2026, 3, 3, 6, 0, tzinfo=UTC)
 
 
-def _write(df: DataFrame, path: str | None) -> None:
-    if path:
-        df.write.mode("append").parquet(path)
-
-
 def decode_count_feed(spark: SparkSession, base_dir: str,
-                      quarantine_path: str | None = None) -> DataFrame:
+                      quarantine: str | None = None) -> DataFrame:
+    """Count changelog records as typed rows; malformed ones also go to a quarantine."""
     decoded = Feeds.decode_count_feed(count_feed(spark, base_dir))
-    _write(decoded.where(~F.col("parsed")), quarantine_path)
-    return decoded
+    path = output_path(spark, "count-feed-decoded", quarantine)
+    return write_and_read(decoded, path, ["parsed"], decoded.columns)
 
 
 def decode_top_feed(spark: SparkSession, base_dir: str,
-                    quarantine_path: str | None = None) -> DataFrame:
+                    quarantine: str | None = None) -> DataFrame:
+    """Leaderboard records as entry rows; malformed ones also go to a quarantine.
+
+    Written partitioned by ``parsed``: ``parsed=false`` is the quarantine.
+    """
     decoded = Feeds.decode_top_feed(top_feed(spark, base_dir))
-    _write(decoded.where(~F.col("parsed")), quarantine_path)
-    return decoded
+    path = output_path(spark, "top-feed-decoded", quarantine)
+    return write_and_read(decoded, path, ["parsed"], decoded.columns)
 
 
 def latest_feed_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,30 +52,31 @@ def latest_feed_leaderboards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def encode_count_feed(spark: SparkSession, base_dir: str,
-                      output_path: str | None = None) -> DataFrame:
+                      output: str | None = None) -> DataFrame:
     """The changelog the aggregator publishes: one JSON record per revised total.
 
-    With ``output_path`` the records are written as Kafka-shaped files
-    (key, value), range-partitioned and sorted by ``seq``.
+    Published as Kafka-shaped files (``seq``, ``key`` = ad id, ``value`` =
+    JSON), range-partitioned and sorted by ``seq``; returned read back.
     """
     records = Feeds.count_feed_records(encode_count_feed_rows(spark, base_dir))
-    out = records.select("seq", "msg_key", "payload")
-    if output_path:
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        (out.repartitionByRange(n, "seq").sortWithinPartitions("seq")
-         .select("seq", F.col("msg_key").alias("key"), F.col("payload").alias("value"))
-         .write.mode("errorifexists").parquet(output_path))
-    return out
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    published = (records.select("seq", "msg_key", "payload")
+                 .repartitionByRange(n, "seq").sortWithinPartitions("seq")
+                 .select("seq", F.col("msg_key").alias("key"), F.col("payload").alias("value")))
+    path = output_path(spark, "count-feed", output)
+    back = write_and_read(published, path)
+    return back.select("seq", F.col("key").alias("msg_key"), F.col("value").alias("payload"))
 
 
 def encode_top_feed(spark: SparkSession, base_dir: str,
-                    output_path: str | None = None) -> DataFrame:
-    """Each minute's final top-10 leaderboard as one JSON record keyed by the ISO minute."""
-    out = Feeds.top_feed_records(top_ads_per_minute(spark, base_dir))
-    if output_path:
-        (out.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
-         .write.mode("errorifexists").parquet(output_path))
-    return out
+                    output: str | None = None) -> DataFrame:
+    """Each minute's final top-10 leaderboard, published as one JSON record keyed by the ISO minute."""
+    records = Feeds.top_feed_records(top_ads_per_minute(spark, base_dir))
+    published = records.select("click_minute", F.col("msg_key").alias("key"),
+                               F.col("payload").alias("value"))
+    path = output_path(spark, "top-feed", output)
+    back = write_and_read(published, path)
+    return back.select("click_minute", F.col("key").alias("msg_key"), F.col("value").alias("payload"))
 
 
 def _feed_hours(df: DataFrame, start, end) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import store as S
-from ..session import scratch_path
+from ..session import reliable, scratch_path
 from ..sources.tables import store
 from .archive_jobs import minute_counts
+from .outputs import output_path
 
 UTC = dt.timezone.utc
 ARCHIVE_START = dt.datetime(2026, 3, 1, tzinfo=UTC)
@@ -80,18 +81,18 @@ def backfill_rows(spark: SparkSession, base_dir: str, start: dt.datetime = ARCHI
 
 def backfill_minute_counts(spark: SparkSession, base_dir: str, start: dt.datetime = ARCHIVE_START,
                            end: dt.datetime = ARCHIVE_END, store_path: str | None = None) -> DataFrame:
-    """Backfill ``[start, end)`` and append the rows as the newest versions.
+    """Backfill ``[start, end)`` and append the rows to a store as the newest versions.
 
-    With ``store_path`` the rows are appended to that store (created if
-    missing); the versions then supersede every row of the given table.
+    The rows are numbered after every row of the given table, so they
+    supersede it when both are read together.  They are appended at
+    ``store_path`` (a new store is created when it is missing; by default
+    a new folder under the checkpoint folder).  Returns the appended counts.
     """
-    rows = backfill_rows(spark, base_dir, start, end)
-    if store_path is not None:
-        existing = store(spark, base_dir)
-        S.append_versions(spark, store_path, S.new_versions(existing, rows))
+    rows = reliable(backfill_rows(spark, base_dir, start, end))
+    target = output_path(spark, "backfill-store", store_path)
+    S.append_versions(spark, target, S.new_versions(store(spark, base_dir), rows))
     return rows.select(*S.KEY, "count")
 
-
 # Jobs this module offers, by name.
 JOBS = [
     "latest_counts",

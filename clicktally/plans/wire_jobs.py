@@ -23,6 +23,7 @@ from ..schemas import ARCHIVE_ORDER, ARCHIVE_RECORD_KEY, CLICK_FIELDS, CLICK_TOP
 from ..session import reliable, scratch_path
 from ..sources import wire as Wire
 from ..sources.tables import archive_records, store, wire_records
+from .outputs import output_path, write_and_read
 
 ORDER = ["ingest_ts", "kafka_partition", "kafka_offset"]
 
@@ -35,13 +36,16 @@ def decode_click_payloads(spark: SparkSession, base_dir: str, on_error: str = "m
     return Wire.decode_clicks(wire_records(spark, base_dir), on_error)
 
 
-def validate_clicks(spark: SparkSession, base_dir: str,
-                    quarantine_path: str | None = None) -> DataFrame:
-    """Every record with its validation reason; rejects optionally written to a quarantine."""
+def validate_clicks(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Every record with its validation reason.
+
+    The result is written partitioned by ``reason``: the ``reason=valid``
+    folder holds the clicks that go on to deduplication and every other
+    folder is the quarantine, each reject with its reason.
+    """
     validated = Wire.validate_clicks(wire_records(spark, base_dir))
-    if quarantine_path:
-        Wire.quarantine(validated).write.mode("append").parquet(quarantine_path)
-    return validated
+    path = output_path(spark, "validated-clicks", output)
+    return write_and_read(validated, path, ["reason"], validated.columns)
 
 
 def _valid_topic_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,25 +128,27 @@ def upsert_minute_counts(spark: SparkSession, base_dir: str,
 
 
 def encode_click_payloads(spark: SparkSession, base_dir: str,
-                          output_path: str | None = None) -> DataFrame:
-    """Archived clicks turned back into bare Avro payloads.
+                          output: str | None = None) -> DataFrame:
+    """Archived clicks turned back into bare Avro payloads and published as files.
 
-    With ``output_path`` the payloads are written as files in arrival order
-    (range-partitioned and sorted by arrival), ready to replay.
+    Files are range-partitioned and sorted by arrival, Kafka-shaped
+    (``partition``, ``topic``, ``key``, ``value``), ready to replay in order.
     """
     records = archive_records(spark, base_dir)
     complete = records.where(F.coalesce(
         *[F.when(F.col(c).isNull(), F.lit(False)) for c in CLICK_FIELDS], F.lit(True)))
     out = complete.select(*ARCHIVE_RECORD_KEY, encode_click(*CLICK_FIELDS).alias("payload"),
                           "ingest_ts")
-    if output_path:
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        (out.repartitionByRange(n, *ARCHIVE_ORDER).sortWithinPartitions(*ARCHIVE_ORDER)
-         .select(F.col("src_partition").alias("partition"), F.lit(CLICK_TOPIC).alias("topic"),
-                 F.lit(None).cast("binary").alias("key"), F.col("payload").alias("value"),
-                 "ingest_ts")
-         .write.mode("errorifexists").parquet(output_path))
-    return out.select(*ARCHIVE_RECORD_KEY, "payload")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    published = (out.repartitionByRange(n, *ARCHIVE_ORDER).sortWithinPartitions(*ARCHIVE_ORDER)
+                 .select(*ARCHIVE_RECORD_KEY, "ingest_ts",
+                         F.col("src_partition").alias("partition"),
+                         F.lit(CLICK_TOPIC).alias("topic"),
+                         F.lit(None).cast("binary").alias("key"),
+                         F.col("payload").alias("value")))
+    path = output_path(spark, "click-payloads", output)
+    back = write_and_read(published, path)
+    return back.select(*ARCHIVE_RECORD_KEY, F.col("value").alias("payload"))
 
 
 # Jobs this module offers, by name.
