@@ -8,6 +8,11 @@ and sets it batch by batch.  Two 64-bit hashes come from the JVM
 
 A filter never forgets an id it has set, so a later copy never passes; it
 may wrongly report an unseen id as seen, dropping a first arrival.
+
+Before the shuffle every input partition, sorted by arrival, drops the
+later copies of ids it has already seen: such a copy has an earlier copy
+that sets the same bits first, so it could never pass.  A hot id thus
+reaches the filter once per input partition instead of once per copy.
 """
 
 from __future__ import annotations
@@ -60,6 +65,21 @@ def _filter_partition(bits: int, hashes: int, keep_cols: list[str], key: str):
     return run
 
 
+def _drop_local_copies(key: str):
+    def run(batches):
+        seen: set = set()
+        for batch in batches:
+            ids = batch.column(key).to_pylist()
+            keep = []
+            for value in ids:
+                keep.append(value not in seen)
+                seen.add(value)
+            if any(keep):
+                yield batch.filter(pa.array(keep))
+
+    return run
+
+
 def bloom_dedup(records: DataFrame, capacity: int, order: list[str],
                 error_rate: float = 0.005, partitions: int | None = None,
                 key: str = "event_id") -> DataFrame:
@@ -76,5 +96,7 @@ def bloom_dedup(records: DataFrame, capacity: int, order: list[str],
     hashed = (records
               .withColumn("_h1", F.xxhash64(F.col(key)))
               .withColumn("_h2", F.xxhash64(F.col(key), F.lit("bloom-second-hash"))))
-    staged = hashed.repartition(n, key).sortWithinPartitions(*order)
+    local = (hashed.sortWithinPartitions(*order)
+             .mapInArrow(_drop_local_copies(key), hashed.schema))
+    staged = local.repartition(n, key).sortWithinPartitions(*order)
     return staged.mapInArrow(_filter_partition(bits, hashes, cols, key), records.schema)

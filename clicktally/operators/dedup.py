@@ -31,16 +31,6 @@ def first_arrivals(df: DataFrame, key: str = "event_id",
             .select("_first.*"))
 
 
-def mark_first_arrivals(df: DataFrame, key: str = "event_id",
-                        order: list[str] = ARCHIVE_ORDER, out: str = "is_first") -> DataFrame:
-    """Flag each record that is its key's first arrival (records are unique in ``order``)."""
-    firsts = (df.groupBy(key)
-              .agg(F.min(F.struct(*order)).alias("_first_pos")))
-    return (df.join(firsts, key, "left")
-            .withColumn(out, F.struct(*order) == F.col("_first_pos"))
-            .drop("_first_pos"))
-
-
 def ttl_dedup(df: DataFrame, ttl_ms: int = DEDUP_TTL_MS, key: str = "event_id",
               order: list[str] = ARCHIVE_ORDER, value: str = "click_ts",
               rank_col: str = "copy_rank") -> DataFrame:

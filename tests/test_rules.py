@@ -151,3 +151,18 @@ def test_command_line_lists_and_runs(capsys, spark, tiny_dir):
     assert "minute_counts" in names and "serve_trailing_top_ads" in names
     main(["popular_ads", tiny_dir, "--show", "3"])
     assert "rank" in capsys.readouterr().out
+
+
+def test_bloom_dedup_keeps_only_first_of_hot_id(spark):
+    from clicktally.operators.approx import bloom_dedup
+    # One id repeated across many input partitions, plus unique ids.
+    rows = [("hot", "ad-1", B, dt.datetime.fromtimestamp((B + j) / 1000, dt.timezone.utc), 0, j)
+            for j in range(400)]
+    rows += [(f"u{j}", "ad-2", B, dt.datetime.fromtimestamp((B + j) / 1000, dt.timezone.utc), 1, j)
+             for j in range(200)]
+    df = spark.createDataFrame(rows, "event_id string, ad_id string, click_ts bigint, "
+                                     "ingest_ts timestamp, src_partition int, src_offset bigint")
+    kept = bloom_dedup(df.repartition(8), 1000, ORDER, 0.001).collect()
+    hot = [r for r in kept if r["event_id"] == "hot"]
+    assert [(r["src_partition"], r["src_offset"]) for r in hot] == [(0, 0)]
+    assert len(kept) >= 1 + 0.99 * 200
