@@ -40,13 +40,17 @@ def not_too_far_ahead(clicks: DataFrame, max_ahead_ms: int = MAX_AHEAD_MS,
     return clicks.where(F.col("click_ts") - epoch_ms(arrival_ts) <= F.lit(max_ahead_ms))
 
 
-def with_stream_time(clicks: DataFrame, order: list[str] = ARCHIVE_ORDER) -> DataFrame:
+def with_stream_time(clicks: DataFrame, order: list[str] = ARCHIVE_ORDER,
+                     keep_blocks: bool = False) -> DataFrame:
     """Add ``stream_time``: the largest ``click_ts`` of clicks arrived earlier.
 
-    The result is block-tagged and checkpointed (see ``ordered``).
+    Rows are tagged with checkpointed arrival blocks (see ``ordered``);
+    ``keep_blocks`` keeps the tag, so later running values over any subset
+    of the rows can reuse it (a subset of contiguous blocks stays contiguous).
     """
     blocked = arrival_blocks(clicks, order)
-    return running_max_before(blocked, "click_ts", order, "stream_time").drop(BLOCK)
+    timed = running_max_before(blocked, "click_ts", order, "stream_time")
+    return timed if keep_blocks else timed.drop(BLOCK)
 
 
 def accept_rule(grace_ms) -> F.Column:
@@ -57,7 +61,7 @@ def accept_rule(grace_ms) -> F.Column:
 
 
 def split_late(clicks: DataFrame, grace_ms: int = 0,
-               order: list[str] = ARCHIVE_ORDER) -> DataFrame:
+               order: list[str] = ARCHIVE_ORDER, keep_blocks: bool = False) -> DataFrame:
     """Add ``stream_time`` and ``accepted`` to deduplicated clicks."""
-    timed = with_stream_time(clicks, order)
+    timed = with_stream_time(clicks, order, keep_blocks)
     return timed.withColumn("accepted", accept_rule(F.lit(grace_ms)))

@@ -125,11 +125,11 @@ def minute_counts_ttl(spark: SparkSession, base_dir: str, ttl_ms: int = DEDUP_TT
     return C.minute_counts(dedup_clicks_ttl(spark, base_dir, ttl_ms))
 
 
-def _timed_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+def _timed_clicks(spark: SparkSession, base_dir: str, keep_blocks: bool = False) -> DataFrame:
     """Deduplicated clicks without far-ahead clocks, with their stream time."""
     clicks = not_too_far_ahead(deduplicated_clicks(spark, base_dir, ["ad_id", "click_ts"]).select(
         "event_id", "ad_id", "click_ts", *ARCHIVE_ORDER))
-    return split_late(clicks, 0, ARCHIVE_ORDER)
+    return split_late(clicks, 0, ARCHIVE_ORDER, keep_blocks)
 
 
 def split_late_with_grace(spark: SparkSession, base_dir: str, grace_ms: int = 15_000,
@@ -168,11 +168,11 @@ def late_click_impact(spark: SparkSession, base_dir: str,
 
 def count_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """The revised absolute total of an (ad, minute) after every accepted click."""
-    accepted = (_timed_clicks(spark, base_dir).where("accepted")
-                .select("ad_id", "click_ts", *ARCHIVE_ORDER)
+    # The accepted clicks keep the arrival blocks that stream time used.
+    accepted = (_timed_clicks(spark, base_dir, keep_blocks=True).where("accepted")
+                .select("ad_id", "click_ts", *ARCHIVE_ORDER, BLOCK)
                 .withColumn("click_minute", minute_of_ms("click_ts")))
-    blocked = arrival_blocks(accepted, ARCHIVE_ORDER)
-    counted = running_count_by_key(blocked, ["ad_id", "click_minute"], ARCHIVE_ORDER, "count")
+    counted = running_count_by_key(accepted, ["ad_id", "click_minute"], ARCHIVE_ORDER, "count")
     return counted.select("src_partition", "src_offset", "ad_id", "click_minute", "count")
 
 

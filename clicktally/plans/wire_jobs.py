@@ -83,8 +83,9 @@ def aggregator_health(spark: SparkSession, base_dir: str, ttl_ms: int = DEDUP_TT
     Also the late-flag count, rates and the watermark delay (the minute's
     last arrival minus the largest event time kept so far).
     """
-    validated = _valid_topic_clicks(spark, base_dir).where(
-        ~F.col("reason").isin("null_payload", "empty_payload"))
+    # Decoded once: the per-minute totals and the dedup rounds both read it.
+    validated = reliable(_valid_topic_clicks(spark, base_dir).where(
+        ~F.col("reason").isin("null_payload", "empty_payload")))
     minute = minute_of_ts("ingest_ts").alias("ingest_minute")
     is_valid = F.col("reason") == "valid"
     lag = epoch_ms("ingest_ts") - F.col("click_ts")
