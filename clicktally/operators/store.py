@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schemas import QUERY_LIMIT_MAX, QUERY_LIMIT_MIN, STORE_SCHEMA
 from .ordered import BLOCK, arrival_blocks, global_row_number
@@ -89,10 +90,17 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def utc_date(ts) -> F.Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.to_date(F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd"))
+
+
 def ensure_store(spark: SparkSession, path: str) -> None:
-    """Create an empty store at ``path`` if there is none."""
+    """Create an empty store at ``path`` (Parquet partitioned by day) if there is none."""
     if not _path_exists(spark, path):
-        spark.createDataFrame([], STORE_SCHEMA).write.parquet(path)
+        empty = spark.createDataFrame([], STORE_SCHEMA).withColumn(
+            "click_date", F.lit(None).cast("date"))
+        empty.write.partitionBy("click_date").parquet(path)
 
 
 def ensure_store_table(spark: SparkSession, name: str, location: str) -> None:
@@ -125,13 +133,32 @@ def new_versions(existing: DataFrame, counts: DataFrame, now=None) -> DataFrame:
 
 
 def append_versions(spark: SparkSession, store_path: str, rows: DataFrame) -> None:
-    """Append version rows to the store; existing files are never touched."""
+    """Append version rows to the store, partitioned by UTC day of the minute.
+
+    Existing files are never touched; all versions of a key share a day.
+    """
     ensure_store(spark, store_path)
-    rows.select([f.name for f in STORE_SCHEMA.fields]).write.mode("append").parquet(store_path)
+    (rows.select([f.name for f in STORE_SCHEMA.fields])
+     .withColumn("click_date", utc_date("click_minute"))
+     .write.mode("append").partitionBy("click_date").parquet(store_path))
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.schema(STORE_SCHEMA).parquet(store_path)
+    """A store written by this library, with its ``click_date`` partition column."""
+    schema = T.StructType(list(STORE_SCHEMA.fields) + [T.StructField("click_date", T.DateType())])
+    return spark.read.schema(schema).parquet(store_path)
+
+
+def prune_days(versions: DataFrame, start, end) -> DataFrame:
+    """Keep versions whose minute may lie in ``[start, end]``.
+
+    On a store partitioned by ``click_date`` this is a partition filter; the
+    day of a key is the day of its minute, so no current version is lost.
+    Stores without the column are returned unchanged.
+    """
+    if "click_date" not in versions.columns:
+        return versions
+    return versions.where(F.col("click_date").between(utc_date(F.lit(start)), utc_date(F.lit(end))))
 
 
 def freshness(versions: DataFrame) -> DataFrame:

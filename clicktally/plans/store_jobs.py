@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import store as S
+from ..schemas import STORE_SCHEMA
 from ..session import reliable, scratch_path
 from ..sources.tables import store
 from .archive_jobs import minute_counts
@@ -26,21 +27,23 @@ def aggregated_count(spark: SparkSession, base_dir: str, ad_id: str = "ad-1007",
                      start_minute: dt.datetime = dt.datetime(2026, 3, 2, 0, 0, tzinfo=UTC),
                      end_minute: dt.datetime = dt.datetime(2026, 3, 2, 23, 59, tzinfo=UTC)) -> DataFrame:
     """One ad's per-minute series between two minutes, both inclusive."""
-    return S.ad_series(latest_counts(spark, base_dir), ad_id, start_minute, end_minute)
+    versions = S.prune_days(store(spark, base_dir), start_minute, end_minute)
+    return S.ad_series(S.latest_counts(versions), ad_id, start_minute, end_minute)
 
 
 def popular_ads(spark: SparkSession, base_dir: str,
                 minute: dt.datetime = dt.datetime(2026, 3, 2, 12, 0, tzinfo=UTC),
                 limit: int = 5) -> DataFrame:
     """The most-clicked ads of one exact minute; ``limit`` must be 1 to 100."""
-    return S.minute_top(latest_counts(spark, base_dir), minute, limit)
+    versions = S.prune_days(store(spark, base_dir), minute, minute)
+    return S.minute_top(S.latest_counts(versions), minute, limit)
 
 
 def compact_store(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
     """Rewrite the store with only current versions, sorted by key, to a new location."""
     out = output_path or scratch_path(spark, "compacted-store")
     S.compact(store(spark, base_dir), out)
-    return S.read_store(spark, out)
+    return spark.read.schema(STORE_SCHEMA).parquet(out)
 
 
 def store_freshness(spark: SparkSession, base_dir: str) -> DataFrame:

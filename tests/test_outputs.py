@@ -67,3 +67,16 @@ def test_backfill_appends_newer_versions(spark, tiny_dir):
     existing = spark.read.parquet(os.path.join(tiny_dir, "ad_click_aggregates.parquet"))
     top = existing.agg(F.max("insert_id")).first()[0]
     assert appended.where(F.col("insert_id") <= top).count() == 0
+
+
+def test_written_store_is_pruned_by_day(spark, tiny_dir):
+    import datetime as dt
+    target = tempfile.mkdtemp(prefix="pruned-") + "/store"
+    store_jobs.backfill_minute_counts(spark, tiny_dir, store_path=target)
+    versions = S.read_store(spark, target)
+    minute = dt.datetime(2026, 3, 2, 12, 0, tzinfo=dt.timezone.utc)
+    pruned = S.prune_days(versions, minute, minute)
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(click_date" in plan
+    full = S.minute_top(S.latest_counts(versions), minute, 100).collect()
+    assert S.minute_top(S.latest_counts(pruned), minute, 100).collect() == full

@@ -95,13 +95,14 @@ def test_compaction_changes_no_answer(spark, small_dir):
     assert compacted.groupBy("ad_id", "click_minute").count().where("count > 1").count() == 0
     again = tempfile.mkdtemp(prefix="compact-twice-") + "/out"
     S.compact(compacted, again)
-    assert sorted(S.read_store(spark, again).collect()) == sorted(compacted.collect())
+    rewritten = spark.read.schema(compacted.schema).parquet(again)
+    assert sorted(rewritten.collect()) == sorted(compacted.collect())
 
 
 def test_backfill_then_latest_counts(spark, small_dir):
     target = tempfile.mkdtemp(prefix="backfill-store-") + "/store"
     rows = store_jobs.backfill_minute_counts(spark, small_dir, store_path=target)
-    merged = store(spark, small_dir).unionByName(S.read_store(spark, target))
+    merged = store(spark, small_dir).unionByName(S.read_store(spark, target).drop("click_date"))
     latest = S.latest_counts(merged)
     in_range = (F.col("click_minute") >= F.lit(store_jobs.ARCHIVE_START)) & \
         (F.col("click_minute") < F.lit(store_jobs.ARCHIVE_END))
