@@ -48,7 +48,7 @@ def latest_feed_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_feed_leaderboards(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Feeds.latest_feed_leaderboards(Feeds.decode_top_feed(top_feed(spark, base_dir)))
+    return Feeds.latest_feed_leaderboards(Feeds.parse_top_feed(top_feed(spark, base_dir)))
 
 
 def encode_count_feed(spark: SparkSession, base_dir: str,

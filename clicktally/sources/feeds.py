@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 from ..functions.timecols import iso_minute_text, parse_iso_instant
 
 
-def _vtype(v: Column, path: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get(`{v}`, '{path}'))") if isinstance(v, str) else None
-
-
 def _field(v: str, path: str, typ: str) -> Column:
     return F.expr(f"try_variant_get(`{v}`, '{path}', '{typ}')")
 
@@ -57,12 +53,11 @@ def decode_count_feed(feed: DataFrame) -> DataFrame:
         F.when(ok, _field(v, "$.count", "bigint")).alias("count"))
 
 
-def decode_top_feed(feed: DataFrame) -> DataFrame:
-    """Leaderboard records as one row per list entry.
+def parse_top_feed(feed: DataFrame) -> DataFrame:
+    """Leaderboard records, one row each: ``parsed``, ``click_minute`` and ``entries``.
 
-    A well-formed record gives its entries with 1-based ``position`` (an
-    empty list gives none); a malformed one gives a single row with
-    position 0, ``parsed`` false and null values.
+    ``entries`` is the list as sent (``ad_id``, ``count`` per entry, possibly
+    empty); malformed records have ``parsed`` false and null values.
     """
     v = "_v"
     parsed_json = present_payloads(feed).withColumn(
@@ -78,17 +73,30 @@ def decode_top_feed(feed: DataFrame) -> DataFrame:
     ok = (F.coalesce(F.expr(f"schema_of_variant(`{v}`)").startswith("OBJECT"), F.lit(False))
           & _is(v, "$.clickMinute", "STRING") & minute.isNotNull()
           & F.col("_entries").isNotNull() & F.coalesce(entry_ok, F.lit(False)))
-    staged = staged.withColumn("parsed", ok).withColumn("_minute", minute)
-    good = (staged.where("parsed")
-            .select("kafka_partition", "kafka_offset", "broker_ts", "_minute",
-                    F.posexplode("_entries").alias("_pos", "_e"))
+    typed = F.expr("transform(_entries, e -> named_struct("
+                   "'ad_id', variant_get(e, '$.adId', 'string'), "
+                   "'count', variant_get(e, '$.count', 'bigint')))")
+    return staged.select(
+        "kafka_partition", "kafka_offset", "broker_ts", ok.alias("parsed"),
+        F.when(ok, minute).alias("click_minute"), F.when(ok, typed).alias("entries"))
+
+
+def decode_top_feed(feed: DataFrame) -> DataFrame:
+    """Leaderboard records as one row per list entry.
+
+    A well-formed record gives its entries with 1-based ``position`` (an
+    empty list gives none); a malformed one gives a single row with
+    position 0, ``parsed`` false and null values.
+    """
+    records = parse_top_feed(feed)
+    good = (records.where("parsed")
+            .select("kafka_partition", "kafka_offset", "broker_ts", "click_minute",
+                    F.posexplode("entries").alias("_pos", "_e"))
             .select("kafka_partition", "kafka_offset",
                     (F.col("_pos") + 1).cast("int").alias("position"), "broker_ts",
-                    F.col("_minute").alias("click_minute"),
-                    F.expr("variant_get(_e, '$.adId', 'string')").alias("ad_id"),
-                    F.expr("variant_get(_e, '$.count', 'bigint')").alias("count"),
-                    F.lit(True).alias("parsed")))
-    bad = (staged.where(~F.col("parsed"))
+                    "click_minute", F.col("_e.ad_id").alias("ad_id"),
+                    F.col("_e.count").alias("count"), F.lit(True).alias("parsed")))
+    bad = (records.where(~F.col("parsed"))
            .select("kafka_partition", "kafka_offset", F.lit(0).alias("position"), "broker_ts",
                    F.lit(None).cast("timestamp").alias("click_minute"),
                    F.lit(None).cast("string").alias("ad_id"),
@@ -107,19 +115,19 @@ def latest_feed_counts(decoded: DataFrame) -> DataFrame:
     return newest_per_key(decoded.where("parsed"), ["ad_id", "click_minute"], ["count"])
 
 
-def latest_feed_leaderboards(decoded_entries: DataFrame) -> DataFrame:
+def latest_feed_leaderboards(records: DataFrame) -> DataFrame:
     """Each minute's newest well-formed leaderboard, one row per entry.
 
-    The newest record is chosen per minute first (a small aggregate), then
-    only its entries are kept, so lists are never merged.
+    ``records`` comes from :func:`parse_top_feed`.  The newest record of a
+    minute wins as a whole, even when its list is empty (then the minute has
+    no rows); lists are never merged.  A record holds one bounded list, so
+    keeping it in the aggregation is cheap.
     """
-    good = decoded_entries.where("parsed")
-    newest = (good.groupBy("click_minute")
-              .agg(F.max(F.struct("kafka_offset", "kafka_partition")).alias("_rec"))
-              .select("click_minute", F.col("_rec.kafka_offset").alias("kafka_offset"),
-                      F.col("_rec.kafka_partition").alias("kafka_partition")))
-    return (good.join(newest, ["click_minute", "kafka_offset", "kafka_partition"])
-            .select("click_minute", F.col("position").alias("rank"), "ad_id", "count"))
+    newest = (records.where("parsed").groupBy("click_minute")
+              .agg(F.max_by("entries", F.struct("kafka_offset", "kafka_partition")).alias("_l")))
+    return newest.select("click_minute", F.posexplode("_l").alias("_pos", "_e")).select(
+        "click_minute", (F.col("_pos") + 1).cast("int").alias("rank"),
+        F.col("_e.ad_id").alias("ad_id"), F.col("_e.count").alias("count"))
 
 
 def count_feed_records(changes: DataFrame) -> DataFrame:

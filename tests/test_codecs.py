@@ -131,3 +131,14 @@ def test_sql_and_arrow_decoders_agree(spark, small_dir):
     arrow = Wire.with_decoded(wire, "arrow").select(cols)
     sql = Wire.with_decoded(wire, "sql").select(cols)
     assert arrow.exceptAll(sql).count() == 0 and sql.exceptAll(arrow).count() == 0
+
+
+def test_newest_empty_leaderboard_replaces_older_list(spark):
+    payloads = [
+        '{"clickMinute":"2026-03-03T00:05:00Z","topAds":[{"adId":"a","clickMinute":"2026-03-03T00:05:00Z","count":5}]}',
+        '{"clickMinute":"2026-03-03T00:05:00Z","topAds":[]}',
+        '{"clickMinute":"2026-03-03T00:06:00Z","topAds":[{"adId":"b","clickMinute":"2026-03-03T00:06:00Z","count":2}]}',
+        '{"clickMinute":"2026-03-03T00:06:00Z","topAds":[{"adId":"c"',   # truncated, never wins
+    ]
+    boards = Feeds.latest_feed_leaderboards(Feeds.parse_top_feed(_feed(spark, payloads))).collect()
+    assert [(r["rank"], r["ad_id"], r["count"]) for r in boards] == [(1, "b", 2)]

@@ -31,7 +31,7 @@ def test_top_feed_round_trip_is_the_ranking(spark, small_dir):
     feed = encoded.select(
         F.lit(0).alias("kafka_partition"), F.lit(0).cast("bigint").alias("kafka_offset"),
         F.current_timestamp().alias("broker_ts"), "msg_key", "payload")
-    boards = Feeds.latest_feed_leaderboards(Feeds.decode_top_feed(feed))
+    boards = Feeds.latest_feed_leaderboards(Feeds.parse_top_feed(feed))
     cols = ["click_minute", "rank", "ad_id", "count"]
     assert _set(boards, cols) == _set(archive_jobs.top_ads_per_minute(spark, small_dir), cols)
 
