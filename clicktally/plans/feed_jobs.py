@@ -95,24 +95,31 @@ def leaderboard_feed_check(spark: SparkSession, base_dir: str, n: int = 10,
                            start: dt.datetime = FEED_START, end: dt.datetime = FEED_END) -> DataFrame:
     """Minutes whose published leaderboard differs from the store's top ``n``.
 
-    Entries are compared as sets of (ad_id, count) pairs; the lists are at
-    most ``n`` long, so gathering a minute's differences is bounded.
+    Lists are compared as sets of (ad_id, count) pairs; sizes count each
+    list's own entries.  Lists hold at most ``n`` entries, so gathering a
+    minute's differences is bounded.
     """
-    feed = (_feed_hours(latest_feed_leaderboards(spark, base_dir), start, end)
-            .select("click_minute", "ad_id", "count", F.lit(True).alias("_f")))
+    feed = _feed_hours(latest_feed_leaderboards(spark, base_dir), start, end) \
+        .select("click_minute", "ad_id", "count")
     stored = (R.top_n_per(_feed_hours(S.latest_counts(store(spark, base_dir)), start, end),
                           ["click_minute"], n)
-              .select("click_minute", "ad_id", "count", F.lit(True).alias("_s")))
-    pairs = feed.join(stored, ["click_minute", "ad_id", "count"], "full_outer")
+              .select("click_minute", "ad_id", "count"))
+    sizes = (feed.groupBy("click_minute").agg(F.count(F.lit(1)).cast("int").alias("feed_size"))
+             .join(stored.groupBy("click_minute")
+                   .agg(F.count(F.lit(1)).cast("int").alias("store_size")),
+                   "click_minute", "full_outer"))
+    pairs = (feed.distinct().withColumn("_f", F.lit(True))
+             .join(stored.distinct().withColumn("_s", F.lit(True)),
+                   ["click_minute", "ad_id", "count"], "full_outer"))
     only_f = F.col("_f").isNotNull() & F.col("_s").isNull()
     only_s = F.col("_s").isNotNull() & F.col("_f").isNull()
-    per_minute = (pairs.groupBy("click_minute")
-                  .agg(F.count("_f").cast("int").alias("feed_size"),
-                       F.count("_s").cast("int").alias("store_size"),
-                       F.array_sort(F.collect_list(F.when(only_f, F.col("ad_id")))).alias("only_in_feed"),
-                       F.array_sort(F.collect_list(F.when(only_s, F.col("ad_id")))).alias("only_in_store")))
-    return per_minute.where((F.size("only_in_feed") > 0) | (F.size("only_in_store") > 0))
-
+    differences = (pairs.groupBy("click_minute")
+                   .agg(F.array_sort(F.collect_list(F.when(only_f, F.col("ad_id")))).alias("only_in_feed"),
+                        F.array_sort(F.collect_list(F.when(only_s, F.col("ad_id")))).alias("only_in_store"))
+                   .where((F.size("only_in_feed") > 0) | (F.size("only_in_store") > 0)))
+    return differences.join(sizes, "click_minute", "left").select(
+        "click_minute", F.coalesce("feed_size", F.lit(0)).alias("feed_size"),
+        F.coalesce("store_size", F.lit(0)).alias("store_size"), "only_in_feed", "only_in_store")
 
 # Jobs this module offers, by name.
 JOBS = [

@@ -56,3 +56,26 @@ def test_health_totals_add_up(spark, tiny_dir):
     assert sum(r["rejected_late"] for r in health) == len(kept) - len(accepted)
     for r in health:
         assert r["records"] == r["invalid"] + r["duplicates"] + r["rejected_late"] + r["counted"]
+
+
+def test_health_watermark_delay_matches_walk(spark, tiny_dir):
+    rows = _valid_rows(spark, tiny_dir)
+    _, kept, _ = _walk(rows)
+    kept_ts = [(int(r["ingest_ts"].timestamp() * 1_000_000), r["click_ts"]) for r in kept]
+    health = wire_jobs.aggregator_health(spark, tiny_dir).collect()
+    validated = wire_jobs.validate_clicks(spark, tiny_dir).where(
+        ~F.col("reason").isin("null_payload", "empty_payload"))
+    wire = spark.read.parquet(os.path.join(tiny_dir, "click_wire.parquet")).select(
+        "kafka_partition", "kafka_offset", "topic").dropDuplicates(["kafka_partition", "kafka_offset"])
+    arrivals = (validated.join(wire, ["kafka_partition", "kafka_offset"])
+                .where("topic = 'click-events'").select("ingest_ts").collect())
+    last_us: dict = {}
+    for r in arrivals:
+        us = int(r["ingest_ts"].timestamp() * 1_000_000)
+        minute = us - us % 60_000_000
+        last_us[minute] = max(last_us.get(minute, us), us)
+    for r in health:
+        minute = int(r["ingest_minute"].timestamp() * 1_000_000)
+        seen = [c for a, c in kept_ts if a < minute + 60_000_000]
+        expected = (last_us[minute] // 1000 - max(seen)) if seen else None
+        assert r["watermark_delay_ms"] == expected
