@@ -143,6 +143,24 @@ def append_versions(spark: SparkSession, store_path: str, rows: DataFrame) -> No
      .write.mode("append").partitionBy("click_date").parquet(store_path))
 
 
+def append_versions_jdbc(rows: DataFrame, url: str, table: str,
+                         properties: dict[str, str] | None = None) -> None:
+    """Append version rows to an external table over JDBC (created on first write).
+
+    One distributed write per batch; each task opens its own connection and
+    inserts in batches.
+    """
+    (rows.select([f.name for f in STORE_SCHEMA.fields])
+     .write.mode("append").jdbc(url, table, properties=properties or {}))
+
+
+def read_store_jdbc(spark: SparkSession, url: str, table: str,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Read store versions back from a JDBC table (column names as written)."""
+    df = spark.read.jdbc(url, table, properties=properties or {})
+    return df.select([F.col(c).alias(c.lower()) for c in df.columns])
+
+
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     """A store written by this library, with its ``click_date`` partition column."""
     schema = T.StructType(list(STORE_SCHEMA.fields) + [T.StructField("click_date", T.DateType())])

@@ -80,3 +80,17 @@ def test_written_store_is_pruned_by_day(spark, tiny_dir):
     assert "PartitionFilters: [isnotnull(click_date" in plan
     full = S.minute_top(S.latest_counts(versions), minute, 100).collect()
     assert S.minute_top(S.latest_counts(pruned), minute, 100).collect() == full
+
+
+def test_store_versions_over_jdbc(spark, tiny_dir):
+    import uuid
+    url = f"jdbc:derby:memory:store{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    counts = store_jobs.backfill_rows(spark, tiny_dir)
+    rows = S.new_versions(spark.read.parquet(os.path.join(tiny_dir, "ad_click_aggregates.parquet")),
+                          counts)
+    S.append_versions_jdbc(rows, url, "CLICK_COUNTS", props)
+    back = S.read_store_jdbc(spark, url, "CLICK_COUNTS", props)
+    got = sorted((r["ad_id"], r["click_minute"], r["count"]) for r in S.latest_counts(back).collect())
+    want = sorted((r["ad_id"], r["click_minute"], r["count"]) for r in counts.where("count > 0").collect())
+    assert got == want
