@@ -91,10 +91,28 @@ def parse_iso_instant(text) -> Column:
     return F.when(ok, F.try_to_timestamp(canonical, F.lit(_CANONICAL_FMT)))
 
 
+DAY_US = 86_400_000_000
+
+
+def utc_date(ts) -> Column:
+    """UTC calendar date of a timestamp, computed from epoch days (no session zone)."""
+    us = F.unix_micros(_col(ts))
+    return F.date_from_unix_date(F.floor(us / F.lit(DAY_US)).cast("int"))
+
+
+def utc_date_of_ms(ms) -> Column:
+    return F.date_from_unix_date(F.floor(_col(ms) / F.lit(86_400_000)).cast("int"))
+
+
 def iso_minute_text(ts) -> Column:
-    """Render a timestamp as ``yyyy-MM-ddTHH:mm:ssZ`` in UTC."""
-    utc_wall = F.to_utc_timestamp(_col(ts), F.current_timezone())
-    return F.date_format(utc_wall, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    """Render a timestamp as ``yyyy-MM-ddTHH:mm:ssZ`` in UTC, from epoch arithmetic."""
+    us = F.unix_micros(_col(ts))
+    day = F.floor(us / F.lit(DAY_US))
+    secs = F.floor((us - day * F.lit(DAY_US)) / F.lit(SECOND_US)).cast("int")
+    return F.format_string(
+        "%sT%02d:%02d:%02dZ", F.date_from_unix_date(day.cast("int")).cast("string"),
+        F.floor(secs / 3600).cast("int"), F.floor(F.pmod(secs, F.lit(3600)) / 60).cast("int"),
+        F.pmod(secs, F.lit(60)))
 
 
 def parse_iso_minute_text(text) -> Column:

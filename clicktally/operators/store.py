@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import QUERY_LIMIT_MAX, QUERY_LIMIT_MIN, STORE_SCHEMA
+from ..functions.timecols import utc_date
 from .ordered import BLOCK, arrival_blocks, global_row_number
 
 KEY = ["ad_id", "click_minute"]
@@ -90,11 +91,6 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def utc_date(ts) -> F.Column:
-    """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.to_date(F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd"))
-
-
 def ensure_store(spark: SparkSession, path: str) -> None:
     """Create an empty store at ``path`` (Parquet partitioned by day) if there is none."""
     if not _path_exists(spark, path):

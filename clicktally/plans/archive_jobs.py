@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timecols import (HOUR_US, MINUTE_MS, SECOND_US, epoch_ms, floor_ts,
-                                  minute_of_ms, minute_of_ts)
+                                  minute_of_ms, minute_of_ts, utc_date)
 from ..operators import counts as C
 from ..operators import ranking as R
 from ..operators.dedup import first_arrivals, ttl_dedup
@@ -105,8 +105,7 @@ def top_table_by_country(spark: SparkSession, base_dir: str, n: int = TOP_N,
     per_country = (minute_counts_by_country(spark, base_dir)
                    .where(~F.col("all_countries") & F.col("country").isNotNull()))
     ranked = R.top_table(per_country, n, ["country"])
-    click_date = F.to_date(F.date_format(
-        F.to_utc_timestamp("click_minute", F.current_timezone()), "yyyy-MM-dd"))
+    click_date = utc_date("click_minute")
     path = output_path(spark, "top-table", output)
     return write_and_read(ranked.withColumn("click_date", click_date), path,
                           ["click_date", "country"],

@@ -26,7 +26,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.timecols import epoch_ms, minute_of_ms, ms_to_ts
+from ..functions.timecols import epoch_ms, ms_to_ts, utc_date, utc_date_of_ms
 from ..operators.store import latest_counts
 from ..schemas import (CLICK_FIELDS, CLICK_TOPIC, DEDUP_TTL_MS, LATE_AFTER_MS, TOP_N,
                        WIRE_RECORD_KEY)
@@ -154,8 +154,7 @@ def aggregate_stream(valid: DataFrame, out_dir: str, checkpoint: str, n: int = T
             F.lit(now).cast("timestamp").alias("updated_at"),
             (F.lit(batch_id).cast("bigint") * F.lit(1 << 32)
              + F.row_number().over(w)).alias("insert_id"))
-        click_date = F.to_date(F.date_format(
-            F.to_utc_timestamp("click_minute", F.current_timezone()), "yyyy-MM-dd"))
+        click_date = utc_date("click_minute")
         write_batch(versions.withColumn("click_date", click_date), store_dir, batch_id,
                     ["click_date"])
         write_batch(Feeds.count_feed_records(changes).select("msg_key", "payload"),
@@ -222,6 +221,6 @@ def archive_stream(wire: DataFrame, sink: str, checkpoint: str) -> None:
         *CLICK_FIELDS, F.col("broker_ts").alias("ingest_ts"),
         F.col("kafka_partition").alias("src_partition"),
         F.col("kafka_offset").alias("src_offset"),
-        F.to_date(minute_of_ms("click_ts")).alias("click_date"))
+        utc_date_of_ms("click_ts").alias("click_date"))
     writer = rows.writeStream.format("parquet").option("path", sink).partitionBy("click_date")
     run_until_caught_up(writer, checkpoint)

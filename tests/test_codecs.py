@@ -142,3 +142,19 @@ def test_newest_empty_leaderboard_replaces_older_list(spark):
     ]
     boards = Feeds.latest_feed_leaderboards(Feeds.parse_top_feed(_feed(spark, payloads))).collect()
     assert [(r["rank"], r["ad_id"], r["count"]) for r in boards] == [(1, "b", 2)]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, tiny_dir):
+    from clicktally.plans import api_jobs, archive_jobs, feed_jobs
+    from .conftest import spark_rows
+    jobs = [archive_jobs.minute_counts, archive_jobs.top_table_by_country,
+            feed_jobs.encode_top_feed, feed_jobs.latest_feed_counts,
+            api_jobs.validate_api_requests, api_jobs.serve_aggregated_count,
+            api_jobs.serve_trailing_count]
+    utc = [sorted(spark_rows(job(spark, tiny_dir)), key=repr) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = [sorted(spark_rows(job(spark, tiny_dir)), key=repr) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
