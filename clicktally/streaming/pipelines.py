@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timecols import epoch_ms, ms_to_ts, utc_date, utc_date_of_ms
@@ -147,13 +147,12 @@ def aggregate_stream(valid: DataFrame, out_dir: str, checkpoint: str, n: int = T
     def handle(batch: DataFrame, batch_id: int) -> None:
         changes = batch.persist()
         now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-        # Rows of one batch are few (keys changed in the batch); number them by key.
-        w = Window.orderBy("ad_id", "click_minute")
+        # Every key appears once per batch, so the batch id orders a key's
+        # versions: rows of one batch share it as their insert_id.
         versions = changes.select(
             "ad_id", "click_minute", F.col("count").cast("bigint").alias("count"),
             F.lit(now).cast("timestamp").alias("updated_at"),
-            (F.lit(batch_id).cast("bigint") * F.lit(1 << 32)
-             + F.row_number().over(w)).alias("insert_id"))
+            F.lit(batch_id).cast("bigint").alias("insert_id"))
         click_date = utc_date("click_minute")
         write_batch(versions.withColumn("click_date", click_date), store_dir, batch_id,
                     ["click_date"])
