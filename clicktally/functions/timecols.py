@@ -55,20 +55,10 @@ def minute_of_ts(ts) -> Column:
     return floor_ts(ts, MINUTE_US)
 
 
-def minute_number(ts) -> Column:
-    """Whole minutes since the epoch (floor), as a long."""
-    us = F.unix_micros(_col(ts))
-    return F.floor(us / F.lit(MINUTE_US)).cast("bigint")
-
-
 def minute_number_of_ms(ms) -> Column:
     return F.floor(_col(ms) / F.lit(MINUTE_MS)).cast("bigint")
 
 
-def minute_from_number(n) -> Column:
-    return F.timestamp_micros(_col(n) * F.lit(MINUTE_US))
-
-
 # ISO-8601 date-time as API clients send it: T or one blank between date and
 # time, seconds and fraction optional, zone Z or +hh:mm, zoneless means UTC.
 ISO_INSTANT_RE = (r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d{1,6})?)?"
@@ -113,8 +103,3 @@ def iso_minute_text(ts) -> Column:
         "%sT%02d:%02d:%02dZ", F.date_from_unix_date(day.cast("int")).cast("string"),
         F.floor(secs / 3600).cast("int"), F.floor(F.pmod(secs, F.lit(3600)) / 60).cast("int"),
         F.pmod(secs, F.lit(60)))
-
-
-def parse_iso_minute_text(text) -> Column:
-    """Parse ``yyyy-MM-ddTHH:mm:ss`` text with ``Z`` or an offset."""
-    return parse_iso_instant(text)

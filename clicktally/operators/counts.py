@@ -12,11 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import ascii_upper, norm_country, strip_space
 from ..functions.timecols import (MINUTE_MS, floor_ms, minute_of_ms, minute_of_ts,
-                                  minute_from_number, minute_number_of_ms, ms_to_ts)
-
-
-def with_click_minute(clicks: DataFrame, out: str = "click_minute") -> DataFrame:
-    return clicks.withColumn(out, minute_of_ms("click_ts"))
+                                  minute_number_of_ms, ms_to_ts)
 
 
 def minute_counts(clicks: DataFrame) -> DataFrame:
@@ -115,15 +111,3 @@ def rolling_minute_totals(counts: DataFrame, minutes: int = 10) -> DataFrame:
     return (counts.withColumn("_mn", mn)
             .withColumn("rolling_count", F.sum("count").over(w).cast("bigint"))
             .select("ad_id", "click_minute", "count", "rolling_count"))
-
-
-def minute_totals(counts: DataFrame) -> DataFrame:
-    """All-ad totals per minute from minute counts."""
-    return counts.groupBy("click_minute").agg(F.sum("count").alias("count"))
-
-
-__all__ = [
-    "with_click_minute", "minute_counts", "minute_counts_by_country", "attribute_filter",
-    "minute_counts_by_arrival", "sliding_counts", "rolling_minute_totals", "minute_totals",
-    "minute_from_number",
-]

@@ -10,8 +10,6 @@ task before the shuffle.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -228,7 +226,3 @@ def compare_counts(left: DataFrame, right: DataFrame, left_name: str, right_name
         j = j.select(*KEY, F.coalesce(left_name, F.lit(0)).alias(left_name),
                      F.coalesce(right_name, F.lit(0)).alias(right_name))
     return j.where(~F.col(left_name).eqNullSafe(F.col(right_name)))
-
-
-def store_path_for(base_dir: str) -> str:
-    return os.path.join(base_dir, "ad_click_aggregates.parquet")

@@ -15,10 +15,6 @@ from ..functions.text import is_blank
 from ..functions.timecols import epoch_ms, ms_to_ts
 from ..schemas import CLICK_FIELDS, CLICK_TOPIC, MAX_AHEAD_MS
 
-REASONS = ["wrong_topic", "null_payload", "empty_payload", "undecodable", "blank_id",
-           "future_time", "valid"]
-
-
 def with_decoded(records: DataFrame, method: str = "arrow") -> DataFrame:
     """Add the decode result and the six click fields (null when not decoded).
 
