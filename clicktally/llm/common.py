@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,3 +50,30 @@ def running_sum(df: DataFrame, group: list[str], chunk: str, order: list[str],
             .join(starts, [*group, chunk])
             .withColumn(out, F.col("_local") + F.col("_start"))
             .drop("_local", "_start"))
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], key: str, rows: int = 50_000) -> Iterator[pd.DataFrame]:
+    """Regroup a partition sorted by ``key`` so that no group spans two frames.
+
+    Frames hold about ``rows`` rows, or one group if that is larger.
+    """
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if batch.empty:
+            continue
+        held.append(batch)
+        if sum(map(len, held)) < rows:
+            continue
+        frame = pd.concat(held, ignore_index=True)
+        last = frame[key].to_numpy()
+        cut = int(np.flatnonzero(last != last[-1])[-1]) + 1 if last[0] != last[-1] else 0
+        if cut:
+            yield frame.iloc[:cut]
+        held = [frame.iloc[cut:]]
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def held_out(doc_id: Column) -> Column:
+    """True for the fifth of all ids that models never learn from; also for null."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))

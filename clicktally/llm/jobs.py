@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import mixing, search
+from . import language, mixing, search, simhash
+from .common import held_out
 
 
 def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -17,3 +18,15 @@ def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five closest vectors to every fiftieth one, by integer inner product."""
     return search.top_matches(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def predict_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of every document, by a model learned from its labelled ones."""
+    docs = read_table(spark, base_dir, "documents")
+    found = language.identified(docs.select("doc_id", "text"), language.learn(docs))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
