@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import language, mixing, search, simhash
+from . import language, mixing, packing, search, simhash
 from .common import held_out
 
 
@@ -30,3 +30,9 @@ def predict_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     found = language.identified(docs.select("doc_id", "text"), language.learn(docs))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the packed training sequences."""
+    pieces = packing.packed(read_table(spark, base_dir, "documents"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
