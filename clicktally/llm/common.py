@@ -55,23 +55,21 @@ def running_sum(df: DataFrame, group: list[str], chunk: str, order: list[str],
 def whole_groups(batches: Iterator[pd.DataFrame], key: str, rows: int = 50_000) -> Iterator[pd.DataFrame]:
     """Regroup a partition sorted by ``key`` so that no group spans two frames.
 
-    Frames hold about ``rows`` rows, or one group if that is larger.
+    Frames hold up to ``rows`` rows, or one group if that is larger.
     """
-    held: list[pd.DataFrame] = []
+    held = None
     for batch in batches:
-        if batch.empty:
-            continue
-        held.append(batch)
-        if sum(map(len, held)) < rows:
-            continue
-        frame = pd.concat(held, ignore_index=True)
-        last = frame[key].to_numpy()
-        cut = int(np.flatnonzero(last != last[-1])[-1]) + 1 if last[0] != last[-1] else 0
-        if cut:
-            yield frame.iloc[:cut]
-        held = [frame.iloc[cut:]]
-    if held:
-        yield pd.concat(held, ignore_index=True)
+        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        while len(held) > rows:
+            keys = held[key].to_numpy()
+            starts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+            if not len(starts):
+                break
+            cut = starts[max(0, np.searchsorted(starts, rows, side="right") - 1)]
+            yield held.iloc[:cut]
+            held = held.iloc[cut:]
+    if held is not None and len(held):
+        yield held
 
 
 def held_out(doc_id: Column) -> Column:

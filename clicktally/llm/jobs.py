@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import language, mixing, packing, search, simhash
+from . import language, mixing, packing, repeats, search, simhash
 from .common import held_out
 
 
@@ -36,3 +36,11 @@ def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
     pieces = packing.packed(read_table(spark, base_dir, "documents"))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def remove_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every document loses as long byte strings that occur earlier."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return repeats.without_repeats(docs).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
