@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import language, mixing, packing, repeats, search, simhash
+from . import language, mixing, packing, quality, repeats, search, simhash
 from .common import held_out
 
 
@@ -44,3 +44,10 @@ def remove_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeats.without_repeats(docs).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
         "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rate_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document, by a model learned from the labelled ones."""
+    docs, labels = (read_table(spark, base_dir, name) for name in ("documents", "labels"))
+    rated = quality.rated(docs.select("doc_id", "text"), quality.learn(docs, labels))
+    return rated.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
