@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import language, mixing, packing, quality, repeats, search, simhash
+from . import language, lexicon, mixing, packing, quality, repeats, search, simhash
 from .common import held_out
 
 
@@ -51,3 +51,8 @@ def rate_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, base_dir, name) for name in ("documents", "labels"))
     rated = quality.rated(docs.select("doc_id", "text"), quality.learn(docs, labels))
     return rated.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lexicon fingerprint of every document, compared with an edited copy and its neighbour."""
+    return lexicon.compared_with_edits(read_table(spark, base_dir, "documents"))
