@@ -174,3 +174,9 @@ def identified(docs: DataFrame, net: ByteNet | None) -> DataFrame:
     return (docs.withColumn("_found", found("text", letters))
             .withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")})
             .drop("_found"))
+
+
+def with_language(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text is in some language, by a model learned from them."""
+    known = identified(docs, learn(docs)).where(F.col("lang_pred") != UNKNOWN)
+    return known.select(*docs.columns)

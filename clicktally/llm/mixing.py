@@ -132,3 +132,17 @@ def mixed_words(docs: DataFrame, **settings) -> DataFrame:
             .join(taken, "doc_id", "left")
             .select("doc_id", "size", "source_size", "target",
                     F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")))
+
+
+def mixed(docs: DataFrame, **settings) -> DataFrame:
+    """``docs`` with every row as often as the mix takes it, up to ``max_repeats`` times.
+
+    A document that the end of the schedule cuts is taken whole if most of it
+    was; texts without words are not taken.
+    """
+    copies = (mixed_words(docs, **settings).where("taken > 0")
+              .select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
+              .where("_copies > 0"))
+    return (docs.join(copies, "doc_id")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .select(*docs.columns))

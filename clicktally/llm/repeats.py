@@ -259,8 +259,11 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return stored(out, "repeats")
 
 
-def _remaining(length: int):
-    """A text without its repeats: the bytes kept, and what was removed."""
+def _remaining(length: int, as_text: bool):
+    """A text without its repeats: the bytes kept, and what was removed.
+
+    ``as_text`` gives a string instead, without characters that a cut split.
+    """
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         kept, removed, number = [], [], []
         for text, runs in zip(texts, spans.to_pylist()):
@@ -272,17 +275,18 @@ def _remaining(length: int):
                     count += 1
                 end = max(end, run["at"] + run["size"] + length - 1)
             parts.append(text[end:])
-            kept.append(b"".join(parts))
-            removed.append(len(text) - len(kept[-1]))
+            rest = b"".join(parts)
+            kept.append(rest.decode("utf-8", "ignore") if as_text else rest)
+            removed.append(len(text) - len(rest))
             number.append(count)
         return pa.StructArray.from_arrays(
-            [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(number, pa.int64())],
+            [pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(removed, pa.int64()), pa.array(number, pa.int64())],
             names=["kept", "n_removed", "n_spans"])
-    return F.arrow_udf(cut, "kept binary, n_removed long, n_spans long")
+    return F.arrow_udf(cut, f"kept {'string' if as_text else 'binary'}, n_removed long, n_spans long")
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``docs`` with kept (the remaining bytes), n_removed and n_spans.
+def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False) -> DataFrame:
+    """``docs`` with kept (the remaining bytes, or text), n_removed and n_spans.
 
     A byte goes if a string of ``length`` bytes covers it that also starts
     earlier: in a document with a smaller doc_id, or before it in the same one.
@@ -295,5 +299,17 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
              .agg(F.collect_list(F.struct("at", "size")).alias("_spans"))
              .withColumnRenamed("doc_id", "_of"))
     joined = docs.join(spans, F.col("doc_id") == F.col("_of"), "left")
-    return (joined.withColumn("_cut", _remaining(length)("text", "_spans"))
+    return (joined.withColumn("_cut", _remaining(length, as_text)("text", "_spans"))
             .select(*docs.columns, "_cut.kept", "_cut.n_removed", "_cut.n_spans"))
+
+
+def cleaned(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with repeats cut from text, and n_chars to match.
+
+    Documents of which nothing is left go.
+    """
+    rest = without_repeats(docs, length, as_text=True).where("n_removed = 0 or kept != ''")
+    new = {"text": F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(F.col("n_removed") > 0, F.length("kept").cast("bigint")).otherwise(F.col("n_chars"))
+    return rest.withColumns(new).select(*docs.columns)

@@ -167,3 +167,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
              .select("print", F.coalesce("component", "node").alias("component_id")))
     return (hashed.join(group, "print")
             .select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """``docs`` with only the smallest doc_id of each near-duplicate group.
+
+    Rows without a doc_id stay.
+    """
+    groups = near_duplicates(docs, shingle_words, radius)
+    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
