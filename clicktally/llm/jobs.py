@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import language, lexicon, mixing, packing, quality, repeats, search, simhash
+from . import language, lexicon, mixing, packing, quality, repeats, search, sentences, simhash
 from .common import held_out
 
 
@@ -49,10 +49,16 @@ def remove_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def rate_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document, by a model learned from the labelled ones."""
     docs, labels = (read_table(spark, base_dir, name) for name in ("documents", "labels"))
-    rated = quality.rated(docs.select("doc_id", "text"), quality.learn(docs, labels))
+    known = quality.with_statistics(docs)
+    rated = quality.rated(known, quality.learn(known, labels))
     return rated.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 
 
 def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lexicon fingerprint of every document, compared with an edited copy and its neighbour."""
     return lexicon.compared_with_edits(read_table(spark, base_dir, "documents"))
+
+
+def cut_repeated_sentences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the sentences of passages that earlier ones hold."""
+    return sentences.without_repeated_sentences(read_table(spark, base_dir, "documents"))

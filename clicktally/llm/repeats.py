@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import stored, whole_groups
+from .copies import RUNS, compared, joined, sifted
 from .suffixes import suffix_order
 
 LENGTH = 100
@@ -39,8 +40,6 @@ SORT_BYTES = 900_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64(0xFFFFFF)
 
-RUNS = "anchor long, content long, doc_id long, at long, size long"
-
 
 def words_at(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each place as an integer; zeros follow the end."""
@@ -77,42 +76,6 @@ def anchored_runs(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.nda
     return np.concatenate(at), np.concatenate(size), np.concatenate(anchor)
 
 
-def _copies(runs: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
-    """``runs`` sorted without rows that repeat whole, and which of them copy the row before."""
-    runs = runs.sort_values(["anchor", "content", "doc_id", "at"], ignore_index=True)
-    a, c, d, p = (runs[x].to_numpy() for x in ("anchor", "content", "doc_id", "at"))
-    same = np.zeros(len(runs), dtype=bool)
-    same[1:] = (a[1:] == a[:-1]) & (c[1:] == c[:-1])
-    once = np.ones(len(runs), dtype=bool)
-    once[1:] = ~(same[1:] & (d[1:] == d[:-1]) & (p[1:] == p[:-1]))
-    return runs[once], same[once]
-
-
-def _joined(copies: pd.DataFrame) -> pd.DataFrame:
-    """Copied runs with those that follow on each other made one."""
-    if copies.empty:
-        return copies[["doc_id", "at", "size"]]
-    copies = copies.sort_values(["doc_id", "at"], ignore_index=True)
-    d, p, n = (copies[x].to_numpy() for x in ("doc_id", "at", "size"))
-    new = np.ones(len(copies), dtype=bool)
-    new[1:] = (d[1:] != d[:-1]) | (p[1:] != p[:-1] + n[:-1])
-    first = np.flatnonzero(new)
-    return pd.DataFrame({"doc_id": d[first], "at": p[first], "size": np.add.reduceat(n, first)})
-
-
-def _sifted(runs: pd.DataFrame) -> pd.DataFrame:
-    """First runs as they are; later copies joined up, without anchor.
-
-    What one batch can tell needs no shuffle, and a run that most documents
-    share leaves a batch once.
-    """
-    runs, copy = _copies(runs)
-    known = _joined(runs[copy])
-    spread = (known.doc_id.to_numpy().astype(np.uint64) * _MIX).view(np.int64)
-    known = known.assign(anchor=spread, content=np.int64(0)).assign(size=-known["size"])
-    return pd.concat([runs[~copy], known])[["anchor", "content", "doc_id", "at", "size"]]
-
-
 def _hashed(parts: list[bytes]) -> np.ndarray:
     digest = xxhash.xxh3_64_intdigest
     return np.fromiter(map(digest, parts), np.uint64, len(parts)).view(np.int64)
@@ -131,40 +94,10 @@ def _all_runs(length: int):
             if columns:
                 frame = pd.DataFrame(dict(zip(("anchor", "content", "doc_id", "at", "size"),
                                               map(np.concatenate, zip(*columns)))))
-                yield pa.RecordBatch.from_pandas(_sifted(frame), preserve_index=False)
+                yield pa.RecordBatch.from_pandas(sifted(frame), preserve_index=False)
     return runs
 
 
-def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sorted runs to copied strings (anchor null) and first runs that share their anchor.
-
-    Only the last first run is held from batch to batch, however many share it.
-    """
-    held, shared = pd.DataFrame(), False
-    for batch in batches:
-        if batch.empty:
-            continue
-        known = batch["size"] < 0
-        yield batch[known].assign(anchor=None, size=-batch["size"][known])[["anchor", "doc_id", "at", "size"]]
-        runs, copy = _copies(pd.concat([held, batch[~known]]))
-        if runs.empty:
-            continue
-        yield runs[copy].assign(anchor=None)[["anchor", "doc_id", "at", "size"]]
-        first = runs[~copy]
-        anchor = first["anchor"].to_numpy()
-        same = anchor[1:] == anchor[:-1]
-        before, after = np.append([shared], same), np.append(same, [False])
-        yield first[(before | after) & (np.arange(len(first)) < len(first) - 1)][["anchor", "doc_id", "at", "size"]]
-        held, shared = first.iloc[-1:], bool(before[-1])
-    if shared:
-        yield held[["anchor", "doc_id", "at", "size"]]
-
-
-def _find(runs: DataFrame) -> DataFrame:
-    return (runs.repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id", "at")
-            .mapInPandas(_compared, "anchor long, doc_id long, at long, size long"))
-
-
 def _cut_out(length: int, single: bool):
     """Texts and their wanted runs to rows of runs with their bytes.
 
@@ -189,7 +122,7 @@ def _cut_out(length: int, single: bool):
                 low, high = (np.array([w >> s & (1 << 64) - 1 for w in wide], np.uint64).view(np.int64)
                              for s in (0, 64))
                 frame = pd.DataFrame({"anchor": low, "content": high, "doc_id": doc, "at": at, "size": size})
-                yield pa.RecordBatch.from_pandas(_sifted(frame), preserve_index=False)
+                yield pa.RecordBatch.from_pandas(sifted(frame), preserve_index=False)
             else:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor[0], pa.int64()), pa.array(doc, pa.int64()), pa.array(at, pa.int64()),
@@ -229,7 +162,7 @@ def _suffix_sorted(length: int):
         for frame in whole_groups(batches, "anchor", SORT_BYTES // (2 * length)):
             doc, at = repeated_starts(frame["part"].tolist(), frame["doc_id"].to_numpy(),
                                       frame["at"].to_numpy(), length)
-            yield _joined(pd.DataFrame({"doc_id": doc, "at": at, "size": 1}).drop_duplicates())
+            yield joined(pd.DataFrame({"doc_id": doc, "at": at, "size": 1}).drop_duplicates())
     return found
 
 
@@ -238,7 +171,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spans = "doc_id long, at long, size long"
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where(
         (F.octet_length("text") >= length) & F.col("doc_id").isNotNull())
-    found = stored(_find(texts.mapInArrow(_all_runs(length), RUNS)), "runs")
+    found = stored(compared(texts.mapInArrow(_all_runs(length), RUNS)), "runs")
     asked = found.where("anchor is not null")
     large = (asked.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs"))
              .where(F.col("runs") > GROUP_RUNS).select("anchor", F.lit(True).alias("large")))
@@ -255,7 +188,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     out = found.where("anchor is null").drop("anchor").unionByName(sorted_runs)
     if asked.where("large").head(1):
         single = with_text(asked.where("large")).mapInArrow(_cut_out(length, True), RUNS)
-        out = out.unionByName(_find(single).where("anchor is null").drop("anchor"))
+        out = out.unionByName(compared(single).where("anchor is null").drop("anchor"))
     return stored(out, "repeats")
 
 
