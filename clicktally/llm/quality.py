@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import held_out
+from .common import held_out, stored
 
 THRESHOLD = 0.3
 SHRINK_TO_POOLED = 0.1
@@ -91,23 +91,32 @@ def _statistics(texts: pa.Array) -> pa.Array:
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
-    """``docs`` with the column ``statistics``; null texts count as empty."""
-    return docs.withColumn("statistics", F.arrow_udf(_statistics, "array<double>")("text"))
+    """doc_id and statistics of every whole text; null ones count as empty.
+
+    The rows are stored, as both learning and scoring read them: texts are
+    gone through once and never shuffled.
+    """
+    found = F.arrow_udf(_statistics, "array<double>")("text").alias("statistics")
+    return stored(docs.select("doc_id", found), "statistics")
+
+
+def _rows(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), len(FEATURES))
 
 
-def learn(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Discriminant | None:
-    """Fit on every labelled document outside the held-out fifth.
+def learn(known: DataFrame, labels: DataFrame, label: str = "quality") -> Discriminant | None:
+    """Fit on every labelled row of ``known`` (doc_id, statistics) outside the held-out fifth.
 
     Each class is summed up on the executors, so only its counts, sums and
     products reach the driver.  None if a class has no rows.
     """
-    known = labels.where(F.col(label).isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", label)
-    rows = with_statistics(docs.select("doc_id", "text").join(known, "doc_id")).select(label, "statistics")
+    told = labels.where(F.col(label).isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", label)
+    rows = known.join(told, "doc_id").select(label, "statistics")
 
     def summed(batches):
         totals = {}
         for batch in batches:
-            x, y = np.array(batch["statistics"].to_pylist()), batch[label].to_numpy()
+            x, y = _rows(batch["statistics"]), batch[label].to_numpy()
             for c in np.unique(y).tolist():
                 own = x[y == c]
                 part = np.concatenate([[len(own)], own.sum(axis=0), (own.T @ own).ravel()])
@@ -125,15 +134,14 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Discrim
     return fit(totals[:, 0], totals[:, 1:d + 1], totals[:, d + 1:].reshape(2, d, d))
 
 
-def rated(docs: DataFrame, model: Discriminant | None, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with score (0 to 1) and predicted (1 from ``threshold`` on).
+def rated(known: DataFrame, model: Discriminant | None, threshold: float = THRESHOLD) -> DataFrame:
+    """``known`` (doc_id, statistics) with score (0 to 1) and predicted (1 from ``threshold`` on).
 
-    Every text is scored whole, null ones as empty.  Without a model all
-    scores are 0.5.
+    Without a model all scores are 0.5.
     """
-    def scored(texts: pa.Array) -> pa.Array:
-        return pa.array(model.scores(statistics([(t.as_py() or "").encode("utf-8", "replace") for t in texts])))
+    def scored(column: pa.Array) -> pa.Array:
+        return pa.array(model.scores(_rows(column)))
 
-    score = F.arrow_udf(scored, "double")("text") if model else F.lit(0.5)
-    return (docs.withColumn("score", score)
+    score = F.arrow_udf(scored, "double")("statistics") if model else F.lit(0.5)
+    return (known.withColumn("score", score)
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
