@@ -151,7 +151,7 @@ def learn(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNet |
 def identified(docs: DataFrame, net: ByteNet | None) -> DataFrame:
     """``docs`` with lang_pred and score (the mean probability of that language).
 
-    Texts that are null or have no letter get ``und`` and score 0; so do all
+    Columns that ``docs`` has under these names are replaced.  Texts that are null or have no letter get ``und`` and score 0; so do all
     if there is no model.
     """
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
@@ -178,5 +178,5 @@ def identified(docs: DataFrame, net: ByteNet | None) -> DataFrame:
 
 def with_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is in some language, by a model learned from them."""
-    known = identified(docs, learn(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return known.select(*docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return identified(rows, learn(docs)).where(F.col("lang_pred") != UNKNOWN).select("row.*")

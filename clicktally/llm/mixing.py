@@ -25,7 +25,7 @@ BLOCK_WORDS = 4096
 SLOTS_PER_SOURCE = 500
 CELLS = 4096
 # Rows that one window task sorts at a time.
-CHUNK_ROWS = 50_000
+CHUNK_ROWS = 10_000
 # 2^32 divided by the golden ratio, made odd: n * STEP mod 2^32 are its points.
 STEP = 2_654_435_769
 
@@ -123,6 +123,8 @@ def mix_schedule(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEAT
 def mixed_words(docs: DataFrame, **settings) -> DataFrame:
     """doc_id, size, source_size, target and taken: words the mix takes of each document.
 
+    Null texts have size 0, and null is a source like any other.  Rows without
+    a doc_id have no place in the schedule.  Other columns are ignored.
     ``taken`` counts repeats and is at most ``max_repeats`` times the size.
     """
     pieces, sizes, targets = mix_schedule(docs, **settings)
@@ -143,6 +145,5 @@ def mixed(docs: DataFrame, **settings) -> DataFrame:
     copies = (mixed_words(docs, **settings).where("taken > 0")
               .select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
               .where("_copies > 0"))
-    return (docs.join(copies, "doc_id")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+    return (docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(copies, "doc_id")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("row.*"))

@@ -226,14 +226,15 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False
     Strings are judged on the whole input and never cross documents.  Null and
     short texts are kept as they are (null as no bytes).  Rows without a doc_id
     neither lose text nor count as earlier; rows that share one count as one
-    document.
+    document.  Columns that ``docs`` has under the new names are replaced.
     """
     spans = (repeated_strings(docs, length).groupBy("doc_id")
              .agg(F.collect_list(F.struct("at", "size")).alias("_spans"))
              .withColumnRenamed("doc_id", "_of"))
-    joined = docs.join(spans, F.col("doc_id") == F.col("_of"), "left")
-    return (joined.withColumn("_cut", _remaining(length, as_text)("text", "_spans"))
-            .select(*docs.columns, "_cut.kept", "_cut.n_removed", "_cut.n_spans"))
+    marked = docs.join(spans, F.col("doc_id") == F.col("_of"), "left")
+    new = ["kept", "n_removed", "n_spans"]
+    return (marked.withColumn("_cut", _remaining(length, as_text)("text", "_spans"))
+            .select(*(c for c in docs.columns if c not in new), *(f"_cut.{c}" for c in new)))
 
 
 def cleaned(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -241,8 +242,10 @@ def cleaned(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Documents of which nothing is left go.
     """
-    rest = without_repeats(docs, length, as_text=True).where("n_removed = 0 or kept != ''")
-    new = {"text": F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))}
-    if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(F.col("n_removed") > 0, F.length("kept").cast("bigint")).otherwise(F.col("n_chars"))
-    return rest.withColumns(new).select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    rest = without_repeats(rows, length, as_text=True).where("n_removed = 0 or kept != ''")
+    cut = F.col("n_removed") > 0
+    new = {"text": F.when(cut, F.col("kept")).otherwise(F.col("text")),
+           "n_chars": F.when(cut, F.length("kept").cast("bigint")).otherwise(F.col("row.n_chars"))
+           if "n_chars" in docs.columns else None}
+    return rest.select(*(new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns))

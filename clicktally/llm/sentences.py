@@ -1,14 +1,16 @@
 """Remove passages that repeat across documents, by runs of whole sentences.
 
-From every sentence on, the fewest sentences that make a run (``SENTENCES``
-and ``WORDS`` at least) are hashed together.  Runs are compared over the whole
+At every sentence, the fewest that make a run (``SENTENCES`` and ``WORDS`` at
+least) are hashed together.  Runs are compared over the whole
 corpus, and every sentence that a later copy of a run covers is removed.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -32,19 +34,17 @@ def sentences(text: str) -> list[str]:
 
 
 def sentence_runs(text: str, least: int = SENTENCES, words: int = WORDS) -> list[tuple[int, int, int]]:
-    """(first sentence, sentences, 128-bit hash) of every run; white space counts as one blank."""
-    parts = [s.split() for s in sentences(text)]
-    joined = [" ".join(p) for p in parts]
-    out, end, held = [], 0, 0
-    for start, part in enumerate(parts):
-        while end < len(parts) and (end - start < least or held < words):
-            held += len(parts[end])
-            end += 1
-        if end - start < least or held < words:
-            break
-        out.append((start, end - start, xxhash.xxh3_128_intdigest(" ".join(joined[start:end]).encode("utf-8", "replace"))))
-        held -= len(part)
-    return out
+    """(first sentence, sentences, 128-bit hash) of every run; white space counts as one blank.
+
+    Runs are the shortest that start at each sentence and that end at each, so
+    those inside a passage cover all of its sentences.
+    """
+    parts = [" ".join(s.split()) for s in sentences(text)]
+    upto = [0, *accumulate(p.count(" ") + bool(p) for p in parts)]
+    runs = {(i, max(i + least, bisect_left(upto, upto[i] + words))) for i in range(len(parts))}
+    runs |= {(min(i - least, bisect_right(upto, upto[i] - words) - 1), i) for i in range(len(parts) + 1)}
+    return [(a, b - a, xxhash.xxh3_128_intdigest(" ".join(parts[a:b]).encode("utf-8", "replace")))
+            for a, b in sorted(runs) if a >= 0 and b <= len(parts)]
 
 
 def _runs(least: int, words: int):
@@ -85,6 +85,7 @@ def without_repeated_sentences(docs: DataFrame, least: int = SENTENCES, words: i
     The first copy by (doc_id, place) stays.  Null texts stay null, and texts
     too short for a run are kept whole.  Rows without a doc_id are returned as
     they are and count for no other; rows that share one count as one document.
+    Columns that ``docs`` has under the new names are replaced.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null and text is not null")
     spans = (compared(texts.mapInArrow(_runs(least, words), RUNS)).where("anchor is null")
@@ -92,5 +93,5 @@ def without_repeated_sentences(docs: DataFrame, least: int = SENTENCES, words: i
              .withColumnRenamed("doc_id", "_of"))
     cut = F.arrow_udf(_kept, "text string, n_sentences long, n_removed long")("text", "_spans")
     return (docs.join(spans, F.col("doc_id") == F.col("_of"), "left").withColumn("_cut", cut)
-            .select(*(F.col("_cut.text") if c == "text" else F.col(c) for c in docs.columns),
-                    "_cut.n_sentences", "_cut.n_removed"))
+            .select(*(F.col("_cut.text") if c == "text" else F.col(c) for c in docs.columns
+                      if c not in ("n_sentences", "n_removed")), "_cut.n_sentences", "_cut.n_removed"))
