@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import os
+from array import array
 from collections import deque
 from collections.abc import Iterator
 
@@ -31,9 +32,11 @@ DIMENSIONS = 3
 BITS = 16
 # Tokens that one task packs, and the words whose ids a worker remembers.
 TASK_TOKENS = 4_000_000
-KNOWN_WORDS = 400_000
-SLICE_BYTES = 4_000_000
+KNOWN_WORDS = 1_200_000
+MARKS = ".,;:!?*#$%&"
+SLICE_BYTES = 8_000_000
 
+_MARKED = r"(?s)^(?P<stem>.*[A-Za-z])(?P<marks>[" + MARKS + "]+)$"
 _workers: dict[str, WordTokenizer] = {}
 
 
@@ -41,35 +44,55 @@ class WordTokenizer:
     """Encodes texts word by word, each distinct word once.
 
     This gives the tokenizer's own ids as long as no token spans white space,
-    which holds for vocabularies that drop it.
+    or a letter and one of ``MARKS`` after it.  That holds for vocabularies of
+    words and marks, which drop white space.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
+        normalizer = self.tokenizer.normalizer
+        self.folds = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the number of ids of each text."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = pc.dictionary_encode(words.flatten())
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        for w, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[w] = np.array(e.ids, dtype=np.uint32)
-        ids = [self.known[w] for w in distinct]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        start = np.cumsum(size) - size
-        which = coded.indices.to_numpy()
-        fan = size[which]
-        ends = np.concatenate([[0], np.cumsum(fan)])
-        at = np.repeat(start[which] - ends[:-1], fan) + np.arange(ends[-1])
+        # Each distinct word is a stem and the marks after it, which may be none.
+        cut = pc.extract_regex(coded.dictionary, _MARKED)
+        stems = pc.coalesce(pc.struct_field(cut, "stem"), coded.dictionary)
+        if self.folds:
+            stems = pc.if_else(pc.match_substring_regex(stems, "^[A-Za-z]+$"), pc.ascii_lower(stems), stems)
+        parts = pc.dictionary_encode(pa.concat_arrays([stems, pc.fill_null(pc.struct_field(cut, "marks"), "")]))
+        ids = self._ids(parts.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        pairs = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        flat = _gathered(np.frombuffer(b"".join(ids), np.uint32), sizes, pairs)
+        sizes, which = sizes[pairs].reshape(-1, 2).sum(axis=1), coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[which])])
         bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
-        flat = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
-        return flat[at], np.diff(ends[bounds])
+        return _gathered(flat, sizes, which), np.diff(ends[bounds])
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each word."""
+        known = self.known
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        new = [w for w in words if w not in known]
+        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[w] = array("I", e.ids).tobytes()
+        return list(map(known.__getitem__, words))
+
+
+def _gathered(flat: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """Rows ``which`` of a ragged array that lies in ``flat``, end to end."""
+    fan = sizes[which]
+    shift = (np.cumsum(sizes) - sizes)[which] - (np.cumsum(fan) - fan)
+    at = np.repeat(shift, fan)
+    at += np.arange(len(at))
+    return flat[at]
 
 
 def tokenizer(path: str) -> WordTokenizer:
