@@ -32,12 +32,13 @@ def epoch_ms(ts) -> Column:
 def ms_to_ts(ms) -> Column:
     """Epoch milliseconds to a timestamp; null outside the timestamp range."""
     ms = _col(ms)
-    return F.when(F.abs(ms) <= F.lit(_MAX_MS), F.timestamp_millis(ms))
+    return F.when(ms.between(-_MAX_MS, _MAX_MS), F.timestamp_millis(ms))
 
 
 def floor_ms(ms, unit_ms: int) -> Column:
+    """Round down to a whole unit; null if that is below the smallest long."""
     ms = _col(ms)
-    return ms - F.pmod(ms, F.lit(unit_ms))
+    return F.try_subtract(ms, F.pmod(ms, F.lit(unit_ms)))
 
 
 def minute_of_ms(ms) -> Column:
@@ -91,7 +92,16 @@ def utc_date(ts) -> Column:
 
 
 def utc_date_of_ms(ms) -> Column:
-    return F.date_from_unix_date(F.floor(_col(ms) / F.lit(86_400_000)).cast("int"))
+    """UTC date of epoch milliseconds; null outside the timestamp range."""
+    ms = _col(ms)
+    return F.when(ms.between(-_MAX_MS, _MAX_MS),
+                  F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int")))
+
+
+def day_number(ms) -> Column:
+    """Days since the epoch; times outside the timestamp range count as its ends."""
+    ms = F.least(F.greatest(_col(ms), F.lit(-_MAX_MS)), F.lit(_MAX_MS))
+    return F.floor(ms / F.lit(86_400_000)).cast("int")
 
 
 def iso_minute_text(ts) -> Column:

@@ -53,7 +53,7 @@ def ttl_dedup(df: DataFrame, ttl_ms: int = DEDUP_TTL_MS, key: str = "event_id",
             .agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("_k"),
                  F.max(value).alias("_vmax")))
         kept_parts.append(rounds.select("_k.*").withColumn(rank_col, F.lit(rank)))
-        live = (rounds.where(F.col("_vmax") > F.col(f"_k.{value}") + F.lit(ttl_ms))
+        live = (rounds.where(F.col("_vmax") > F.try_add(F.col(f"_k.{value}"), F.lit(ttl_ms)))
                 .select(F.col(key), F.struct(*[F.col(f"_k.{c}") for c in order]).alias("_apos"),
                         F.col(f"_k.{value}").alias("_aval")))
         if live.isEmpty():
@@ -63,7 +63,7 @@ def ttl_dedup(df: DataFrame, ttl_ms: int = DEDUP_TTL_MS, key: str = "event_id",
         pending = reliable(
             pending.join(live, key)
             .where((F.struct(*order) > F.col("_apos"))
-                   & (F.col(value) > F.col("_aval") + F.lit(ttl_ms)))
+                   & (F.col(value) > F.try_add(F.col("_aval"), F.lit(ttl_ms))))
             .select(*cols))
         if pending.isEmpty():
             break

@@ -21,7 +21,10 @@ from .ordered import BLOCK, arrival_blocks, running_max_before
 
 
 def lag_ms(arrival_ts: str = "ingest_ts"):
-    return epoch_ms(arrival_ts) - F.col("click_ts")
+    """Arrival minus event time, kept within a long for any ``click_ts``."""
+    exact = F.try_subtract(epoch_ms(arrival_ts), F.col("click_ts"))
+    return F.when(F.col("click_ts").isNotNull(), F.coalesce(exact, F.when(
+        F.col("click_ts") < 0, F.lit(2 ** 63 - 1)).otherwise(F.lit(1 - 2 ** 63))))
 
 
 def flag_late(records: DataFrame, late_after_ms: int = LATE_AFTER_MS,
@@ -37,7 +40,7 @@ def not_too_far_ahead(clicks: DataFrame, max_ahead_ms: int = MAX_AHEAD_MS,
 
     One device with a wrong clock would otherwise close every open minute.
     """
-    return clicks.where(F.col("click_ts") - epoch_ms(arrival_ts) <= F.lit(max_ahead_ms))
+    return clicks.where(lag_ms(arrival_ts) >= F.lit(-max_ahead_ms))
 
 
 def with_stream_time(clicks: DataFrame, order: list[str] = ARCHIVE_ORDER,
@@ -55,8 +58,9 @@ def with_stream_time(clicks: DataFrame, order: list[str] = ARCHIVE_ORDER,
 
 def accept_rule(grace_ms) -> F.Column:
     """True when the click's minute end plus grace is after the stream time."""
-    end = floor_ms("click_ts", MINUTE_MS) + F.lit(MINUTE_MS)
-    closed = (end + grace_ms) <= F.col("stream_time")
+    # Compared by minute starts, as an end may lie past the largest long.
+    opened = F.coalesce(floor_ms("click_ts", MINUTE_MS), F.col("click_ts"))
+    closed = opened <= F.try_subtract(F.col("stream_time"), F.lit(MINUTE_MS) + grace_ms)
     return F.coalesce(~closed, F.lit(True))
 
 

@@ -13,12 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timecols import (HOUR_US, MINUTE_MS, SECOND_US, epoch_ms, floor_ts,
+from ..functions.timecols import (HOUR_US, MINUTE_MS, SECOND_US, floor_ts,
                                   minute_of_ms, minute_of_ts, utc_date)
 from ..operators import counts as C
 from ..operators import ranking as R
 from ..operators.dedup import first_arrivals, ttl_dedup
-from ..operators.lateness import flag_late, not_too_far_ahead, split_late
+from ..operators.lateness import flag_late, lag_ms, not_too_far_ahead, split_late
 from ..operators.ordered import arrival_blocks, global_row_number, running_count_by_key, \
     running_total_by_time, BLOCK
 from ..schemas import ARCHIVE_ORDER, DEDUP_TTL_MS, LATE_AFTER_MS, TOP_N
@@ -212,7 +212,7 @@ def late_counts(spark: SparkSession, base_dir: str, late_after_ms: int = LATE_AF
 def ingest_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lag of each arrival minute's last record, and the largest lag."""
     records = archive_records(spark, base_dir).select("click_ts", *ARCHIVE_ORDER)
-    lag = epoch_ms("ingest_ts") - F.col("click_ts")
+    lag = lag_ms()
     return (records.groupBy(minute_of_ts("ingest_ts").alias("ingest_minute"))
             .agg(F.max_by(lag, F.struct(*ARCHIVE_ORDER)).alias("last_lag_ms"),
                  F.max(lag).alias("max_lag_ms")))
@@ -230,7 +230,7 @@ def ingest_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
 def arrival_lag_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate lag percentiles per arrival hour (rank error about 1/accuracy)."""
     records = archive_records(spark, base_dir).select("click_ts", "ingest_ts")
-    lag = epoch_ms("ingest_ts") - F.col("click_ts")
+    lag = lag_ms()
     q = F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy)
     return (records.groupBy(floor_ts("ingest_ts", HOUR_US).alias("ingest_hour"))
             .agg(F.count(F.lit(1)).alias("records"), q.alias("_q"), F.max(lag).alias("max_ms"))

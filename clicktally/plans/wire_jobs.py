@@ -16,7 +16,7 @@ from ..functions.timecols import epoch_ms, minute_of_ts
 from ..operators import counts as C
 from ..operators import store as S
 from ..operators.dedup import ttl_dedup
-from ..operators.lateness import split_late
+from ..operators.lateness import lag_ms, split_late
 from ..operators.ordered import running_total_by_time
 from ..schemas import ARCHIVE_ORDER, ARCHIVE_RECORD_KEY, CLICK_FIELDS, CLICK_TOPIC, \
     DEDUP_TTL_MS, LATE_AFTER_MS
@@ -88,7 +88,7 @@ def aggregator_health(spark: SparkSession, base_dir: str, ttl_ms: int = DEDUP_TT
         ~F.col("reason").isin("null_payload", "empty_payload")))
     minute = minute_of_ts("ingest_ts").alias("ingest_minute")
     is_valid = F.col("reason") == "valid"
-    lag = epoch_ms("ingest_ts") - F.col("click_ts")
+    lag = lag_ms()
     base = (validated.groupBy(minute)
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_if(~is_valid).alias("invalid"),

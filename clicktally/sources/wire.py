@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ..functions.avro import decode_click, decode_click_columns
 from ..functions.text import is_blank
-from ..functions.timecols import epoch_ms, ms_to_ts
+from ..functions.timecols import ms_to_ts
+from ..operators.lateness import lag_ms
 from ..schemas import CLICK_FIELDS, CLICK_TOPIC, MAX_AHEAD_MS
 
 def with_decoded(records: DataFrame, method: str = "arrow") -> DataFrame:
@@ -67,7 +68,7 @@ def validation_reason(topic: str = CLICK_TOPIC, max_ahead_ms: int = MAX_AHEAD_MS
             .when(F.length("payload") == 0, "empty_payload")
             .when(~F.coalesce(F.col("decoded"), F.lit(False)), "undecodable")
             .when(is_blank("event_id") | is_blank("ad_id"), "blank_id")
-            .when(F.col("click_ts") - epoch_ms("broker_ts") > F.lit(max_ahead_ms), "future_time")
+            .when(lag_ms("broker_ts") < F.lit(-max_ahead_ms), "future_time")
             .otherwise("valid"))
 
 

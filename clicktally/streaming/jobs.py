@@ -8,148 +8,89 @@ result read back as a DataFrame.  Running a job again with the same
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..functions.timecols import epoch_ms
-from ..operators.lateness import not_too_far_ahead
-from ..schemas import CLICK_TOPIC, MINUTE_COUNT_SCHEMA
+from ..operators.store import latest_counts
+from ..schemas import CLICK_FIELDS
 from ..session import scratch_path
-from ..sources import wire as Wire
 from ..sources.tables import CLICK_ARCHIVE, CLICK_WIRE, COUNT_FEED
 from . import pipelines as P
-from .sources import folder_stream, read_batches, table_stream
-
-_QUARANTINE_COLS = ["kafka_partition", "kafka_offset", "reason", "ingest_ts", "event_id",
-                    "ad_id", "click_ts", "user_id", "ip", "country"]
+from .sources import batches, table_stream
 
+_CLICK = "event_id string, ad_id string, click_ts long, user_id string, ip string, country string"
+_REJECT = f"kafka_partition int, kafka_offset long, reason string, ingest_ts timestamp, {_CLICK}"
+_ARCHIVED = f"{_CLICK}, ingest_ts timestamp, src_partition int, src_offset long, click_date date"
 
-def _workdir(spark: SparkSession, name: str, workdir: str | None) -> str:
-    return workdir or scratch_path(spark, name)
 
-
-def _validated_schema(spark: SparkSession, base_dir: str):
-    sample = spark.read.parquet(f"{base_dir.rstrip('/')}/{CLICK_WIRE}.parquet").limit(0)
-    return Wire.valid_clicks(Wire.validate_clicks(sample)).schema
+def _stream(spark: SparkSession, base_dir: str, table: str, run: Callable, name: str,
+            workdir: str | None) -> str:
+    """Run a pipeline over a table; returns the folder with its outputs."""
+    out = workdir or scratch_path(spark, name)
+    run(table_stream(spark, base_dir, table), out, f"{out}/checkpoint")
+    return out
 
 
 def stream_validate_clicks(spark: SparkSession, base_dir: str, workdir: str | None = None) -> DataFrame:
     """Validate the click stream; returns the quarantine (one row per rejected record)."""
-    wd = _workdir(spark, "validate-stream", workdir)
-    P.validate_stream(table_stream(spark, base_dir, CLICK_WIRE), wd, f"{wd}/checkpoint")
-    sample = Wire.validate_clicks(spark.read.parquet(
-        f"{base_dir.rstrip('/')}/{CLICK_WIRE}.parquet").limit(0))
-    return read_batches(spark, f"{wd}/quarantine", sample.schema).select(*_QUARANTINE_COLS)
+    out = _stream(spark, base_dir, CLICK_WIRE, P.validate_stream, "validate-stream", workdir)
+    return batches(spark, f"{out}/quarantine", _REJECT).drop("batch_id")
 
 
-def _valid_stream(spark: SparkSession, base_dir: str, wd: str) -> DataFrame:
-    """Run validation, then stream the valid clicks it passed on."""
-    topic_only = table_stream(spark, base_dir, CLICK_WIRE).where(F.col("topic") == CLICK_TOPIC)
-    P.validate_stream(topic_only, wd, f"{wd}/checkpoint-validate")
-    schema = _validated_schema(spark, base_dir)
-    return folder_stream(spark, f"{wd}/valid", schema)
+def stream_dedup_clicks(spark: SparkSession, base_dir: str, workdir: str | None = None) -> DataFrame:
+    """Deduplicate the live clicks; returns the records kept."""
+    out = _stream(spark, base_dir, CLICK_WIRE, P.dedup_stream, "dedup-stream", workdir)
+    return batches(spark, f"{out}/kept", P.KEPT.format("kafka_partition", "kafka_offset")).select(
+        "kafka_partition", "kafka_offset", "event_id", "ad_id", "click_ts")
 
 
-def stream_dedup_clicks(spark: SparkSession, base_dir: str, workdir: str | None = None) -> DataFrame:
-    wd = _workdir(spark, "dedup-stream", workdir)
-    valid = _valid_stream(spark, base_dir, wd)
-    P.dedup_stream(valid, f"{wd}/kept", f"{wd}/checkpoint-dedup")
-    return spark.read.parquet(f"{wd}/kept")
+def store_counts(spark: SparkSession, workdir: str) -> DataFrame:
+    """Current counts of the store that a stream keeps under ``workdir``."""
+    return latest_counts(batches(spark, f"{workdir}/store", P.STORE))
 
 
 def stream_minute_counts(spark: SparkSession, base_dir: str, workdir: str | None = None) -> DataFrame:
     """Replay the raw store as a stream; final per-ad minute counts."""
-    wd = _workdir(spark, "minute-count-stream", workdir)
-    clicks = not_too_far_ahead(table_stream(spark, base_dir, CLICK_ARCHIVE))
-    P.minute_count_stream(clicks, wd, f"{wd}/checkpoint")
-    return P.newest_changes(spark, f"{wd}/changes")
-
+    return store_counts(spark, _stream(spark, base_dir, CLICK_ARCHIVE, P.minute_count_stream,
+                                       "minute-count-stream", workdir))
 
-def run_click_aggregator(spark: SparkSession, wire: DataFrame, workdir: str,
-                         max_files: int | None = None) -> dict:
-    """Validate a click-topic stream, then aggregate its valid clicks.
 
-    Stage one writes the quarantine and the valid clicks under ``workdir``;
-    stage two streams those valid clicks into counts, the store and both
-    feeds.  Both stages keep checkpoints in ``workdir``, so calling this
-    again resumes where the last call stopped.
-    """
-    sample = spark.createDataFrame([], wire.schema)
-    valid_schema = Wire.valid_clicks(Wire.validate_clicks(sample)).schema
-    P.validate_stream(wire.where(F.col("topic") == CLICK_TOPIC), workdir,
-                      f"{workdir}/checkpoint-validate")
-    valid = folder_stream(spark, f"{workdir}/valid", valid_schema, max_files)
-    return P.aggregate_stream(valid, workdir, f"{workdir}/checkpoint-aggregate")
-
-
-def _run_aggregator(spark: SparkSession, base_dir: str, workdir: str | None) -> tuple[str, dict]:
-    wd = _workdir(spark, "click-aggregator", workdir)
-    stats = run_click_aggregator(spark, table_stream(spark, base_dir, CLICK_WIRE), wd)
-    return wd, stats
-
-
-def store_counts(spark: SparkSession, workdir: str) -> DataFrame:
-    """Current counts of an aggregator's store under ``workdir``."""
-    from ..operators.store import latest_counts
-    store = read_batches(spark, f"{workdir}/store", MINUTE_COUNT_SCHEMA)
-    if "updated_at" not in store.columns:
-        return spark.createDataFrame([], MINUTE_COUNT_SCHEMA)
-    return latest_counts(store.drop("batch_id", "click_date"))
+def _aggregated(spark: SparkSession, base_dir: str, workdir: str | None) -> str:
+    return _stream(spark, base_dir, CLICK_WIRE, P.aggregate_stream, "click-aggregator", workdir)
 
 
 def stream_click_aggregation(spark: SparkSession, base_dir: str, workdir: str | None = None) -> DataFrame:
     """The continuous aggregator; returns the store's current counts afterwards."""
-    wd, _ = _run_aggregator(spark, base_dir, workdir)
-    return store_counts(spark, wd)
+    return store_counts(spark, _aggregated(spark, base_dir, workdir))
 
 
 def stream_top_ads(spark: SparkSession, base_dir: str, workdir: str | None = None) -> DataFrame:
     """The aggregator's live leaderboards; returns each minute's final one."""
-    wd, _ = _run_aggregator(spark, base_dir, workdir)
-    return P.latest_leaderboards(spark, f"{wd}/leaderboards")
+    return P.latest_leaderboards(spark, _aggregated(spark, base_dir, workdir))
 
 
 def stream_ingest_metrics(spark: SparkSession, base_dir: str, workdir: str | None = None) -> DataFrame:
     """Running health counters of the aggregator after the whole stream.
 
     ``processed`` counts decodable records (duplicates included) and
-    ``late_flagged`` those among them with an arrival lag above a minute,
-    both over distinct records; ``duplicates`` is what the stream's dedup
-    dropped; ``last_lag_ms`` is the lag of the last record of the final
-    micro-batch.
+    ``late_flagged`` those with an arrival lag above a minute; ``duplicates``
+    is what dedup dropped, and ``last_lag_ms`` the lag of the last record.
     """
-    wd, stats = _run_aggregator(spark, base_dir, workdir)
-    decoded = spark.read.parquet(f"{wd}/valid").unionByName(
-        read_batches(spark, f"{wd}/quarantine",
-                     Wire.validate_clicks(spark.read.parquet(
-                         f"{base_dir.rstrip('/')}/{CLICK_WIRE}.parquet").limit(0)).schema)
-        .where(~F.col("reason").isin("null_payload", "empty_payload", "undecodable"))
-        .drop("reason"), allowMissingColumns=True)
-    lag = epoch_ms("ingest_ts") - F.col("click_ts")
-    valid_total = sum(int(b["valid"]) for b in stats["valid"])
-    kept_total = sum(int(b["kept"]) for b in stats["kept"])
-    last = [b["last_lag_ms"] for b in stats["valid"] if b.get("last_lag_ms") is not None]
-    return decoded.agg(
-        F.count(F.lit(1)).alias("processed"),
-        F.count_if(lag > F.lit(60_000)).alias("late_flagged")).select(
-        "processed", "late_flagged",
-        F.lit(valid_total - kept_total).cast("bigint").alias("duplicates"),
-        F.lit(last[-1] if last else None).cast("bigint").alias("last_lag_ms"))
+    return P.ingest_totals(spark, _aggregated(spark, base_dir, workdir))
 
 
 def stream_count_feed_latest(spark: SparkSession, base_dir: str, workdir: str | None = None) -> DataFrame:
-    wd = _workdir(spark, "count-feed-stream", workdir)
-    P.latest_feed_stream(table_stream(spark, base_dir, COUNT_FEED), wd, f"{wd}/checkpoint")
-    return P.newest_changes(spark, f"{wd}/changes")
+    """The newest total per ad and minute of the count changelog."""
+    return P.latest_feed_totals(spark, _stream(spark, base_dir, COUNT_FEED, P.latest_feed_stream,
+                                               "count-feed-stream", workdir))
 
 
 def archive_raw_clicks(spark: SparkSession, base_dir: str, workdir: str | None = None) -> DataFrame:
     """Land decoded clicks of the click topic as Parquet partitioned by click_date."""
-    wd = _workdir(spark, "raw-archive", workdir)
-    P.archive_stream(table_stream(spark, base_dir, CLICK_WIRE), f"{wd}/archive", f"{wd}/checkpoint")
-    return spark.read.parquet(f"{wd}/archive").select(
-        "event_id", "ad_id", "click_ts", "user_id", "ip", "country", "ingest_ts",
-        "src_partition", "src_offset", "click_date")
+    out = _stream(spark, base_dir, CLICK_WIRE, P.archive_stream, "raw-archive", workdir)
+    return batches(spark, f"{out}/archive", _ARCHIVED).select(
+        *CLICK_FIELDS, "ingest_ts", "src_partition", "src_offset", "click_date")
 
 
 # Jobs this module offers, by name.

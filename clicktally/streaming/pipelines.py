@@ -1,225 +1,281 @@
-"""Structured Streaming versions of the aggregator's stages.
-
-Every function takes a streaming DataFrame and folders for its outputs and
-checkpoint, runs until the available input is processed, and leaves its
-results as Parquet.  Re-running with the same checkpoint resumes where the
-last run stopped.
-
-* ``validate_stream``: replayed records removed, every record validated;
-  rejects go to a quarantine and valid clicks to the next stage.
-* ``dedup_stream``: event-id dedup within a ten-minute event-time horizon.
-* ``minute_count_stream``: dedup plus per-ad one-minute counts in update
-  mode; every batch appends the revised absolute totals.
-* ``aggregate_stream``: dedup, counts, the versioned store and both feeds.
-* ``latest_feed_stream``: keep the newest count per (ad, minute) of the
-  count changelog, newer meaning a larger offset.
-* ``archive_stream``: land decoded clicks as Parquet partitioned by date.
-
-Micro-batch handlers write each batch under ``batch_id=N`` with overwrite,
-so a batch replayed after a failure replaces its own output.
+"""Structured Streaming jobs that carry the batch rules from micro-batch to micro-batch.
+
+Each job hands its micro-batches to the operators of the batch jobs, together
+with what earlier batches left behind: the records seen, the clicks kept, the
+largest event time and the stored totals.  So the result does not depend on how
+the input is cut, as long as it arrives in order, and no record is lost to a
+watermark.
+
+Everything lies in tables under the job's folder, with one ``batch_id=N`` folder
+per micro-batch.  A batch reads only what earlier ones wrote and replaces its
+own folder, so a batch that is repeated after a failure gives the same tables.
+``progress`` has one row per batch and is written last.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timecols import epoch_ms, ms_to_ts, utc_date, utc_date_of_ms
-from ..operators.store import latest_counts
-from ..schemas import (CLICK_FIELDS, CLICK_TOPIC, DEDUP_TTL_MS, LATE_AFTER_MS, TOP_N,
-                       WIRE_RECORD_KEY)
+from ..functions.timecols import HOUR_US, day_number, utc_date, utc_date_of_ms
+from ..operators.counts import minute_counts
+from ..operators.dedup import first_arrivals, ttl_dedup
+from ..operators.lateness import accept_rule, lag_ms, not_too_far_ahead, with_stream_time
+from ..operators.ranking import top_n_per
+from ..operators.store import KEY
+from ..schemas import (ARCHIVE_ORDER, ARCHIVE_RECORD_KEY, CLICK_FIELDS, CLICK_TOPIC, DEDUP_TTL_MS,
+                       LATE_AFTER_MS, TOP_N, WIRE_RECORD_KEY)
 from ..sources import feeds as Feeds
 from ..sources import wire as Wire
-from .sources import read_batches, run_until_caught_up, write_batch
+from ..sources.tables import one_per_record
+from .sources import batches, run_until_caught_up, write_batch
 
-HORIZON = f"{DEDUP_TTL_MS // 1000} seconds"
-REPLAY_HORIZON = "1 hour"
+PROGRESS = ("processed long, valid long, kept long, late_flagged long, last_lag_ms long, "
+            "stream_time long, updated_at timestamp")
+KEPT = "event_id string, ad_id string, click_ts long, ingest_ts timestamp, {} int, {} long, click_day int"
+STORE = "ad_id string, click_minute timestamp, count long, updated_at timestamp, insert_id long, click_date date"
+WIRE_ORDER = ["ingest_ts", *WIRE_RECORD_KEY]
+_UNREADABLE = ["null_payload", "empty_payload", "undecodable"]
 
 
-def _observed(query, name: str) -> list[dict]:
-    """Observed metrics of every micro-batch the query reported."""
-    out = []
-    for progress in query.recentProgress:
-        metrics = progress.get("observedMetrics", {}) if isinstance(progress, dict) else \
-            progress.observedMetrics
-        row = metrics.get(name)
-        if row is not None:
-            out.append(row.asDict() if hasattr(row, "asDict") else dict(row))
-    return out
+def _run(stream: DataFrame, out_dir: str, checkpoint: str,
+         handle: Callable[[DataFrame, int], dict]) -> None:
+    """Pass every micro-batch to ``handle`` with its number, and note its progress.
 
+    Numbers go on where the folder's last run stopped, also from a new
+    checkpoint, so no batch overwrites another's tables.
+    """
+    spark = stream.sparkSession
+    runs = batches(spark, f"{out_dir}/runs", "checkpoint string")
+    known = runs.where(F.col("checkpoint") == checkpoint).agg(F.max("batch_id")).first()[0]
+    if known is None:
+        last = batches(spark, f"{out_dir}/progress", PROGRESS).agg(F.max("batch_id")).first()[0]
+        known = 0 if last is None else last + 1
+        write_batch(spark.createDataFrame([(checkpoint,)], "checkpoint string"), f"{out_dir}/runs", known)
 
-def _dedup_records(records: DataFrame) -> DataFrame:
-    """Drop replayed copies of a broker record (same partition and offset)."""
-    return (records.withWatermark("broker_ts", REPLAY_HORIZON)
-            .dropDuplicatesWithinWatermark(WIRE_RECORD_KEY))
+    def each(batch: DataFrame, batch_id: int) -> None:
+        number = known + batch_id
+        noted = handle(batch, number)
+        row = [noted.get(c.split()[0]) for c in PROGRESS.split(", ")]
+        write_batch(spark.createDataFrame([row], PROGRESS), f"{out_dir}/progress", number)
 
+    run_until_caught_up(stream.writeStream.foreachBatch(each), checkpoint)
 
-def validate_stream(wire: DataFrame, out_dir: str, checkpoint: str) -> dict:
-    """Quarantine invalid records and pass valid clicks on, once per record.
 
-    Writes ``quarantine`` and ``valid`` under ``out_dir``; returns observed
-    totals (records seen, valid, quarantined).
-    """
-    validated = Wire.validate_clicks(_dedup_records(wire)).observe(
-        "validate", F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("reason") == "valid").alias("valid"))
+def _before(spark: SparkSession, root: str, schema: str, number: int) -> DataFrame:
+    return batches(spark, root, schema).where(F.col("batch_id") < number)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(Wire.quarantine(batch), f"{out_dir}/quarantine", batch_id)
-        write_batch(Wire.valid_clicks(batch), f"{out_dir}/valid", batch_id)
-        batch.unpersist()
 
-    query = run_until_caught_up(validated.writeStream.foreachBatch(handle), checkpoint)
-    return {"batches": _observed(query, "validate")}
+def _last_progress(spark: SparkSession, out_dir: str, number: int) -> dict:
+    """Largest event time and writer's clock before batch ``number``."""
+    return _before(spark, f"{out_dir}/progress", PROGRESS, number).agg(
+        F.max("stream_time").alias("stream_time"), F.max("updated_at").alias("updated_at")).first().asDict()
 
 
-def _event_dedup(valid: DataFrame, horizon: str = HORIZON) -> DataFrame:
-    """Keep one record per event id within ``horizon`` of event time.
+def new_records(batch: DataFrame, out_dir: str, number: int, key: list[str] = WIRE_RECORD_KEY,
+                arrival: str = "broker_ts") -> DataFrame:
+    """Records that no earlier batch had, once each; they are noted in ``records``.
 
-    Spark keeps an id in state until the watermark passes its event time
-    plus the horizon, so state stays bounded.
+    Copies of a record share their arrival time, so only the records of the
+    batch's arrival hours are compared.
     """
-    return (valid.withColumn("click_time", ms_to_ts("click_ts"))
-            .withWatermark("click_time", horizon)
-            .dropDuplicatesWithinWatermark(["event_id"]))
-
+    spark = batch.sparkSession
+    schema = f"{key[0]} int, {key[1]} long, arrival_hour int"
+    hour = F.floor(F.unix_micros(arrival) / F.lit(HOUR_US)).cast("int")
+    once = one_per_record(batch, key).withColumn("arrival_hour", hour)
+    hours = [r[0] for r in once.select("arrival_hour").distinct().collect()]
+    seen = _before(spark, f"{out_dir}/records", schema, number).where(F.col("arrival_hour").isin(hours))
+    fresh = once.join(seen.select(*key), key, "left_anti").select(*batch.columns, "arrival_hour").persist()
+    write_batch(fresh.select(*key, "arrival_hour"), f"{out_dir}/records", number, ["arrival_hour"])
+    return fresh.drop("arrival_hour")
+
+
+def _validated(batch: DataFrame, out_dir: str, number: int) -> tuple[DataFrame, dict]:
+    """Validate new records and set rejects apart in ``quarantine``; also their totals."""
+    rows = Wire.validate_clicks(new_records(batch, out_dir, number)).persist()
+    write_batch(Wire.quarantine(rows), f"{out_dir}/quarantine", number)
+    readable = ~F.col("reason").isin(_UNREADABLE)
+    lag = lag_ms()
+    totals = rows.agg(
+        F.count_if(readable).alias("processed"), F.count_if(F.col("reason") == "valid").alias("valid"),
+        F.count_if(readable & (lag > F.lit(LATE_AFTER_MS))).alias("late_flagged"),
+        F.max_by(F.when(readable, lag), F.when(readable, F.struct(*WIRE_ORDER))).alias("last_lag_ms"))
+    return rows, totals.first().asDict()
+
+
+def validate_stream(wire: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Quarantine invalid records and write valid clicks to ``valid``, once per record."""
+    def handle(batch: DataFrame, number: int) -> dict:
+        rows, totals = _validated(batch, out_dir, number)
+        write_batch(Wire.valid_clicks(rows), f"{out_dir}/valid", number)
+        return totals
+
+    _run(wire, out_dir, checkpoint, handle)
+
+
+def _kept(clicks: DataFrame, out_dir: str, number: int, order: list[str], ttl_ms: int | None) -> DataFrame:
+    """Clicks that dedup keeps after all earlier batches; they are added to ``kept``.
+
+    An id's last kept click goes before the batch's own, as the rule looks no
+    further back.  It is searched from the day on that the batch's oldest click
+    can still repeat.
+    """
+    spark, schema = clicks.sparkSession, KEPT.format(*order[1:])
+    earlier = _before(spark, f"{out_dir}/kept", schema, number)
+    columns = ["event_id", "ad_id", "click_ts", *order]
+    clicks = clicks.select(*columns)
+    if ttl_ms is None:
+        kept = first_arrivals(clicks, order=order).join(earlier.select("event_id"), "event_id", "left_anti")
+    else:
+        oldest = clicks.agg(F.min(day_number("click_ts"))).first()[0]
+        days = -(-ttl_ms // 86_400_000)
+        last = (earlier.where(F.col("click_day") >= F.lit((oldest or 0) - days))
+                .join(clicks.select("event_id").distinct(), "event_id", "left_semi")
+                .groupBy("event_id").agg(F.max("click_ts").alias("click_ts")))
+        first = last.select("event_id", F.lit(None).cast("string").alias("ad_id"), "click_ts",
+                            F.timestamp_seconds(F.lit(-62_135_596_800)).alias(order[0]),
+                            *(F.lit(-1).alias(c) for c in order[1:]))
+        known = clicks.withColumn("_known", F.lit(False)).unionByName(first.withColumn("_known", F.lit(True)))
+        kept = ttl_dedup(known, ttl_ms, "event_id", order).where("not _known")
+    kept = kept.select(*columns).persist()
+    write_batch(kept.withColumn("click_day", day_number("click_ts")), f"{out_dir}/kept", number, ["click_day"])
+    return kept
+
+
+def dedup_stream(wire: DataFrame, out_dir: str, checkpoint: str, ttl_ms: int = DEDUP_TTL_MS) -> None:
+    """Validate and deduplicate the click topic; ``kept`` has the records that stay."""
+    def handle(batch: DataFrame, number: int) -> dict:
+        rows, totals = _validated(batch, out_dir, number)
+        kept = _kept(Wire.valid_clicks(rows), out_dir, number, WIRE_ORDER, ttl_ms)
+        return totals | {"kept": kept.count()}
+
+    _run(wire, out_dir, checkpoint, handle)
+
+
+def _counted(kept: DataFrame, out_dir: str, number: int, order: list[str]) -> tuple[DataFrame, dict]:
+    """Add the clicks of open minutes to the store; all current counts of the days they touch.
+
+    The rows that this batch revised are marked ``revised``.
+    """
+    spark = kept.sparkSession
+    last = _last_progress(spark, out_dir, number)
+    timed = with_stream_time(kept, order).withColumn(
+        "stream_time", F.greatest("stream_time", F.lit(last["stream_time"]).cast("bigint")))
+    new = minute_counts(timed.where(accept_rule(F.lit(0)))).persist()
+    click_date = utc_date("click_minute")
+    # The days of one batch are few; naming them prunes the store's folders.
+    days = [r[0] for r in new.select(click_date).distinct().collect()]
+    stored = (_before(spark, f"{out_dir}/store", STORE, number).where(F.col("click_date").isin(days))
+              .groupBy(*KEY).agg(F.max_by("count", "insert_id").alias("count")))
+    current = (new.withColumn("revised", F.lit(True)).unionByName(stored.withColumn("revised", F.lit(False)))
+               .groupBy(*KEY).agg(F.sum("count").alias("count"), F.max("revised").alias("revised")).persist())
+    # A writer's clock that was set back must not make new versions look old.
+    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    clock = F.greatest(F.to_timestamp(F.lit(f"{now}Z")), F.lit(last["updated_at"]).cast("timestamp"))
+    versions = current.where("revised").select(*KEY, "count", clock.alias("updated_at"),
+                                               F.lit(number).cast("bigint").alias("insert_id"))
+    write_batch(versions.withColumn("click_date", click_date), f"{out_dir}/store", number, ["click_date"])
+    latest, written = kept.agg(F.max("click_ts")).first()[0], spark.range(1).select(clock).first()[0]
+    return current, {"kept": kept.count(), "updated_at": written,
+                     "stream_time": max((t for t in (latest, last["stream_time"]) if t is not None), default=None)}
+
+
+def minute_count_stream(clicks: DataFrame, out_dir: str, checkpoint: str, ttl_ms: int | None = None) -> None:
+    """Per-ad minute counts of archived clicks, revised by every batch, in ``store``.
+
+    An id counts once, or with ``ttl_ms`` again after that time.  A minute
+    closes as in the batch rule, once a later click has arrived.
+    """
+    def handle(batch: DataFrame, number: int) -> dict:
+        fresh = new_records(batch, out_dir, number, ARCHIVE_RECORD_KEY, "ingest_ts")
+        kept = _kept(fresh, out_dir, number, ARCHIVE_ORDER, ttl_ms)
+        return _counted(not_too_far_ahead(kept), out_dir, number, ARCHIVE_ORDER)[1]
 
-def dedup_stream(valid: DataFrame, sink: str, checkpoint: str, horizon: str = HORIZON) -> None:
-    """Deduplicate valid clicks into a Parquet sink (exactly once per record)."""
-    kept = _event_dedup(valid, horizon).select(
-        "kafka_partition", "kafka_offset", "event_id", "ad_id", "click_ts")
-    run_until_caught_up(kept.writeStream.format("parquet").option("path", sink), checkpoint)
+    _run(clicks, out_dir, checkpoint, handle)
 
 
-def minute_count_stream(clicks: DataFrame, out_dir: str, checkpoint: str,
-                        horizon: str = HORIZON) -> None:
-    """Per-ad one-minute counts of deduplicated clicks, revised every batch.
+def aggregate_stream(wire: DataFrame, out_dir: str, checkpoint: str, n: int = TOP_N,
+                     ttl_ms: int = DEDUP_TTL_MS) -> None:
+    """The click aggregator: quarantine, dedup, counts, the store and both feeds.
 
-    In update mode each batch emits the absolute totals of the minutes it
-    changed; they are appended under ``out_dir/changes``.  Minutes close
-    when the watermark passes their end.
+    Each batch appends the revised totals to the versioned ``store`` and
+    publishes them as ``count_feed``.  Every minute it touched is ranked anew
+    over all of its ads and published as ``leaderboards`` and ``top_feed``.
+    ``progress`` has each batch's processed, valid, kept and late records and
+    its last lag.
     """
-    counts = (_event_dedup(clicks, horizon)
-              .groupBy("ad_id", F.window("click_time", "1 minute"))
-              .agg(F.count(F.lit(1)).alias("count"))
-              .select("ad_id", F.col("window.start").alias("click_minute"), "count"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/changes", batch_id)
-
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+    def handle(batch: DataFrame, number: int) -> dict:
+        rows, totals = _validated(batch, out_dir, number)
+        kept = _kept(Wire.valid_clicks(rows), out_dir, number, WIRE_ORDER, ttl_ms)
+        current, counted = _counted(kept, out_dir, number, WIRE_ORDER)
+        changes = current.where("revised").drop("revised")
+        write_batch(Feeds.count_feed_records(changes).select("msg_key", "payload"),
+                    f"{out_dir}/count_feed", number)
+        touched = current.join(changes.select("click_minute").distinct(), "click_minute", "left_semi")
+        ranked = top_n_per(touched, ["click_minute"], n).select("click_minute", "rank", "ad_id", "count").persist()
+        write_batch(ranked, f"{out_dir}/leaderboards", number)
+        write_batch(Feeds.top_feed_records(ranked).select("msg_key", "payload"), f"{out_dir}/top_feed", number)
+        return totals | counted
 
+    _run(wire.where(F.col("topic") == CLICK_TOPIC), out_dir, checkpoint, handle)
 
-def newest_changes(spark: SparkSession, root: str) -> DataFrame:
-    """The last emitted total per (ad_id, click_minute) across micro-batches."""
-    from ..schemas import MINUTE_COUNT_SCHEMA
-    changes = read_batches(spark, root, MINUTE_COUNT_SCHEMA)
-    return (changes.groupBy("ad_id", "click_minute")
-            .agg(F.max_by("count", "batch_id").alias("count")))
 
+def ingest_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row with the counters of all batches so far, over every restart."""
+    noted = batches(spark, f"{out_dir}/progress", PROGRESS)
+    return noted.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("processed", "late_flagged")),
+                     F.coalesce(F.sum(F.col("valid") - F.col("kept")), F.lit(0)).alias("duplicates"),
+                     F.max_by("last_lag_ms", F.when(F.col("last_lag_ms").isNotNull(), F.col("batch_id")))
+                     .alias("last_lag_ms"))
 
-def aggregate_stream(valid: DataFrame, out_dir: str, checkpoint: str, n: int = TOP_N,
-                     late_after_ms: int = LATE_AFTER_MS, horizon: str = HORIZON) -> dict:
-    """The click aggregator over valid clicks: counts, store, both feeds.
 
-    Per micro-batch: the revised absolute minute totals are appended to the
-    versioned store (``store``) and published as the count changelog
-    (``count_feed``); every minute the batch touched is re-ranked from the
-    store's current counts (all ads of that minute, not only the changed
-    ones) and published as a leaderboard (``leaderboards`` rank rows and
-    ``top_feed`` JSON).  Returns observed totals per batch.
-    """
-    spark = valid.sparkSession
-    lag = epoch_ms("ingest_ts") - F.col("click_ts")
-    seen = valid.observe(
-        "valid", F.count(F.lit(1)).alias("valid"),
-        F.count_if(lag > F.lit(late_after_ms)).alias("late_flagged"),
-        F.max_by(lag, F.struct("ingest_ts", "kafka_partition", "kafka_offset")).alias("last_lag_ms"))
-    kept = _event_dedup(seen, horizon).observe("kept", F.count(F.lit(1)).alias("kept"))
-    counts = (kept.groupBy("ad_id", F.window("click_time", "1 minute"))
-              .agg(F.count(F.lit(1)).alias("count"))
-              .select("ad_id", F.col("window.start").alias("click_minute"), "count"))
-    store_dir = f"{out_dir}/store"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.persist()
-        now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-        # Every key appears once per batch, so the batch id orders a key's
-        # versions: rows of one batch share it as their insert_id.
-        versions = changes.select(
-            "ad_id", "click_minute", F.col("count").cast("bigint").alias("count"),
-            F.lit(now).cast("timestamp").alias("updated_at"),
-            F.lit(batch_id).cast("bigint").alias("insert_id"))
-        click_date = utc_date("click_minute")
-        write_batch(versions.withColumn("click_date", click_date), store_dir, batch_id,
-                    ["click_date"])
-        write_batch(Feeds.count_feed_records(changes).select("msg_key", "payload"),
-                    f"{out_dir}/count_feed", batch_id)
-        touched = changes.select("click_minute").distinct()
-        # The days a batch touches are few; listing them lets the store read
-        # prune to those partitions.
-        days = [r[0] for r in changes.select(click_date.alias("d")).distinct().collect()]
-        stored = (spark.read.parquet(store_dir)
-                  .where((F.col("batch_id") <= batch_id) & F.col("click_date").isin(days)))
-        current = (latest_counts(stored.drop("batch_id", "click_date"))
-                   .join(touched, "click_minute", "left_semi"))
-        from ..operators.ranking import top_n_per
-        ranked = top_n_per(current, ["click_minute"], n).select(
-            "click_minute", "rank", "ad_id", "count")
-        write_batch(ranked, f"{out_dir}/leaderboards", batch_id)
-        write_batch(Feeds.top_feed_records(ranked).select("msg_key", "payload"),
-                    f"{out_dir}/top_feed", batch_id)
-        changes.unpersist()
-
-    query = run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(handle),
-                                checkpoint)
-    return {"valid": _observed(query, "valid"), "kept": _observed(query, "kept")}
-
-
-def latest_leaderboards(spark: SparkSession, root: str) -> DataFrame:
+def latest_leaderboards(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each minute's most recently published leaderboard, as rank rows."""
-    from pyspark.sql import types as T
-    schema = T.StructType([
-        T.StructField("click_minute", T.TimestampType()), T.StructField("rank", T.IntegerType()),
-        T.StructField("ad_id", T.StringType()), T.StructField("count", T.LongType())])
-    rows = read_batches(spark, root, schema)
+    rows = batches(spark, f"{out_dir}/leaderboards", "click_minute timestamp, rank int, ad_id string, count long")
     last = rows.groupBy("click_minute").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(last, ["click_minute", "batch_id"]).select(
-        "click_minute", "rank", "ad_id", "count")
+    return rows.join(last, ["click_minute", "batch_id"]).select("click_minute", "rank", "ad_id", "count")
+
+
+CHANGES = "ad_id string, click_minute timestamp, count long, kafka_offset long, kafka_partition int"
 
 
 def latest_feed_stream(feed: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Keep the newest total per (ad_id, click_minute) of the count changelog.
+    """Write the newest total per ad and minute of each batch of the count changelog.
 
-    A streaming aggregation holds, per key, the record with the largest
-    offset, so a record arriving late with a smaller offset never wins.
-    Each batch appends the keys it changed; the newest row per key is the
-    table.
+    No state is held between batches: :func:`latest_feed_totals` picks the
+    record with the largest offset, in whatever order records arrived.
     """
-    decoded = Feeds.decode_count_feed(feed).where("parsed")
-    newest = (decoded.groupBy("ad_id", "click_minute")
-              .agg(F.max_by(F.struct("count", "kafka_offset", "kafka_partition"),
-                            F.struct("kafka_offset", "kafka_partition")).alias("_n"))
-              .select("ad_id", "click_minute", "_n.count"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/changes", batch_id)
-
-    run_until_caught_up(newest.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
-
-
-def archive_stream(wire: DataFrame, sink: str, checkpoint: str) -> None:
-    """Land every decodable click record of the click topic, partitioned by event date."""
-    records = _dedup_records(wire.where(F.col("topic") == CLICK_TOPIC))
-    decoded = Wire.with_decoded(records.where(
-        F.col("payload").isNotNull() & (F.length("payload") > 0))).where("decoded")
-    rows = decoded.select(
-        *CLICK_FIELDS, F.col("broker_ts").alias("ingest_ts"),
-        F.col("kafka_partition").alias("src_partition"),
-        F.col("kafka_offset").alias("src_offset"),
-        utc_date_of_ms("click_ts").alias("click_date"))
-    writer = rows.writeStream.format("parquet").option("path", sink).partitionBy("click_date")
-    run_until_caught_up(writer, checkpoint)
+    place = F.struct("kafka_offset", "kafka_partition")
+
+    def handle(batch: DataFrame, number: int) -> dict:
+        rows = Feeds.decode_count_feed(batch).where("parsed")
+        newest = (rows.groupBy(*KEY).agg(F.max_by(F.struct("count", "kafka_offset", "kafka_partition"), place)
+                                         .alias("_n")).select(*KEY, "_n.*"))
+        write_batch(newest, f"{out_dir}/changes", number)
+        return {}
+
+    _run(feed, out_dir, checkpoint, handle)
+
+
+def latest_feed_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest total per ad and minute over all batches of the changelog."""
+    return (batches(spark, f"{out_dir}/changes", CHANGES).groupBy(*KEY)
+            .agg(F.max_by("count", F.struct("kafka_offset", "kafka_partition")).alias("count")))
+
+
+def archive_stream(wire: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Land every decodable click record of the click topic in ``archive``, by event date."""
+    date: Column = utc_date_of_ms("click_ts")
+
+    def handle(batch: DataFrame, number: int) -> dict:
+        fresh = new_records(batch, out_dir, number).where(F.length("payload") > 0)
+        rows = Wire.with_decoded(fresh).where("decoded").select(
+            *CLICK_FIELDS, F.col("broker_ts").alias("ingest_ts"), F.col("kafka_partition").alias("src_partition"),
+            F.col("kafka_offset").alias("src_offset"), date.alias("click_date"))
+        write_batch(rows, f"{out_dir}/archive", number, ["click_date"])
+        return {}
+
+    _run(wire.where(F.col("topic") == CLICK_TOPIC), out_dir, checkpoint, handle)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.store import _path_exists
 from ..sources.tables import table_path
 
 
@@ -44,14 +45,12 @@ def write_batch(df: DataFrame, root: str, batch_id: int,
     writer.parquet(f"{root}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All micro-batch outputs under ``root`` with their ``batch_id``; empty if none."""
-    from ..operators.store import _path_exists
+def batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All micro-batch outputs under ``root`` with their ``batch_id``; empty if there are none."""
+    full = f"{schema}, batch_id long"
     if not _path_exists(spark, root):
-        from pyspark.sql import types as T
-        full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
         return spark.createDataFrame([], full)
-    return spark.read.parquet(root)
+    return spark.read.schema(full).parquet(root)
 
 
 def run_until_caught_up(writer, checkpoint: str):

@@ -7,12 +7,13 @@ import os
 import tempfile
 
 from clicktally.streaming import pipelines as P
+from clicktally.streaming.jobs import store_counts
 from clicktally.streaming.sources import folder_stream
 
 # 2024-01-01T00:00:00Z in epoch milliseconds.
 B = 1704067200000
-# Batches of (event_id, ad_id, seconds after B). Ids a..i click ad x; j and k
-# click ad y far later, moving the watermark past the first minutes.
+# Made-up batches of (event_id, ad_id, seconds after B). Ids a..i click ad x; j
+# and k click ad y far later.
 BATCHES = [
     [("a", "x", 10), ("a", "x", 10), ("b", "x", 70), ("c", "x", 20)],
     [("d", "x", 30), ("e", "x", 130)],
@@ -24,20 +25,33 @@ SCHEMA = ("event_id string, ad_id string, click_ts bigint, user_id string, ip st
           "country string, ingest_ts timestamp, src_partition int, src_offset bigint")
 
 
-def test_ten_minute_horizon_counts(spark):
-    work = tempfile.mkdtemp(prefix="batches-")
-    landing = os.path.join(work, "landing")
+def _land(spark, batches, folder):
     offset = 0
-    for n, batch in enumerate(BATCHES):
+    for n, batch in enumerate(batches):
         rows = []
         for eid, ad, sec in batch:
-            arrival = dt.datetime.fromtimestamp((B + sec * 1000 + 500) / 1000, dt.timezone.utc)
+            arrival = dt.datetime.fromtimestamp((B + offset * 1000) / 1000 + 5000, dt.timezone.utc)
             rows.append((eid, ad, B + sec * 1000, "u", "ip", "US", arrival, 0, offset))
             offset += 1
-        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(
-            os.path.join(landing, f"batch{n}"))
-    schema = spark.read.parquet(os.path.join(landing, "batch0")).schema
-    P.minute_count_stream(folder_stream(spark, landing + "/*", schema, 1), work, work + "/ck")
-    got = {(r["ad_id"], int(r["click_minute"].timestamp() * 1000 - B) // 60000): r["count"]
-           for r in P.newest_changes(spark, work + "/changes").collect()}
-    assert {k: v for k, v in got.items() if k[0] == "x"} == {("x", 0): 5, ("x", 1): 1, ("x", 2): 3}
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(os.path.join(folder, f"batch{n}"))
+
+
+def _counts(spark, batches, ttl_ms):
+    work = tempfile.mkdtemp(prefix="batches-")
+    _land(spark, batches, work + "/landing")
+    schema = spark.read.parquet(work + "/landing/batch0").schema
+    P.minute_count_stream(folder_stream(spark, work + "/landing/*", schema, 1), work, work + "/ck", ttl_ms)
+    return {(r["ad_id"], int(r["click_minute"].timestamp() * 1000 - B) // 60000): r["count"]
+            for r in store_counts(spark, work).collect()}
+
+
+def test_minutes_close_as_clicks_arrive(spark):
+    # b closes minute 0 for all after it, and e minute 1.
+    assert _counts(spark, BATCHES, None) == {("x", 0): 1, ("x", 1): 1, ("x", 2): 3, ("y", 33): 1, ("y", 66): 1}
+
+
+def test_one_record_per_batch_equals_one_batch(spark):
+    clicks = [("a", "x", 0), ("a", "x", 660), ("b", "x", 650), ("a", "x", 700), ("a", "x", 1261)]
+    whole = {("x", 0): 1, ("x", 11): 1, ("x", 21): 1}
+    assert _counts(spark, [clicks], 600_000) == whole
+    assert _counts(spark, [[c] for c in clicks], 600_000) == whole

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+from types import SimpleNamespace
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,78 +15,82 @@ from pyspark.sql import functions as F
 from clicktally.operators import store as S
 from clicktally.plans import store_jobs, wire_jobs
 from clicktally.sources import wire as Wire
-from clicktally.sources.tables import store
+from clicktally.operators.ranking import top_n_per
+from clicktally.sources.tables import store, table_path
+from clicktally.streaming import jobs as stream_jobs
 from clicktally.streaming import pipelines as P
-from clicktally.streaming.jobs import store_counts
 from clicktally.streaming.sources import folder_stream
 
+RECORD = ["kafka_partition", "kafka_offset"]
+
 
 def _valid_clicks(spark, base):
     return Wire.valid_clicks(wire_jobs.validate_clicks(spark, base).where(
         F.col("reason") == "valid")).dropDuplicates(["kafka_partition", "kafka_offset"])
 
 
-def _land(valid, folder, parts):
-    """Write valid clicks as ``parts`` files in arrival order, one file each."""
-    # A test-sized table: one ordered window is fine here.
-    ordered = valid.withColumn("_part", F.ntile(parts).over(
-        Window.orderBy("ingest_ts", "kafka_partition", "kafka_offset")))
-    paths = []
-    for i in range(1, parts + 1):
-        path = os.path.join(folder, f"f{i}")
-        ordered.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(path)
-        paths.append(path)
-    return paths
-
-
-def _counts(spark, wd):
-    return {(r["ad_id"], r["click_minute"]): r["count"] for r in store_counts(spark, wd).collect()}
-
-
-def test_restart_gives_the_same_counts(spark, tiny_dir):
-    valid = _valid_clicks(spark, tiny_dir)
-    schema = valid.schema
-    source = tempfile.mkdtemp(prefix="valid-files-")
-    files = _land(valid, source, 4)
-
-    # One run, one file per micro-batch.
-    whole = tempfile.mkdtemp(prefix="agg-whole-")
-    landing = os.path.join(whole, "landing")
-    for f in files:
-        spark.read.parquet(f).coalesce(1).write.parquet(os.path.join(landing, os.path.basename(f)))
-    P.aggregate_stream(folder_stream(spark, landing + "/*", schema, 1), whole, whole + "/ck")
-
-    # The same cuts, stopped after two files and restarted from the checkpoint.
-    parted = tempfile.mkdtemp(prefix="agg-restart-")
-    landing = os.path.join(parted, "landing")
-    for i, f in enumerate(files):
-        spark.read.parquet(f).coalesce(1).write.parquet(os.path.join(landing, os.path.basename(f)))
-        if i in (1, 3):
-            P.aggregate_stream(folder_stream(spark, landing + "/*", schema, 1), parted, parted + "/ck")
+def _in_parts(run, parts, work, restarts=True):
+    """Run a stream over ``parts``, one micro-batch each, stopping after every one or never."""
+    landing = os.path.join(work, "landing")
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{landing}/f{i}")
+        if restarts or i == len(parts) - 1:
+            run(folder_stream(part.sparkSession, landing + "/*", part.schema, 1), work, work + "/ck")
 
-    assert _counts(spark, whole) == _counts(spark, parted)
 
-
-def test_multi_batch_counts_within_bounds(spark, tiny_dir):
-    valid = _valid_clicks(spark, tiny_dir)
-    wd = tempfile.mkdtemp(prefix="agg-bounds-")
-    _land(valid, os.path.join(wd, "landing"), 6)
-    P.aggregate_stream(folder_stream(spark, os.path.join(wd, "landing") + "/*", valid.schema, 1),
-                       wd, wd + "/ck")
-    got = _counts(spark, wd)
-    minute = F.expr("timestamp_millis(click_ts - pmod(click_ts, 60000))")
-    upper = {(r["ad_id"], r["m"]): r["u"] for r in valid.groupBy("ad_id", minute.alias("m"))
-             .agg(F.count_distinct("event_id", "click_ts").alias("u")).collect()}
-    conflicted = (valid.groupBy("event_id")
-                  .agg(F.count_distinct("ad_id", "click_ts").alias("n")).where("n > 1"))
-    noisy = {(r["ad_id"], r["m"]): r["c"] for r in valid.join(conflicted, "event_id", "left_semi")
-             .groupBy("ad_id", minute.alias("m")).agg(F.count(F.lit(1)).alias("c")).collect()}
-    exact = {(r["ad_id"], r["click_minute"]): r["count"]
-             for r in wire_jobs.batch_click_aggregation(spark, tiny_dir).collect()}
-    for key, count in got.items():
-        assert count <= upper[key]
-    for key, count in exact.items():
-        assert got.get(key, 0) >= count - noisy.get(key, 0)
+def _by_arrival(wire, parts):
+    # A test-sized table: one ordered window is fine here.
+    once = wire.dropDuplicates(["kafka_partition", "kafka_offset"])
+    cut = once.withColumn("_part", F.ntile(parts).over(
+        Window.orderBy("broker_ts", "kafka_partition", "kafka_offset"))).persist()
+    return [cut.where(F.col("_part") == i).drop("_part") for i in range(1, parts + 1)]
+
+
+def _wire(spark, base):
+    return spark.read.parquet(table_path(base, "click_wire"))
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_no_cut_or_restart_loses_a_record(spark, tiny_dir):
+    wire = _wire(spark, tiny_dir)
+    by_partition = [wire.where(F.col("kafka_partition") % 4 == i) for i in range(4)]
+    by_hour = [wire.where(F.hour("broker_ts") % 3 == i) for i in (2, 0, 1)]
+    rejects = _rows(wire_jobs.validate_clicks(spark, tiny_dir).where("reason != 'valid'"))
+    decoded = wire_jobs.decode_click_payloads(spark, tiny_dir).where("decoded").select(*RECORD)
+    topic = wire.where("topic = 'click-events'").select(*RECORD).distinct()
+    archived = _rows(decoded.join(topic, RECORD, "left_semi"))
+    for parts in (by_partition, [*by_hour, by_hour[0]]):  # the last files come twice
+        work = tempfile.mkdtemp(prefix="cut-validate-")
+        _in_parts(P.validate_stream, parts, work)
+        found = stream_jobs.batches(spark, work + "/quarantine", stream_jobs._REJECT)
+        assert _rows(found.drop("batch_id")) == rejects
+        work = tempfile.mkdtemp(prefix="cut-archive-")
+        _in_parts(P.archive_stream, parts, work)
+        rows = stream_jobs.batches(spark, work + "/archive", stream_jobs._ARCHIVED)
+        assert _rows(rows.select("src_partition", "src_offset")) == archived
+
+
+def test_cuts_in_arrival_order_give_the_batch_result(spark, tiny_dir, monkeypatch):
+    parts, work = _by_arrival(_wire(spark, tiny_dir), 4), tempfile.mkdtemp(prefix="cut-aggregate-")
+    _in_parts(P.aggregate_stream, parts[:2], work)
+
+    # The writer's clock is set back by an hour.
+    slow = SimpleNamespace(now=lambda tz: dt.datetime.now(tz) - dt.timedelta(hours=1))
+    monkeypatch.setattr(P, "dt", SimpleNamespace(datetime=slow, timezone=dt.timezone))
+    later = os.path.join(work, "later")
+    for i, part in enumerate(parts[2:]):  # a new checkpoint on the same store
+        part.coalesce(1).write.parquet(f"{later}/f{i}")
+    P.aggregate_stream(folder_stream(spark, later + "/*", parts[0].schema, 1), work, work + "/ck2")
+    assert _rows(stream_jobs.store_counts(spark, work)) == _rows(wire_jobs.batch_click_aggregation(spark, tiny_dir))
+
+    totals, health = P.ingest_totals(spark, work).first(), wire_jobs.aggregator_health(spark, tiny_dir)
+    assert totals.duplicates == health.agg(F.sum("duplicates")).first()[0]
+    boards, ranked = P.latest_leaderboards(spark, work), top_n_per(
+        stream_jobs.store_counts(spark, work), ["click_minute"], 10)
+    assert _rows(boards) == _rows(ranked.select(*boards.columns))
 
 
 def test_compaction_changes_no_answer(spark, small_dir):
@@ -133,7 +139,6 @@ def test_store_table_is_created_once_and_queryable(spark):
     location = tempfile.mkdtemp(prefix="store-table-") + "/t"
     S.ensure_store_table(spark, name, location)
     S.ensure_store_table(spark, name, location)
-    import datetime as dt
     m = dt.datetime(2026, 3, 2, 12, 0, tzinfo=dt.timezone.utc)
     rows = spark.createDataFrame(
         [("ad-1", m, 3, m, 1, m.date()), ("ad-1", m, 5, m, 2, m.date())],

@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from clicktally.operators.counts import minute_counts
 from clicktally.plans import archive_jobs, feed_jobs, wire_jobs
 from clicktally.sources.tables import table_path
 from clicktally.streaming import jobs as S
@@ -42,28 +43,15 @@ def test_count_feed_stream_survives_restart_and_disorder(spark, tiny_dir):
     P.latest_feed_stream(folder_stream(spark, landing + "/*", feed.schema), work, work + "/ck")
     older.write.parquet(os.path.join(landing, "f2"))
     P.latest_feed_stream(folder_stream(spark, landing + "/*", feed.schema), work, work + "/ck")
-    got = P.newest_changes(spark, work + "/changes")
+    got = P.latest_feed_totals(spark, work)
     cols = ["ad_id", "click_minute", "count"]
     assert _rows(got, cols) == _rows(feed_jobs.latest_feed_counts(spark, tiny_dir), cols)
 
 
-def test_stream_minute_counts_within_bounds(spark, tiny_dir):
-    streamed = {(r["ad_id"], r["click_minute"]): r["count"]
-                for r in S.stream_minute_counts(spark, tiny_dir).collect()}
-    exact = {(r["ad_id"], r["click_minute"]): r["count"]
-             for r in archive_jobs.split_late_clicks(spark, tiny_dir)
-             .where("accepted").groupBy("ad_id", F.expr("timestamp_millis(click_ts - pmod(click_ts, 60000))")
-                                        .alias("click_minute")).count().collect()}
-    from clicktally.sources.tables import archive_records
-    recs = archive_records(spark, tiny_dir).withColumn(
-        "click_minute", F.expr("timestamp_millis(click_ts - pmod(click_ts, 60000))"))
-    upper = {(r["ad_id"], r["click_minute"]): r["u"]
-             for r in recs.groupBy("ad_id", "click_minute")
-             .agg(F.count_distinct("event_id").alias("u")).collect()}
-    for key, count in streamed.items():
-        assert 0 < count <= upper[key]
-    for key, count in exact.items():
-        assert key in streamed
+def test_stream_minute_counts_equal_accepted_clicks(spark, tiny_dir):
+    accepted = archive_jobs.split_late_clicks(spark, tiny_dir).where("accepted")
+    cols = ["ad_id", "click_minute", "count"]
+    assert _rows(S.stream_minute_counts(spark, tiny_dir), cols) == _rows(minute_counts(accepted), cols)
 
 
 def test_stream_aggregation_and_leaderboards(spark, tiny_dir):
@@ -95,7 +83,8 @@ def test_stream_ingest_metrics_exact_parts(spark, tiny_dir):
     keys = wire.select("kafka_partition", "kafka_offset").distinct()
     processed = decoded.where("decoded").join(keys, ["kafka_partition", "kafka_offset"], "left_semi")
     assert got["processed"] == processed.count()
-    assert got["duplicates"] >= 0
+    health = wire_jobs.aggregator_health(spark, tiny_dir)
+    assert got["duplicates"] == health.agg(F.sum("duplicates")).first()[0]
 
 
 def test_archive_raw_clicks_keeps_every_decoded_record(spark, tiny_dir):
