@@ -41,7 +41,8 @@ def _varint_hex(u: Column) -> Column:
     parts = []
     for i in range(10):
         rest = F.shiftrightunsigned(u, 7 * i)
-        more = F.shiftrightunsigned(u, 7 * (i + 1)) != 0
+        # The tenth byte holds the last bit; Spark would take a shift by 70 as one by 6.
+        more = F.shiftrightunsigned(u, 7 * (i + 1)) != 0 if i < 9 else F.lit(False)
         byte = rest.bitwiseAND(0x7F).bitwiseOR(F.when(more, 0x80).otherwise(0))
         present = F.lit(True) if i == 0 else (rest != 0)
         parts.append(F.when(present, F.lpad(F.hex(byte), 2, "0")).otherwise(F.lit("")))

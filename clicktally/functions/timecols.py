@@ -61,9 +61,10 @@ def minute_number_of_ms(ms) -> Column:
 
 
 # ISO-8601 date-time as API clients send it: T or one blank between date and
-# time, seconds and fraction optional, zone Z or +hh:mm, zoneless means UTC.
-ISO_INSTANT_RE = (r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d{1,6})?)?"
-                  r"(Z|[+-]\d{2}:\d{2})?$")
+# time, seconds and fraction optional, zone Z, +hh:mm, +hhmm or +hh, zoneless
+# means UTC.  Digits below a microsecond are cut off.
+ISO_INSTANT_RE = (r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?"
+                  r"(?:(?<=\.\d{6})\d+)?(?:(Z)|([+-]\d{2})(?::?(\d{2}))?)?$")
 _CANONICAL_FMT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
@@ -74,11 +75,12 @@ def parse_iso_instant(text) -> Column:
     date = F.regexp_extract(text, ISO_INSTANT_RE, 1)
     hm = F.regexp_extract(text, ISO_INSTANT_RE, 2)
     sec = F.regexp_extract(text, ISO_INSTANT_RE, 3)
-    zone = F.regexp_extract(text, ISO_INSTANT_RE, 5)
+    hours, minutes = (F.regexp_extract(text, ISO_INSTANT_RE, i) for i in (5, 6))
     canonical = F.concat(
         date, F.lit("T"), hm,
         F.when(sec == "", F.lit(":00")).otherwise(sec),
-        F.when(zone == "", F.lit("Z")).otherwise(zone))
+        F.when(hours == "", F.lit("Z")).otherwise(
+            F.concat(hours, F.lit(":"), F.when(minutes == "", "00").otherwise(minutes))))
     return F.when(ok, F.try_to_timestamp(canonical, F.lit(_CANONICAL_FMT)))
 
 

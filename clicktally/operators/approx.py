@@ -65,17 +65,12 @@ def _filter_partition(bits: int, hashes: int, keep_cols: list[str], key: str):
     return run
 
 
-def _drop_local_copies(key: str):
+def _drop_batch_copies(key: str):
+    """Drop later copies within each batch, which needs no memory beyond it."""
     def run(batches):
-        seen: set = set()
         for batch in batches:
-            ids = batch.column(key).to_pylist()
-            keep = []
-            for value in ids:
-                keep.append(value not in seen)
-                seen.add(value)
-            if any(keep):
-                yield batch.filter(pa.array(keep))
+            keep = ~batch.column(key).to_pandas().duplicated(keep="first").to_numpy()
+            yield batch.filter(pa.array(keep))
 
     return run
 
@@ -97,6 +92,6 @@ def bloom_dedup(records: DataFrame, capacity: int, order: list[str],
               .withColumn("_h1", F.xxhash64(F.col(key)))
               .withColumn("_h2", F.xxhash64(F.col(key), F.lit("bloom-second-hash"))))
     local = (hashed.sortWithinPartitions(*order)
-             .mapInArrow(_drop_local_copies(key), hashed.schema))
+             .mapInArrow(_drop_batch_copies(key), hashed.schema))
     staged = local.repartition(n, key).sortWithinPartitions(*order)
     return staged.mapInArrow(_filter_partition(bits, hashes, cols, key), records.schema)

@@ -7,6 +7,8 @@ and bucket, not one row per click.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,17 +86,18 @@ def sliding_counts(clicks: DataFrame, length_ms: int = 5 * MINUTE_MS,
                    slide_ms: int = MINUTE_MS) -> DataFrame:
     """Clicks per ad in windows ``[s, s + length)`` for every multiple ``s`` of slide.
 
-    Each click is expanded to the ``ceil(length / slide)`` windows that can
-    hold it, then counted; windows that do not hold the click are dropped.
+    Clicks are counted once per step that both lengths are multiples of, and
+    those counts go to the windows that hold the step.
     """
-    per = -(-length_ms // slide_ms)
-    last_start = floor_ms("click_ts", slide_ms)
-    starts = F.sequence(F.lit(0), F.lit(per - 1))
-    expanded = clicks.select(
-        "ad_id", "click_ts",
-        F.explode(F.transform(starts, lambda i: last_start - i * F.lit(slide_ms))).alias("_s"))
-    inside = expanded.where(F.col("click_ts") < F.col("_s") + F.lit(length_ms))
-    return (inside.groupBy("ad_id", "_s").agg(F.count(F.lit(1)).alias("count"))
+    unit = math.gcd(length_ms, slide_ms)
+    steps = (clicks.groupBy("ad_id", floor_ms("click_ts", unit).alias("_step"))
+             .agg(F.count(F.lit(1)).alias("_n")))
+    latest = floor_ms("_step", slide_ms)
+    starts = F.transform(F.sequence(F.lit(0), F.lit(-(-length_ms // slide_ms) - 1)),
+                         lambda i: latest - i * F.lit(slide_ms))
+    inside = (steps.withColumn("_s", F.explode(starts))
+              .where(F.col("_step") < F.col("_s") + F.lit(length_ms)))
+    return (inside.groupBy("ad_id", "_s").agg(F.sum("_n").alias("count"))
             .select("ad_id", ms_to_ts("_s").alias("window_start"),
                     ms_to_ts(F.col("_s") + F.lit(length_ms)).alias("window_end"), "count"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ..schemas import QUERY_LIMIT_MAX, QUERY_LIMIT_MIN, STORE_SCHEMA
 from ..functions.timecols import utc_date
+from ..session import reliable
 from .ordered import BLOCK, arrival_blocks, global_row_number
 
 KEY = ["ad_id", "click_minute"]
@@ -137,6 +138,21 @@ def append_versions(spark: SparkSession, store_path: str, rows: DataFrame) -> No
      .write.mode("append").partitionBy("click_date").parquet(store_path))
 
 
+def publish_versions(spark: SparkSession, store_path: str, known: DataFrame, counts: DataFrame) -> DataFrame:
+    """Append ``counts`` as the newest versions; returns exactly the rows appended.
+
+    They are numbered after the rows of ``known`` and of the store itself, so
+    no two writes share an insert id.
+    """
+    ensure_store(spark, store_path)
+    names = [f.name for f in STORE_SCHEMA.fields]
+    existing = known.select(*names).unionByName(read_store(spark, store_path).select(*names))
+    # Fixed before the write, as the clock goes on.
+    rows = reliable(new_versions(existing, counts))
+    append_versions(spark, store_path, rows)
+    return rows
+
+
 def append_versions_jdbc(rows: DataFrame, url: str, table: str,
                          properties: dict[str, str] | None = None) -> None:
     """Append version rows to an external table over JDBC (created on first write).

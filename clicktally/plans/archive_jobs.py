@@ -99,16 +99,18 @@ def top_table_by_country(spark: SparkSession, base_dir: str, n: int = TOP_N,
                          output: str | None = None) -> DataFrame:
     """Top ``n`` ads per minute and normalised country, as rank rows.
 
-    The table is written as Parquet partitioned by the minute's UTC date
-    and the country, and returned read back from there.
+    The table is written as Parquet partitioned by the minute's UTC date and
+    a hash of the country, as a country may be any text, and returned read
+    back from there.
     """
     per_country = (minute_counts_by_country(spark, base_dir)
                    .where(~F.col("all_countries") & F.col("country").isNotNull()))
     ranked = R.top_table(per_country, n, ["country"])
     click_date = utc_date("click_minute")
     path = output_path(spark, "top-table", output)
-    return write_and_read(ranked.withColumn("click_date", click_date), path,
-                          ["click_date", "country"],
+    folders = ["click_date", "country_key"]
+    placed = ranked.withColumns({"click_date": click_date, "country_key": F.md5("country")})
+    return write_and_read(placed.repartition(*folders), path, folders,
                           ["click_minute", "country", "rank", "ad_id", "count"])
 
 

@@ -86,14 +86,14 @@ def backfill_minute_counts(spark: SparkSession, base_dir: str, start: dt.datetim
                            end: dt.datetime = ARCHIVE_END, store_path: str | None = None) -> DataFrame:
     """Backfill ``[start, end)`` and append the rows to a store as the newest versions.
 
-    The rows are numbered after every row of the given table, so they
+    The rows are numbered after every row of the given table and of the store, so they
     supersede it when both are read together.  They are appended at
     ``store_path`` (a new store is created when it is missing; by default
     a new folder under the checkpoint folder).  Returns the appended counts.
     """
     rows = reliable(backfill_rows(spark, base_dir, start, end))
     target = output_path(spark, "backfill-store", store_path)
-    S.append_versions(spark, target, S.new_versions(store(spark, base_dir), rows))
+    S.publish_versions(spark, target, store(spark, base_dir), rows)
     return rows.select(*S.KEY, "count")
 
 # Jobs this module offers, by name.

@@ -117,15 +117,13 @@ def upsert_minute_counts(spark: SparkSession, base_dir: str,
                          store_path: str | None = None) -> DataFrame:
     """Append the batch aggregator's counts to a store as the newest versions.
 
-    The versions are numbered after the given store's rows; they are
-    appended to ``store_path`` (a new store is created when it is missing).
+    The versions are numbered after the rows of the given store and of the
+    one written to; they are appended to ``store_path`` (a new store is created when it is missing).
     Returns the appended rows.
     """
     counts = batch_click_aggregation(spark, base_dir)
-    rows = S.new_versions(store(spark, base_dir), counts)
     target = store_path or scratch_path(spark, "count-store")
-    S.append_versions(spark, target, rows)
-    return rows
+    return S.publish_versions(spark, target, store(spark, base_dir), counts)
 
 
 def encode_click_payloads(spark: SparkSession, base_dir: str,

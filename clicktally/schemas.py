@@ -17,20 +17,6 @@ CLICK_SCHEMA = T.StructType([
     T.StructField("country", T.StringType()),
 ])
 
-# The click record as an Avro schema document, for producers and consumers.
-CLICK_AVRO_SCHEMA = """{
-  "type": "record",
-  "name": "ClickEvent",
-  "fields": [
-    {"name": "event_id", "type": "string"},
-    {"name": "ad_id", "type": "string"},
-    {"name": "click_ts", "type": "long"},
-    {"name": "user_id", "type": "string"},
-    {"name": "ip", "type": "string"},
-    {"name": "country", "type": "string"}
-  ]
-}"""
-
 # Arrival order of archived clicks: broker arrival time, then the record's
 # partition and offset (which together name one record).
 ARCHIVE_ORDER = ["ingest_ts", "src_partition", "src_offset"]

@@ -32,15 +32,32 @@ def present_payloads(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("payload").isNotNull() & (F.length("payload") > 0))
 
 
+def _with_json(feed: DataFrame, name: str) -> DataFrame:
+    """Add the payload as a VARIANT, null unless it is one JSON value and nothing else.
+
+    The parser ignores what follows a complete value.  Text that still parses
+    inside brackets and inside braces has nothing after it that could end both.
+    """
+    text = "cast(payload as string)"
+    alone = (F.expr(f"size(try_variant_get(try_parse_json(concat('[', {text}, ']')), '$', 'array<variant>'))") == 1) \
+        & F.expr(f"try_parse_json(concat('{{\"v\":', {text}, '}}'))").isNotNull()
+    return present_payloads(feed).withColumn(name, F.when(alone, F.expr(f"try_parse_json({text})")))
+
+
+def _utc_minute(v: str) -> Column:
+    """The minute of a feed record, which must be in UTC and say so."""
+    text = _field(v, "$.clickMinute", "string")
+    return F.when(text.endswith("Z"), parse_iso_instant(text))
+
+
 def decode_count_feed(feed: DataFrame) -> DataFrame:
     """Count changelog records as typed rows, with ``parsed`` false for malformed JSON.
 
     The minute comes from the payload; the key only holds the ad id.
     """
     v = "_v"
-    parsed_json = present_payloads(feed).withColumn(
-        v, F.expr("try_parse_json(cast(payload as string))"))
-    minute = parse_iso_instant(_field(v, "$.clickMinute", "string"))
+    parsed_json = _with_json(feed, v)
+    minute = _utc_minute(v)
     ok = (F.coalesce(F.expr(f"schema_of_variant(`{v}`)").startswith("OBJECT"), F.lit(False))
           & _is(v, "$.adId", "STRING") & _is(v, "$.clickMinute", "STRING")
           & _is(v, "$.count", "BIGINT") & minute.isNotNull())
@@ -60,9 +77,8 @@ def parse_top_feed(feed: DataFrame) -> DataFrame:
     empty); malformed records have ``parsed`` false and null values.
     """
     v = "_v"
-    parsed_json = present_payloads(feed).withColumn(
-        v, F.expr("try_parse_json(cast(payload as string))"))
-    minute = parse_iso_instant(_field(v, "$.clickMinute", "string"))
+    parsed_json = _with_json(feed, v)
+    minute = _utc_minute(v)
     entries = F.expr(f"try_variant_get(`{v}`, '$.topAds', 'array<variant>')")
     entry_ok = F.expr(
         "forall(_entries, e -> coalesce(schema_of_variant(e) LIKE 'OBJECT%', false)"

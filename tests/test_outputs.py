@@ -37,10 +37,21 @@ def test_top_table_is_partitioned_by_day_and_country(spark, tiny_dir):
     result = archive_jobs.top_table_by_country(spark, tiny_dir, output=out)
     days = _folders(out)
     assert days and all(d.startswith("click_date=") for d in days)
-    assert all(c.startswith("country=") for c in _folders(os.path.join(out, days[0])))
+    assert all(c.startswith("country_key=") for c in _folders(os.path.join(out, days[0])))
     assert result.count() > 0
 
 
+def test_countries_may_be_any_text(spark):
+    # Made-up clicks from countries that no folder could be named after.
+    base = tempfile.mkdtemp(prefix="countries-")
+    minute = dt.datetime(2026, 3, 1)
+    names = ["X" * 300, "A/B=%"]
+    spark.createDataFrame([(f"e{i}", "ad", 1_772_323_200_000, "u", "ip", c, minute, 0, i) for i, c in enumerate(names)],
+                          "event_id string, ad_id string, click_ts long, user_id string, ip string, country string, "
+                          "ingest_ts timestamp, src_partition int, src_offset long").write.parquet(base + "/click_archive.parquet")
+    assert {r.country for r in archive_jobs.top_table_by_country(spark, base).collect()} == set(names)
+
+
 def test_feeds_publish_files_and_quarantine_malformed(spark, tiny_dir):
     out = tempfile.mkdtemp(prefix="feeds-")
     published = feed_jobs.encode_count_feed(spark, tiny_dir, out + "/counts")
