@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import norm_country
 from ..functions.timecols import (HOUR_US, MINUTE_MS, SECOND_US, floor_ts,
-                                  minute_of_ms, minute_of_ts, utc_date)
+                                  minute_of_ms, minute_of_ts, utc_date, utc_date_of_ms)
 from ..operators import counts as C
 from ..operators import ranking as R
 from ..operators.dedup import first_arrivals, ttl_dedup
@@ -288,8 +289,35 @@ def approx_dedup_filter(spark: SparkSession, base_dir: str, capacity: int | None
     return kept.select("src_partition", "src_offset", "event_id", "ad_id", "click_ts")
 
 
+def daily_ad_report(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Clicks, users, countries, busiest minute and place of every ad on every UTC day.
+
+    Late clicks count.  Empty users and countries are left out, and clicks
+    whose time fits no timestamp share a null day.  The report is written
+    partitioned by day and returned read back.
+    """
+    clicks = deduplicated_clicks(spark, base_dir, ["ad_id", "click_ts", "user_id", "country"]).select(
+        "ad_id", utc_date_of_ms("click_ts").alias("click_date"), minute_of_ms("click_ts").alias("click_minute"),
+        F.when(F.col("user_id") != "", F.col("user_id")).alias("user_id"), norm_country("country").alias("country"))
+    key = ["click_date", "ad_id"]
+    people = clicks.groupBy(*key).agg(F.count_distinct("user_id").alias("users"),
+                                      F.count_distinct("country").alias("countries"))
+    busiest = F.max(F.struct("n", (-F.unix_micros("click_minute")).alias("m"), "click_minute"))
+    minutes = (clicks.groupBy(*key, "click_minute").agg(F.count(F.lit(1)).alias("n")).groupBy(*key)
+               .agg(F.sum("n").alias("clicks"), busiest.alias("peak")))
+    place = F.row_number().over(Window.partitionBy("click_date").orderBy(F.desc("clicks"), "ad_id"))
+    # The day may be null, so days are matched null-safe.
+    both = minutes.alias("a").join(people.alias("b"), F.col("a.click_date").eqNullSafe(F.col("b.click_date"))
+                                   & (F.col("a.ad_id") == F.col("b.ad_id")))
+    report = both.select("a.click_date", "a.ad_id", "clicks", "users", "countries",
+                         F.col("peak.click_minute").alias("peak_minute"), F.col("peak.n").alias("peak_clicks"))
+    path = output_path(spark, "daily-ad-report", output)
+    return write_and_read(report.withColumn("rank", place), path, ["click_date"], [*report.columns, "rank"])
+
+
 # Jobs this module offers, by name.
 JOBS = [
+    "daily_ad_report",
     "dedup_clicks",
     "minute_counts",
     "top_ads_per_minute",

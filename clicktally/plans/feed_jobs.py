@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ranking as R
 from ..operators import store as S
+from ..session import reliable
 from ..sources import feeds as Feeds
 from ..sources.tables import count_feed, store, top_feed
 from .archive_jobs import encode_count_feed_rows, top_ads_per_minute
@@ -121,8 +122,33 @@ def leaderboard_feed_check(spark: SparkSession, base_dir: str, n: int = 10,
         "click_minute", F.coalesce("feed_size", F.lit(0)).alias("feed_size"),
         F.coalesce("store_size", F.lit(0)).alias("store_size"), "only_in_feed", "only_in_store")
 
+
+def restore_store_from_feed(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:
+    """Append the changelog's totals that the store missed; returns them with the counts before.
+
+    The aggregator's totals only grow, so a key's greatest total holds.  It is
+    restored if the store has no version of the key, or a lower count written
+    before that total was first sent; later versions, such as backfills, stand.
+    The rows go to ``store_path``, by default a new store.
+    """
+    sent = F.max(F.struct("count", (-F.unix_seconds("broker_ts")).alias("at")))
+    totals = (Feeds.decode_count_feed(count_feed(spark, base_dir)).where("parsed")
+              .groupBy(*S.KEY).agg(sent.alias("_t")))
+    versions = store(spark, base_dir)
+    current = S.current_versions(versions).select(
+        *S.KEY, F.col("count").alias("stored_count"), F.unix_seconds("updated_at").alias("_written"))
+    missed = F.col("_written").isNull() | ((F.col("stored_count") < F.col("_t.count"))
+                                           & (F.col("_written") < -F.col("_t.at")))
+    restored = reliable(totals.join(current, S.KEY, "left").where(missed)
+                        .select(*S.KEY, "stored_count", F.col("_t.count").alias("count")))
+    path = output_path(spark, "restored-store", store_path)
+    S.publish_versions(spark, path, versions, restored.select(*S.KEY, "count"))
+    return restored
+
+
 # Jobs this module offers, by name.
 JOBS = [
+    "restore_store_from_feed",
     "decode_count_feed",
     "decode_top_feed",
     "latest_feed_counts",

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from clicktally.plans import api_jobs, archive_jobs, feed_jobs, store_jobs, wire_jobs
 from clicktally.operators import store as S
+from clicktally.plans.oracles import sql_text
+
+from .conftest import assert_same_rows, duckdb_rows, spark_rows
 
 
 def _folders(path):
@@ -81,6 +84,19 @@ def test_backfill_appends_newer_versions(spark, tiny_dir):
     assert appended.where(F.col("insert_id") <= top).count() == 0
 
 
+def test_missed_totals_are_restored_once(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="restored-") + "/store"
+    rows = feed_jobs.restore_store_from_feed(spark, small_dir, store_path=out)
+    assert_same_rows(spark_rows(rows), duckdb_rows(sql_text("restore_store_from_feed"), small_dir,
+                                                   ["count_feed", "ad_click_aggregates"]))
+    base = tempfile.mkdtemp(prefix="after-restore-")
+    both = spark.read.parquet(small_dir + "/ad_click_aggregates.parquet").unionByName(
+        S.read_store(spark, out).drop("click_date"))
+    both.write.parquet(base + "/ad_click_aggregates.parquet")
+    spark.read.parquet(small_dir + "/count_feed.parquet").write.parquet(base + "/count_feed.parquet")
+    assert rows.count() > 0 and feed_jobs.restore_store_from_feed(spark, base).count() == 0
+
+
 def test_written_store_is_pruned_by_day(spark, tiny_dir):
     import datetime as dt
     target = tempfile.mkdtemp(prefix="pruned-") + "/store"
