@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,6 +73,14 @@ def whole_groups(batches: Iterator[pd.DataFrame], key: str, rows: int = 50_000)
         yield held
 
 
+def sliced(batches: Iterator[pa.RecordBatch], size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes, which bound a worker's memory."""
+    for batch in batches:
+        step = max(1, len(batch) * size // max(batch.nbytes, 1))
+        for at in range(0, len(batch), step):
+            yield batch.slice(at, step)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of all ids that models never learn from; also for null."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))

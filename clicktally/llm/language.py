@@ -9,7 +9,6 @@ prediction are plain numpy.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -135,10 +134,15 @@ def learn(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNet |
     None if there are none.
     """
     order = F.xxhash64(F.lit("language"), "doc_id")
+    usable = F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id"))
+    # Of a common language only a share goes on, twice as many as are wanted.
+    known = docs.where(usable).groupBy("lang").agg(F.count(F.lit(1)).alias("_rows"))
+    share = F.col("_order") / F.lit(2.0 ** 64) + 0.5 <= 2.0 * per_language / F.col("_rows")
     start = F.lit(1) + F.pmod(order, F.greatest(F.length("text") - WINDOW, F.lit(1)))
-    sample = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
-              .select("lang", "doc_id", order.alias("_order"),
-                      F.col("text").substr(start.cast("int"), F.lit(WINDOW)).alias("_window"))
+    # Windows are cut out first, so that no whole text is shuffled.
+    windows = docs.where(usable).select("lang", "doc_id", order.alias("_order"), F.col("text").substr(
+        start.cast("int"), F.lit(WINDOW)).alias("_window"))
+    sample = (windows.join(known, "lang").where(share)
               .withColumn("_n", F.row_number().over(
                   Window.partitionBy("lang").orderBy("_order", "doc_id")))
               .where(F.col("_n") <= per_language)
@@ -162,11 +166,11 @@ def identified(docs: DataFrame, net: ByteNet | None) -> DataFrame:
         names = np.full(len(texts), UNKNOWN, dtype=object)
         scores = np.zeros(len(texts))
         asked = np.flatnonzero(readable.to_numpy(zero_copy_only=False))
-        if len(asked):
-            probs = classify(net, [texts[i].as_py().encode("utf-8", "replace") for i in asked.tolist()])
-            best = probs.argmax(axis=1)
-            names[asked] = np.array(net.languages, dtype=object)[best]
-            scores[asked] = np.clip(probs[np.arange(len(best)), best], 0, 1)
+        for at in range(0, len(asked), 1000):
+            rows = asked[at:at + 1000]
+            probs = classify(net, [texts[i].as_py().encode("utf-8", "replace") for i in rows.tolist()])
+            names[rows] = np.array(net.languages, dtype=object)[probs.argmax(axis=1)]
+            scores[rows] = np.clip(probs.max(axis=1), 0, 1)
         return pa.StructArray.from_arrays(
             [pa.array(names, pa.string()), pa.array(scores)], names=["lang_pred", "score"])
 

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import stored
+from .common import sliced, stored
 
 SEQUENCE = 2048
 END = 1
@@ -30,11 +30,11 @@ TOKENIZER = "word_bpe_49k.json"
 FEATURES = 64
 DIMENSIONS = 3
 BITS = 16
-# Tokens that one task packs, and the words whose ids a worker remembers.
+# Tokens that one task packs, and the words whose ids a task remembers.
 TASK_TOKENS = 4_000_000
-KNOWN_WORDS = 1_200_000
+KNOWN_WORDS = 600_000
 MARKS = ".,;:!?*#$%&"
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 _MARKED = r"(?s)^(?P<stem>.*[A-Za-z])(?P<marks>[" + MARKS + "]+)$"
 _workers: dict[str, WordTokenizer] = {}
@@ -148,18 +148,16 @@ def tokenised(docs: DataFrame, path: str) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = tokenizer(path)
         narrow = "<u2" if coder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        for batch in batches:
-            step = max(1, int(len(batch) * SLICE_BYTES / max(batch.nbytes, 1)))
-            for at in range(0, len(batch), step):
-                part = batch.slice(at, step)
-                ids, counts = coder.encode(part["text"])
-                cuts = np.cumsum(counts)
-                rows = [np.append(x, END).astype(narrow).tobytes() for x in np.split(ids, cuts[:-1])]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(curve_keys(ids, counts)), pa.array(counts + 1),
-                     pa.array([np.dtype(narrow).itemsize] * len(part), pa.int32()),
-                     pa.array(rows, pa.binary())],
-                    names=["doc_id", "curve", "tokens", "width", "ids"])
+        for part in sliced(batches, SLICE_BYTES):
+            ids, counts = coder.encode(part["text"])
+            cuts = np.cumsum(counts)
+            rows = [np.append(x, END).astype(narrow).tobytes() for x in np.split(ids, cuts[:-1])]
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], pa.array(curve_keys(ids, counts)), pa.array(counts + 1),
+                 pa.array([np.dtype(narrow).itemsize] * len(part), pa.int32()),
+                 pa.array(rows, pa.binary())],
+                names=["doc_id", "curve", "tokens", "width", "ids"])
+        coder.known.clear()  # workers live on, and other jobs need their memory
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         encoded, "doc_id long, curve long, tokens long, width int, ids binary")

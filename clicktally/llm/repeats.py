@@ -26,17 +26,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import stored, whole_groups
+from .common import sliced, stored, whole_groups
 from .copies import RUNS, compared, joined, sifted
 from .suffixes import suffix_order
 
 LENGTH = 100
 GRAM = 24
 # Runs of one anchor that are sorted together; beyond it they are cut up.
-GROUP_RUNS = 5000
+GROUP_RUNS = 1500
 # Bytes whose anchors or suffixes are worked out at a time.
 SLICE = 1 << 22
-SORT_BYTES = 900_000
+SORT_BYTES = 300_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64(0xFFFFFF)
 
@@ -83,7 +83,7 @@ def _hashed(parts: list[bytes]) -> np.ndarray:
 
 def _all_runs(length: int):
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             columns = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 text = text.as_py().encode("utf-8", "replace")
@@ -104,7 +104,7 @@ def _cut_out(length: int, single: bool):
     With ``single``, each string is a run of its own, known by its content.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             rows = []
             for doc, text, runs in zip(batch["doc_id"].to_pylist(), batch["text"], batch["runs"].to_pylist()):
                 text = text.as_py().encode("utf-8", "replace")

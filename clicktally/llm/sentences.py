@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .common import sliced
 from .copies import RUNS, compared, sifted
 
 # A run is several sentences with enough words not to recur by chance.
@@ -49,7 +50,7 @@ def sentence_runs(text: str, least: int = SENTENCES, words: int = WORDS) -> list
 
 def _runs(least: int, words: int):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             rows = [(key >> 64, key & (1 << 64) - 1, doc, at, size)
                     for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"])
                     for at, size, key in sentence_runs(text.as_py(), least, words)]
