@@ -34,7 +34,7 @@ def predict_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
-    pieces = packing.packed(read_table(spark, base_dir, "documents"))
+    pieces = packing.packed(read_table(spark, base_dir, "documents"), keep_words=True)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 

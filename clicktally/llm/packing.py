@@ -32,7 +32,7 @@ DIMENSIONS = 3
 BITS = 16
 # Tokens that one task packs, and the words whose ids a task remembers.
 TASK_TOKENS = 4_000_000
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_200_000
 MARKS = ".,;:!?*#$%&"
 SLICE_BYTES = 4_000_000
 
@@ -143,7 +143,7 @@ def curve_keys(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return hilbert_key(np.minimum(spread * 2 ** BITS, 2 ** BITS - 1).astype(np.int64))
 
 
-def tokenised(docs: DataFrame, path: str) -> DataFrame:
+def tokenised(docs: DataFrame, path: str, keep_words: bool = False) -> DataFrame:
     """doc_id, curve (the sort key), tokens and ids (packed integers) per document."""
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = tokenizer(path)
@@ -157,7 +157,8 @@ def tokenised(docs: DataFrame, path: str) -> DataFrame:
                  pa.array([np.dtype(narrow).itemsize] * len(part), pa.int32()),
                  pa.array(rows, pa.binary())],
                 names=["doc_id", "curve", "tokens", "width", "ids"])
-        coder.known.clear()  # workers live on, and other jobs need their memory
+        if not keep_words:  # workers live on, and other jobs need their memory
+            coder.known.clear()
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         encoded, "doc_id long, curve long, tokens long, width int, ids binary")
@@ -197,7 +198,8 @@ def filled(docs: Iterator[tuple[int, np.ndarray]], size: int = SEQUENCE) -> Iter
         held, sequence = held - room, sequence + 1
 
 
-def packed(docs: DataFrame, tokenizer_path: str | None = None, size: int = SEQUENCE) -> DataFrame:
+def packed(docs: DataFrame, tokenizer_path: str | None = None, size: int = SEQUENCE,
+           keep_words: bool = False) -> DataFrame:
     """Pieces of documents in sequences of ``size`` tokens.
 
     Per piece: doc_id, start (tokens of the document before it), length, ids
@@ -206,9 +208,11 @@ def packed(docs: DataFrame, tokenizer_path: str | None = None, size: int = SEQUE
     and empty texts are that one token.  Every row is a document of its own,
     also when rows repeat.  Other columns are ignored.  The tokenizer file is
     read by every worker; by default it is ``TOKENIZER`` in $TOKENIZER_DIR.
+    With ``keep_words`` workers remember words from task to task, which saves
+    time and takes up to some 200 MB each.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    coded = stored(tokenised(docs, path), "tokens")
+    coded = stored(tokenised(docs, path, keep_words), "tokens")
     total = coded.agg(F.sum("tokens")).first()[0] or 0
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
