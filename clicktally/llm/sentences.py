@@ -1,6 +1,8 @@
 """Remove passages that repeat across documents, by runs of whole sentences.
 
-At every sentence, the fewest that make a run (``SENTENCES`` and ``WORDS`` at
+Sentences of ``WORDS`` words or more are cut into pieces that count as
+sentences of their own, at places that the words around them decide, so that a
+copied passage is cut alike wherever it stands.  At every sentence, the fewest that make a run (``SENTENCES`` and ``WORDS`` at
 least) are hashed together.  Runs are compared over the whole
 corpus, and every sentence that a later copy of a run covers is removed.
 """
@@ -10,7 +12,10 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
+from operator import sub
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -25,23 +30,62 @@ from .copies import RUNS, compared, sifted
 # A run is several sentences with enough words not to recur by chance.
 SENTENCES = 2
 WORDS = 20
-_END = re.compile(r"[.!?]+\s+|\n+")
+# A long sentence is cut before the word of the smallest hash among any so many.
+CUT_AMONG = 12
+_END = re.compile(r"[.!?\u0964\u061f\u06d4]+\s+|[\u3002\uff01\uff1f\uff61]+\s*|\n+")
+# Thai, Lao, Burmese, Khmer, Chinese and Japanese set no blanks between words:
+# each letter, with the marks after it, counts as one.  So do 32 characters of
+# a longer word.
+_DENSE = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u2fff\u3001-\ua4cf\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[^\s{_DENSE}]{{1,32}}\s*|[{_DENSE}][^\w\s]{{0,31}}\s*")
+_SPACED_WORD = re.compile(r"\S{1,32}\s*")
+_ANY_DENSE = re.compile(f"[{_DENSE}]")
+
+
+@lru_cache(1 << 16)
+def _mark(word: str) -> int:
+    return crc32(word.rstrip().encode("utf-8", "replace")) << 32
+
+
+def _pieces(text: str) -> Iterator[tuple[str, int]]:
+    """Sentences and the pieces of long ones, with the number of words in each."""
+    word = _WORD if _ANY_DENSE.search(text) else _SPACED_WORD
+    ends = [m.end() for m in _END.finditer(text)]
+    for a, b in zip([0, *ends], [*ends, len(text)]):
+        if a == b:
+            continue
+        words = word.findall(text, a, b)
+        if len(words) < WORDS:
+            yield text[a:b], len(words)
+            continue
+        # Of equal hashes the last counts; the first word has nothing before it to cut off.
+        marks = list(map(sub, map(_mark, words), range(len(words))))
+        low = list(map(min, marks[1:], marks[2:], marks[3:], marks[4:]))
+        cuts = sorted({-m % (1 << 32) for m in set(map(min, low, low[4:], low[CUT_AMONG - 4:]))})
+        for i, j in zip([0, *cuts], cuts):
+            end = text.index(words[0], a) if i == 0 else a
+            end += len("".join(words[i:j]))
+            yield text[a:end], j - i
+            a = end
+        yield text[a:b], len(words) - cuts[-1]
 
 
 def sentences(text: str) -> list[str]:
-    """The text cut after every full stop, exclamation or question mark, and line."""
-    ends = [m.end() for m in _END.finditer(text)]
-    return [text[a:b] for a, b in zip([0, *ends], [*ends, len(text)]) if a < b]
+    """The text cut after every full stop, exclamation or question mark, and line, and in long sentences."""
+    return [piece for piece, _ in _pieces(text)]
 
 
 def sentence_runs(text: str, least: int = SENTENCES, words: int = WORDS) -> list[tuple[int, int, int]]:
     """(first sentence, sentences, 128-bit hash) of every run; white space counts as one blank.
 
     Runs are the shortest that start at each sentence and that end at each, so
-    those inside a passage cover all of its sentences.
+    those inside a passage cover all of its sentences.  A text with fewer than
+    ``least`` sentences is one run if it has the words.
     """
-    parts = [" ".join(s.split()) for s in sentences(text)]
-    upto = [0, *accumulate(p.count(" ") + bool(p) for p in parts)]
+    pieces = list(_pieces(text))
+    parts = [" ".join(piece.split()) for piece, _ in pieces]
+    least = min(least, len(parts))
+    upto = [0, *accumulate(n for _, n in pieces)]
     runs = {(i, max(i + least, bisect_left(upto, upto[i] + words))) for i in range(len(parts))}
     runs |= {(min(i - least, bisect_right(upto, upto[i] - words) - 1), i) for i in range(len(parts) + 1)}
     return [(a, b - a, xxhash.xxh3_128_intdigest(" ".join(parts[a:b]).encode("utf-8", "replace")))
@@ -84,7 +128,8 @@ def without_repeated_sentences(docs: DataFrame, least: int = SENTENCES, words: i
     """``docs`` with repeated passages cut from text, and n_sentences and n_removed.
 
     The first copy by (doc_id, place) stays.  Null texts stay null, and texts
-    too short for a run are kept whole.  Rows without a doc_id are returned as
+    with too few words for a run are kept whole.  Pieces of long sentences count
+    as sentences.  Rows without a doc_id are returned as
     they are and count for no other; rows that share one count as one document.
     Columns that ``docs`` has under the new names are replaced.
     """

@@ -64,3 +64,24 @@ def test_repeated_sentences_are_removed(docs, texts, none):
     assert {r.doc_id: r.text for r in rows} == want
     assert want[70] == "" and len(want[65]) < len(texts[65]) - 300  # a copy, and a shared passage
     assert sentences.without_repeated_sentences(none).count() == 0
+
+
+def test_long_sentences_are_removed_like_several(spark):
+    # Made-up texts without a sentence end inside: copies, and a passage between other words.
+    rng = np.random.default_rng(1)
+
+    def words(n):
+        return " ".join("".join(rng.choice(list("abcdefgh"), 6)) for _ in range(n))
+
+    def signs(n):
+        return "".join(map(chr, rng.integers(0x4e00, 0x9000, n)))
+    line, passage, chinese, shared, token = words(60), words(60), signs(80), signs(60), "".join(rng.choice(list("abcdefgh"), 900))
+    short = words(19)
+    texts = [line, line, f"{words(30)} {passage} {words(30)}", f"{words(7)} {passage} {words(41)}", chinese, chinese,
+             signs(30) + shared + signs(30), signs(9) + shared + signs(44), token, token, short, short]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in sentences.without_repeated_sentences(docs).collect()}
+    assert all(kept[i] == texts[i] for i in (0, 2, 4, 6, 8, 10, 11))
+    assert kept[1] == kept[5] == kept[9] == ""
+    assert len(kept[3].split()) <= 108 - 30 and set(kept[3].split()) >= set(texts[3].split()) - set(passage.split())
+    assert len(kept[7]) <= 113 - 30 and set(kept[7]) >= set(texts[7]) - set(shared)
