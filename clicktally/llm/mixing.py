@@ -1,11 +1,12 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
-The mix is a row of slots of equal token counts.  Slot ``n`` takes the n-th
-point of the golden-ratio sequence in [0, 1) and goes to the source whose
-stretch of the cumulative weights holds that point, so every run of slots,
-however short, has nearly the wanted shares.  Each source's documents are
-shuffled once and laid end to end, again and again, and cut into blocks of a
-slot's size; its k-th slot takes its k-th block.
+Each source's documents are shuffled once and laid end to end, again and again,
+up to the source's target, and cut into blocks of equal word counts, of which
+the last may be shorter.  The mix is a row of slots, one for each block.  Slot
+``n`` has the n-th point of the golden-ratio sequence in [0, 1).  In the order
+of their points, slots are dealt to the sources, to each as many as it has
+blocks, so every run of slots, however short, has nearly the wanted shares.  A
+source's k-th slot takes its k-th block.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ MAX_REPEATS = 3
 # that the average source gets some hundreds of slots.
 BLOCK_WORDS = 4096
 SLOTS_PER_SOURCE = 500
-CELLS = 4096
+# Slots that are matched with their sources at a time.
+SPAN = 256
 # Rows that one window task sorts at a time.
 CHUNK_ROWS = 10_000
 # 2^32 divided by the golden ratio, made odd: n * STEP mod 2^32 are its points.
@@ -84,36 +86,38 @@ def mix_schedule(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEAT
                 .withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))))
     laid = running_sum(shuffled, ["_source"], "_chunk", ["_key", "doc_id"], "size", "_at")
 
-    # Slots by source.  A source's last slot may be part of a block.
-    keyed = targets.where("target > 0").withColumn(
-        "_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-    wanted, sources = keyed.agg(F.coalesce(F.sum("target"), F.lit(0.0)), F.count(F.lit(1))).first()
+    # Slots by source, as many as its target has blocks.
+    keyed = (targets.withColumn("_words", F.round("target").cast("bigint")).where("_words > 0")
+             .withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))))
+    wanted, sources = keyed.agg(F.coalesce(F.sum("_words"), F.lit(0)), F.count(F.lit(1))).first()
     block_words = min(max_block_words, max(16, int(wanted / max(sources, 1) / SLOTS_PER_SOURCE)))
-    upto = F.sum("target").over(Window.orderBy("_source")) / F.lit(wanted or 1.0)
-    share = F.col("target") / F.lit(wanted or 1.0)
-    ranges = (keyed.withColumn("_to", upto).withColumn("_from", F.col("_to") - share)
-              .withColumn("_cell", F.explode(F.sequence(
-                  F.floor(F.greatest("_from", F.lit(0.0)) * CELLS),
-                  F.least(F.floor(F.col("_to") * CELLS), F.lit(CELLS - 1))))))
-    slots = (docs.sparkSession.range(math.ceil(wanted / block_words)).withColumnRenamed("id", "slot")
-             .withColumn("_point", golden_point(F.col("slot")))
-             .withColumn("_cell", F.floor(F.col("_point") * CELLS))
-             .join(ranges, "_cell")
-             .where("_point >= _from and _point < _to")
-             .withColumn("_one", F.lit(1)).withColumn("_part", F.floor(F.col("slot") / CHUNK_ROWS)))
+    blocks = F.ceil(F.col("_words") / block_words)
+    n_slots, = keyed.agg(F.coalesce(F.sum(blocks), F.lit(0))).first()
+    ranges = (keyed.select("_source", blocks.alias("_blocks"))
+              .withColumn("_to", F.sum("_blocks").over(Window.orderBy("_source")))
+              .withColumn("_from", F.col("_to") - F.col("_blocks"))
+              .withColumn("_span", F.explode(F.sequence(
+                  F.floor(F.col("_from") / SPAN), F.floor((F.col("_to") - 1) / SPAN)))))
+    points = (docs.sparkSession.range(n_slots).withColumnRenamed("id", "slot")
+              .withColumn("_point", golden_point(F.col("slot"))).withColumn("_one", F.lit(1))
+              .withColumn("_part", F.floor(F.col("_point") * math.ceil(n_slots / CHUNK_ROWS))))
+    slots = (running_sum(points, [], "_part", ["_point", "slot"], "_one", "_rank")
+             .withColumn("_span", F.floor(F.col("_rank") / SPAN))
+             .join(ranges, "_span").where("_rank >= _from and _rank < _to")
+             .withColumn("_part", F.floor(F.col("slot") / CHUNK_ROWS)))
     slots = running_sum(slots.select("_source", "slot", "_one", "_part"),
                         ["_source"], "_part", ["slot"], "_one", "_block").drop("_one", "_part")
 
     # A document lies in the blocks that its words reach, once per pass.
     at = F.col("_pass") * F.col("source_size") + F.col("_at")
-    placed = (laid.join(keyed.select("_source", "source_size"), "_source")
+    placed = (laid.join(keyed.select("_source", "source_size", "_words"), "_source")
               .withColumn("_pass", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
-              .withColumn("_at", at)
+              .withColumn("_at", at).where("_at < _words")
               .withColumn("_block", F.explode(F.sequence(
                   F.floor(F.col("_at") / block_words),
-                  F.floor((F.col("_at") + F.col("size") - 1) / block_words)))))
+                  F.floor((F.least(F.col("_at") + F.col("size"), "_words") - 1) / block_words)))))
     start = F.greatest(F.col("_block") * block_words - F.col("_at"), F.lit(0))
-    end = F.least((F.col("_block") + 1) * block_words - F.col("_at"), F.col("size"))
+    end = F.least((F.col("_block") + 1) * block_words - F.col("_at"), F.col("size"), F.col("_words") - F.col("_at"))
     pieces = (placed.join(slots, ["_source", "_block"])
               .select("slot", "doc_id", "source", F.col("_pass").alias("pass"),
                       start.cast("bigint").alias("start"), (end - start).cast("bigint").alias("words")))
@@ -139,11 +143,13 @@ def mixed_words(docs: DataFrame, **settings) -> DataFrame:
 def mixed(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` with every row as often as the mix takes it, up to ``max_repeats`` times.
 
-    A document that the end of the schedule cuts is taken whole if most of it
-    was; texts without words are not taken.
+    A document that the end of its source's share cuts is taken whole if most of
+    it was, or if the source has no other in the mix; texts without words are not
+    taken.
     """
+    only = (F.col("taken") == F.round("target")).cast("int")
     copies = (mixed_words(docs, **settings).where("taken > 0")
-              .select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
+              .select("doc_id", F.greatest(F.round(F.col("taken") / F.col("size")).cast("int"), only).alias("_copies"))
               .where("_copies > 0"))
     return (docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(copies, "doc_id")
             .select("row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("row.*"))

@@ -76,6 +76,20 @@ def test_mix_reaches_its_targets(docs, texts, none):
     assert mixing.mixed_words(none).count() == 0 and mixing.mixed(docs).columns == docs.columns
 
 
+def test_small_sources_reach_their_targets(spark):
+    # Made-up texts: a source far smaller than a slot beside large ones, and one whose share is under half a text.
+    rows = [(i, "word " * 20_000, f"s{i % 3}") for i in range(150)] + [(150, "word " * 300, "tiny")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken, target = defaultdict(int), {}
+    for r in mixing.mixed_words(docs).collect():
+        source = rows[r.doc_id][2]
+        taken[source], target[source] = taken[source] + r.taken, r.target
+    assert target["tiny"] == 900 and all(abs(taken[s] - target[s]) <= 0.5 for s in target)
+    assert mixing.mixed(docs).where("source = 'tiny'").count() == 3
+    three = spark.createDataFrame([(i, "word " * 1000, s) for i, s in enumerate("abc")], docs.schema)
+    assert {r.source for r in mixing.mixed(three).collect()} == set("abc")
+
+
 def test_packed_pieces_hold_every_token_once(docs, texts, none):
     coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
     ids = {i: coder.encode(t or "", add_special_tokens=False).ids + [1] for i, t in texts.items()}
