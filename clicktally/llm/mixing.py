@@ -67,24 +67,27 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REP
 
 
 def mix_schedule(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS,
-                 max_block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame, DataFrame]:
+                 max_block_words: int = BLOCK_WORDS,
+                 row: Column | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The mix as pieces of documents; also the sizes and the targets behind it.
 
-    Pieces have slot (the place in the mix), doc_id, pass (0 for a document's
+    Pieces have slot (the place in the mix), row, doc_id, source, pass (0 for a document's
     first use), start (words before the piece) and words.  Null texts have size
-    0 and are never taken.  Documents are told apart by doc_id and source.
+    0 and are never taken.  Documents are told apart by ``row``, a number that
+    each row of the sizes gets unless ``docs`` has one; doc_ids may repeat.
     """
-    sizes = stored(docs.select("doc_id", "source", words_in(F.col("text")).alias("size")), "doc-sizes")
+    row = F.monotonically_increasing_id() if row is None else row
+    sizes = stored(docs.select(row.alias("row"), "doc_id", "source", words_in(F.col("text")).alias("size"),
+                               F.xxhash64(F.lit("mix"), "doc_id").alias("_key")), "doc-sizes")
     targets = stored(source_targets(sizes, weights, max_repeats), "source-targets")
     rows, = sizes.agg(F.count(F.lit(1))).first()
     chunks = max(1, math.ceil(rows / CHUNK_ROWS))
 
     # Every source's documents in a fixed shuffled order, end to end.
     shuffled = (sizes.where("size > 0")
-                .withColumn("_key", F.xxhash64(F.lit("mix"), "doc_id"))
                 .withColumn("_chunk", F.floor((F.col("_key") / F.lit(2.0 ** 64) + 0.5) * chunks))
                 .withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))))
-    laid = running_sum(shuffled, ["_source"], "_chunk", ["_key", "doc_id"], "size", "_at")
+    laid = running_sum(shuffled, ["_source"], "_chunk", ["_key", "doc_id", "size", "row"], "size", "_at")
 
     # Slots by source, as many as its target has blocks.
     keyed = (targets.withColumn("_words", F.round("target").cast("bigint")).where("_words > 0")
@@ -119,25 +122,29 @@ def mix_schedule(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEAT
     start = F.greatest(F.col("_block") * block_words - F.col("_at"), F.lit(0))
     end = F.least((F.col("_block") + 1) * block_words - F.col("_at"), F.col("size"), F.col("_words") - F.col("_at"))
     pieces = (placed.join(slots, ["_source", "_block"])
-              .select("slot", "doc_id", "source", F.col("_pass").alias("pass"),
+              .select("slot", "row", "doc_id", "source", F.col("_pass").alias("pass"),
                       start.cast("bigint").alias("start"), (end - start).cast("bigint").alias("words")))
     return pieces, sizes, targets
 
 
+def _taken(docs: DataFrame, **settings) -> DataFrame:
+    pieces, sizes, targets = mix_schedule(docs, **settings)
+    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+    return (sizes.join(targets, sizes.source.eqNullSafe(targets.source))
+            .drop(sizes.source).drop(targets.source)
+            .join(taken, "row", "left")
+            .select("row", "doc_id", "size", "source_size", "target",
+                    F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")))
+
+
 def mixed_words(docs: DataFrame, **settings) -> DataFrame:
     """doc_id, size, source_size, target and taken: words the mix takes of each document.
 
-    Null texts have size 0, and null is a source like any other.  Rows without
-    a doc_id have no place in the schedule.  Other columns are ignored.
+    Null texts have size 0, and null is a source like any other.  Rows that
+    repeat a doc_id count as documents of their own.  Other columns are ignored.
     ``taken`` counts repeats and is at most ``max_repeats`` times the size.
     """
-    pieces, sizes, targets = mix_schedule(docs, **settings)
-    taken = pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
-    return (sizes.join(targets, sizes.source.eqNullSafe(targets.source))
-            .drop(sizes.source).drop(targets.source)
-            .join(taken, "doc_id", "left")
-            .select("doc_id", "size", "source_size", "target",
-                    F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")))
+    return _taken(docs, **settings).drop("row")
 
 
 def mixed(docs: DataFrame, **settings) -> DataFrame:
@@ -148,8 +155,11 @@ def mixed(docs: DataFrame, **settings) -> DataFrame:
     taken.
     """
     only = (F.col("taken") == F.round("target")).cast("int")
-    copies = (mixed_words(docs, **settings).where("taken > 0")
-              .select("doc_id", F.greatest(F.round(F.col("taken") / F.col("size")).cast("int"), only).alias("_copies"))
+    # Stored with their numbers, so that these stay the same for both uses.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("kept")),
+                  "mix-rows")
+    copies = (_taken(rows.select("row", "kept.doc_id", "kept.source", "kept.text"), row=F.col("row"), **settings)
+              .where("taken > 0").select("row", F.greatest(F.round(F.col("taken") / F.col("size")).cast("int"), only).alias("_copies"))
               .where("_copies > 0"))
-    return (docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(copies, "doc_id")
-            .select("row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("row.*"))
+    return (rows.join(copies, "row")
+            .select("kept", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("kept.*"))

@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import stored, whole_groups
@@ -172,7 +172,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``docs`` with only the smallest doc_id of each near-duplicate group.
 
-    Rows without a doc_id stay.
+    Of rows that share a doc_id one stays, and rows without a doc_id all do.
     """
-    groups = near_duplicates(docs, shingle_words, radius)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    groups = stored(near_duplicates(docs, shingle_words, radius), "near-duplicates")
+    kept = docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    # Only the rows of repeated ids are gathered by id.
+    again = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc_nulls_last("text")))
+    once = kept.join(again, "doc_id", "left_semi").withColumn("_place", place).where("_place = 1").drop("_place")
+    return kept.join(again, "doc_id", "left_anti").unionByName(once)

@@ -90,6 +90,16 @@ def test_small_sources_reach_their_targets(spark):
     assert {r.source for r in mixing.mixed(three).collect()} == set("abc")
 
 
+def test_repeated_rows_count_once_each(spark):
+    rows = [(i, f"{i} " * 100, "a") for i in range(20)]
+    docs = spark.createDataFrame(rows + rows[:5] * 2, "doc_id long, text string, source string")
+    found = mixing.mixed_words(docs).collect()
+    assert len(found) == 30 and all(r.taken <= 3 * r["size"] for r in found)
+    assert sum(r.taken for r in found) == 3000 and mixing.mixed(docs).count() == 30
+    far = spark.createDataFrame([(1, "one two three four", "a")] * 3 + [(2, "five six seven eight", "b")], docs.schema)
+    assert sorted(r.doc_id for r in simhash.one_per_group(far).collect()) == [1, 2]
+
+
 def test_packed_pieces_hold_every_token_once(docs, texts, none):
     coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
     ids = {i: coder.encode(t or "", add_special_tokens=False).ids + [1] for i, t in texts.items()}
