@@ -181,6 +181,12 @@ def identified(docs: DataFrame, net: ByteNet | None) -> DataFrame:
 
 
 def with_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language, by a model learned from them."""
+    """The rows of ``docs`` whose text is in some language, by a model learned from them.
+
+    If there is nothing to learn from, all texts with a letter stay.
+    """
+    net = learn(docs)
+    if net is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select("text", F.struct(*docs.columns).alias("row"))
-    return identified(rows, learn(docs)).where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    return identified(rows, net).where(F.col("lang_pred") != UNKNOWN).select("row.*")

@@ -30,6 +30,11 @@ def test_texts_without_letters_have_no_language(docs, texts, none):
     assert language.with_language(none).count() == 0
 
 
+def test_texts_stay_if_no_language_is_known(docs, texts):
+    kept = language.with_language(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert {r.doc_id for r in kept.collect()} == set(texts) - {73, 74, 75, 78, 80}
+
+
 def test_quality_of_documents_not_learned_from(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(os.path.join(base, "labels.parquet")).select("doc_id", "quality")
