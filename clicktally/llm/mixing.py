@@ -77,8 +77,9 @@ def mix_schedule(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEAT
     each row of the sizes gets unless ``docs`` has one; doc_ids may repeat.
     """
     row = F.monotonically_increasing_id() if row is None else row
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("text"))
     sizes = stored(docs.select(row.alias("row"), "doc_id", "source", words_in(F.col("text")).alias("size"),
-                               F.xxhash64(F.lit("mix"), "doc_id").alias("_key")), "doc-sizes")
+                               F.xxhash64(F.lit("mix"), "doc_id", unnamed).alias("_key")), "doc-sizes")
     targets = stored(source_targets(sizes, weights, max_repeats), "source-targets")
     rows, = sizes.agg(F.count(F.lit(1))).first()
     chunks = max(1, math.ceil(rows / CHUNK_ROWS))
@@ -141,7 +142,7 @@ def mixed_words(docs: DataFrame, **settings) -> DataFrame:
     """doc_id, size, source_size, target and taken: words the mix takes of each document.
 
     Null texts have size 0, and null is a source like any other.  Rows that
-    repeat a doc_id count as documents of their own.  Other columns are ignored.
+    repeat a doc_id, or have none, count as documents of their own.  Other columns are ignored.
     ``taken`` counts repeats and is at most ``max_repeats`` times the size.
     """
     return _taken(docs, **settings).drop("row")

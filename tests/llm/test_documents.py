@@ -100,6 +100,13 @@ def test_repeated_rows_count_once_each(spark):
     assert sorted(r.doc_id for r in simhash.one_per_group(far).collect()) == [1, 2]
 
 
+def test_rows_without_an_id_are_mixed(spark):
+    rows = [(i if i % 2 else None, f"{i} " * 100, "a") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sum(r.taken for r in mixing.mixed_words(docs).collect()) == 2000
+    assert sorted(r.text for r in mixing.mixed(docs).collect()) == sorted(t for _, t, _ in rows)
+
+
 def test_packed_pieces_hold_every_token_once(docs, texts, none):
     coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
     ids = {i: coder.encode(t or "", add_special_tokens=False).ids + [1] for i, t in texts.items()}
