@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import language, lexicon, mixing, packing, quality, repeats, search, sentences, simhash
+from . import (alignment, language, lexicon, mixing, packing, quality, repeats, search, sentences, simhash,
+               spelling)
 from .common import held_out
 
 
@@ -62,3 +63,14 @@ def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def cut_repeated_sentences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the sentences of passages that earlier ones hold."""
     return sentences.without_repeated_sentences(read_table(spark, base_dir, "documents"))
+
+
+def align_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document."""
+    found = alignment.token_agreement(read_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def group_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usual form of every longer word of the documents, with typing errors made in some."""
+    return spelling.spelling_variants(read_table(spark, base_dir, "documents"))
