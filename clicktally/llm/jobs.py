@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (alignment, language, lexicon, mixing, packing, quality, repeats, search, sentences, simhash,
-               spelling)
+from . import (alignment, language, lexicon, likelihood, mixing, packing, quality, repeats, search,
+               sentences, simhash, spelling)
 from .common import held_out
 
 
@@ -74,3 +74,10 @@ def align_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def group_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usual form of every longer word of the documents, with typing errors made in some."""
     return spelling.spelling_variants(read_table(spark, base_dir, "documents"))
+
+
+def score_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of every document by a recurrent model; a fifth is held out from learning."""
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return likelihood.likelihoods(read_table(spark, base_dir, "documents"),
+                                  F.coalesce(checksum % 5 == 1, F.lit(True)))

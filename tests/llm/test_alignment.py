@@ -54,7 +54,7 @@ def whole():
             i, j = k, m
         return ids_a, ids_b, ";".join(groups), links
 
-    return one(text)
+    return one
 
 
 @pytest.fixture(scope="module")
