@@ -138,17 +138,21 @@ def append_versions(spark: SparkSession, store_path: str, rows: DataFrame) -> No
      .write.mode("append").partitionBy("click_date").parquet(store_path))
 
 
+def with_written(spark: SparkSession, known: DataFrame, store_path: str) -> DataFrame:
+    """Versions of ``known`` and of the store at ``store_path``, which is created if missing."""
+    ensure_store(spark, store_path)
+    names = [f.name for f in STORE_SCHEMA.fields]
+    return known.select(*names).unionByName(read_store(spark, store_path).select(*names))
+
+
 def publish_versions(spark: SparkSession, store_path: str, known: DataFrame, counts: DataFrame) -> DataFrame:
     """Append ``counts`` as the newest versions; returns exactly the rows appended.
 
     They are numbered after the rows of ``known`` and of the store itself, so
     no two writes share an insert id.
     """
-    ensure_store(spark, store_path)
-    names = [f.name for f in STORE_SCHEMA.fields]
-    existing = known.select(*names).unionByName(read_store(spark, store_path).select(*names))
     # Fixed before the write, as the clock goes on.
-    rows = reliable(new_versions(existing, counts))
+    rows = reliable(new_versions(with_written(spark, known, store_path), counts))
     append_versions(spark, store_path, rows)
     return rows
 

@@ -129,20 +129,20 @@ def restore_store_from_feed(spark: SparkSession, base_dir: str, store_path: str
     The aggregator's totals only grow, so a key's greatest total holds.  It is
     restored if the store has no version of the key, or a lower count written
     before that total was first sent; later versions, such as backfills, stand.
-    The rows go to ``store_path``, by default a new store.
+    The rows go to ``store_path``, by default a new store, whose versions count too.
     """
+    path = output_path(spark, "restored-store", store_path)
     sent = F.max(F.struct("count", (-F.unix_seconds("broker_ts")).alias("at")))
     totals = (Feeds.decode_count_feed(count_feed(spark, base_dir)).where("parsed")
               .groupBy(*S.KEY).agg(sent.alias("_t")))
-    versions = store(spark, base_dir)
+    versions = S.with_written(spark, store(spark, base_dir), path)
     current = S.current_versions(versions).select(
         *S.KEY, F.col("count").alias("stored_count"), F.unix_seconds("updated_at").alias("_written"))
     missed = F.col("_written").isNull() | ((F.col("stored_count") < F.col("_t.count"))
                                            & (F.col("_written") < -F.col("_t.at")))
     restored = reliable(totals.join(current, S.KEY, "left").where(missed)
                         .select(*S.KEY, "stored_count", F.col("_t.count").alias("count")))
-    path = output_path(spark, "restored-store", store_path)
-    S.publish_versions(spark, path, versions, restored.select(*S.KEY, "count"))
+    S.publish_versions(spark, path, store(spark, base_dir), restored.select(*S.KEY, "count"))
     return restored
 
 

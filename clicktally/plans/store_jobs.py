@@ -7,10 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import country_store as CS
 from ..operators import store as S
 from ..schemas import STORE_SCHEMA
 from ..session import reliable, scratch_path
-from ..sources.tables import store
+from ..sources.tables import click_archive, click_wire, store
+from ..sources.wire import archived_clicks
 from .archive_jobs import minute_counts
 from .outputs import output_path
 
@@ -67,16 +69,16 @@ def reconcile_counts(spark: SparkSession, base_dir: str, start: dt.datetime = AR
     return diff.withColumn("diff", F.col("served_count") - F.col("recomputed_count"))
 
 
-def backfill_rows(spark: SparkSession, base_dir: str, start: dt.datetime = ARCHIVE_START,
+def backfill_rows(spark: SparkSession, base_dir: str, versions: DataFrame, start: dt.datetime = ARCHIVE_START,
                   end: dt.datetime = ARCHIVE_END) -> DataFrame:
     """Recomputed counts for minutes in ``[start, end)``, with 0 for vanished keys.
 
-    Every kept click counts (no lateness rule).  A key whose current stored
-    count is above 0 but that has no kept clicks gets a 0 row, which hides
-    the stale count.
+    Every kept click counts (no lateness rule).  A key whose current count in
+    ``versions`` is above 0 but that has no kept clicks gets a 0 row, which
+    hides the stale count.
     """
     recomputed = _in_range(minute_counts(spark, base_dir), start, end)
-    stale = _in_range(latest_counts(spark, base_dir), start, end).select(*S.KEY)
+    stale = _in_range(S.latest_counts(versions), start, end).select(*S.KEY)
     vanished = (stale.join(recomputed.select(*S.KEY), S.KEY, "left_anti")
                 .withColumn("count", F.lit(0).cast("bigint")))
     return recomputed.unionByName(vanished)
@@ -91,11 +93,25 @@ def backfill_minute_counts(spark: SparkSession, base_dir: str, start: dt.datetim
     ``store_path`` (a new store is created when it is missing; by default
     a new folder under the checkpoint folder).  Returns the appended counts.
     """
-    rows = reliable(backfill_rows(spark, base_dir, start, end))
     target = output_path(spark, "backfill-store", store_path)
+    versions = S.with_written(spark, store(spark, base_dir), target)
+    rows = reliable(backfill_rows(spark, base_dir, versions, start, end))
     S.publish_versions(spark, target, store(spark, base_dir), rows)
     return rows.select(*S.KEY, "count")
 
+
+def country_count_store(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:
+    """Load the raw store, then the click topic, into a minute table with country.
+
+    Filtered counts then need no raw clicks, see ``stored_trailing_count``.
+    Running the job again on the same ``store_path`` changes nothing.
+    """
+    path = output_path(spark, "country-store", store_path)
+    CS.load_clicks(click_archive(spark, base_dir), path)
+    CS.load_clicks(archived_clicks(click_wire(spark, base_dir)), path)
+    return CS.country_counts(spark, path)
+
+
 # Jobs this module offers, by name.
 JOBS = [
     "latest_counts",
@@ -106,4 +122,5 @@ JOBS = [
     "store_version_audit",
     "reconcile_counts",
     "backfill_minute_counts",
+    "country_count_store",
 ]

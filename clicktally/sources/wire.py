@@ -61,6 +61,14 @@ def decode_clicks(records: DataFrame, on_error: str = "fail") -> DataFrame:
         ms_to_ts("click_ts").alias("click_time"), F.col("broker_ts").alias("ingest_ts"))
 
 
+def archived_clicks(records: DataFrame) -> DataFrame:
+    """Every decodable record of the click topic in the shape of the raw store."""
+    present = records.where((F.col("topic") == CLICK_TOPIC) & (F.length("payload") > 0))
+    return with_decoded(present).where("decoded").select(
+        *CLICK_FIELDS, F.col("broker_ts").alias("ingest_ts"), F.col("kafka_partition").alias("src_partition"),
+        F.col("kafka_offset").alias("src_offset"))
+
+
 def validation_reason(topic: str = CLICK_TOPIC, max_ahead_ms: int = MAX_AHEAD_MS) -> F.Column:
     """The first failed rule of a decoded record, else ``valid``."""
     return (F.when(F.col("topic") != F.lit(topic), "wrong_topic")

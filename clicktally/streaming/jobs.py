@@ -8,17 +8,20 @@ result read back as a DataFrame.  Running a job again with the same
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators.store import latest_counts
+from ..operators.store import KEY, latest_counts
 from ..schemas import CLICK_FIELDS
 from ..session import scratch_path
-from ..sources.tables import CLICK_ARCHIVE, CLICK_WIRE, COUNT_FEED
+from ..sources.tables import CLICK_ARCHIVE, CLICK_WIRE, COUNT_FEED, read_table
 from . import pipelines as P
-from .sources import batches, table_stream
+from .sources import batches, folder_stream, table_stream
 
+SPLIT_AT = dt.datetime(2026, 3, 3, 3, tzinfo=dt.timezone.utc)
 _CLICK = "event_id string, ad_id string, click_ts long, user_id string, ip string, country string"
 _REJECT = f"kafka_partition int, kafka_offset long, reason string, ingest_ts timestamp, {_CLICK}"
 _ARCHIVED = f"{_CLICK}, ingest_ts timestamp, src_partition int, src_offset long, click_date date"
@@ -65,6 +68,35 @@ def stream_click_aggregation(spark: SparkSession, base_dir: str, workdir: str |
     return store_counts(spark, _aggregated(spark, base_dir, workdir))
 
 
+def stream_restart_check(spark: SparkSession, base_dir: str, split_at: dt.datetime = SPLIT_AT,
+                         workdir: str | None = None) -> DataFrame:
+    """Counts of an aggregator that stopped at ``split_at`` beside those of one that did not.
+
+    Both take the records that arrived before the split in one micro-batch and
+    the others in the next; each keeps its own store and checkpoint.  The counts
+    of a row are equal if the restart neither lost nor repeated a click.
+    """
+    out = workdir or scratch_path(spark, "restart-check")
+    wire = read_table(spark, base_dir, CLICK_WIRE)
+    early, landed = F.col("broker_ts") < F.lit(split_at), f"{out}/landed"
+
+    def aggregate(name: str, max_files: int | None = None) -> None:
+        stream = folder_stream(spark, f"{landed}/*", wire.schema, max_files)
+        P.aggregate_stream(stream, f"{out}/{name}", f"{out}/{name}/checkpoint")
+
+    wire.where(early).write.parquet(f"{landed}/early")
+    aggregate("restarted")
+    files = len(spark.read.schema(wire.schema).parquet(f"{landed}/early").inputFiles())
+    wire.where(~early).repartition(files).write.parquet(f"{landed}/late")
+    aggregate("restarted")
+    # Files are taken oldest first, so this many make the same two micro-batches.
+    aggregate("uninterrupted", files)
+    counts = [store_counts(spark, f"{out}/{name}").withColumnRenamed("count", f"{name}_count")
+              for name in ("restarted", "uninterrupted")]
+    return counts[0].join(counts[1], KEY, "full").select(
+        *KEY, *(F.coalesce(c, F.lit(0)).alias(c) for c in ("restarted_count", "uninterrupted_count")))
+
+
 def stream_top_ads(spark: SparkSession, base_dir: str, workdir: str | None = None) -> DataFrame:
     """The aggregator's live leaderboards; returns each minute's final one."""
     return P.latest_leaderboards(spark, _aggregated(spark, base_dir, workdir))
@@ -99,6 +131,7 @@ JOBS = [
     "stream_dedup_clicks",
     "stream_minute_counts",
     "stream_click_aggregation",
+    "stream_restart_check",
     "stream_top_ads",
     "stream_ingest_metrics",
     "stream_count_feed_latest",

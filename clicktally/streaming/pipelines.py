@@ -15,6 +15,7 @@ own folder, so a batch that is repeated after a failure gives the same tables.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,7 @@ from ..operators.dedup import first_arrivals, ttl_dedup
 from ..operators.lateness import accept_rule, lag_ms, not_too_far_ahead, with_stream_time
 from ..operators.ranking import top_n_per
 from ..operators.store import KEY
-from ..schemas import (ARCHIVE_ORDER, ARCHIVE_RECORD_KEY, CLICK_FIELDS, CLICK_TOPIC, DEDUP_TTL_MS,
+from ..schemas import (ARCHIVE_ORDER, ARCHIVE_RECORD_KEY, CLICK_TOPIC, DEDUP_TTL_MS,
                        LATE_AFTER_MS, TOP_N, WIRE_RECORD_KEY)
 from ..sources import feeds as Feeds
 from ..sources import wire as Wire
@@ -38,6 +39,8 @@ PROGRESS = ("processed long, valid long, kept long, late_flagged long, last_lag_
 KEPT = "event_id string, ad_id string, click_ts long, ingest_ts timestamp, {} int, {} long, click_day int"
 STORE = "ad_id string, click_minute timestamp, count long, updated_at timestamp, insert_id long, click_date date"
 WIRE_ORDER = ["ingest_ts", *WIRE_RECORD_KEY]
+# Tables that the batch of each thread has cached.
+_held = threading.local()
 _UNREADABLE = ["null_payload", "empty_payload", "undecodable"]
 
 
@@ -45,26 +48,50 @@ def _run(stream: DataFrame, out_dir: str, checkpoint: str,
          handle: Callable[[DataFrame, int], dict]) -> None:
     """Pass every micro-batch to ``handle`` with its number, and note its progress.
 
-    Numbers go on where the folder's last run stopped, also from a new
-    checkpoint, so no batch overwrites another's tables.
+    Each batch of each checkpoint takes the folder's next number before it
+    writes anything, and keeps that number if it is repeated.  So checkpoints
+    may take turns on one folder, and no batch overwrites another's tables.
+    An unfinished batch must be resumed before another checkpoint goes on.
     """
     spark = stream.sparkSession
-    runs = batches(spark, f"{out_dir}/runs", "checkpoint string")
-    known = runs.where(F.col("checkpoint") == checkpoint).agg(F.max("batch_id")).first()[0]
-    if known is None:
-        last = batches(spark, f"{out_dir}/progress", PROGRESS).agg(F.max("batch_id")).first()[0]
-        known = 0 if last is None else last + 1
-        write_batch(spark.createDataFrame([(checkpoint,)], "checkpoint string"), f"{out_dir}/runs", known)
+    runs = batches(spark, f"{out_dir}/runs", "checkpoint string, batch long")
+    done = batches(spark, f"{out_dir}/progress", PROGRESS).select("batch_id")
+    open_runs = runs.join(done, "batch_id", "left_anti").where(F.col("checkpoint") != checkpoint)
+    waiting = open_runs.select("checkpoint").first()
+    if waiting:
+        raise RuntimeError(f"a batch of {waiting[0]} is unfinished; resume that checkpoint first")
+    top = runs.select("batch_id").union(done).agg(F.max("batch_id")).first()[0]
+    last = -1 if top is None else top
+    # Spark repeats no batch but the last one, so one row tells all.
+    mine = (runs.where(F.col("checkpoint") == checkpoint).orderBy(F.desc("batch")).select("batch", "batch_id").first())
+    numbers = {mine.batch: mine.batch_id} if mine else {}
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        number = known + batch_id
-        noted = handle(batch, number)
+        nonlocal last
+        if batch_id not in numbers:
+            last += 1
+            numbers[batch_id] = last
+            write_batch(spark.createDataFrame([(checkpoint, batch_id)], "checkpoint string, batch long"),
+                        f"{out_dir}/runs", last)
+        number = numbers[batch_id]
+        _held.tables = []
+        try:
+            noted = handle(batch, number)
+        finally:
+            for table in _held.tables:
+                table.unpersist()
         row = [noted.get(c.split()[0]) for c in PROGRESS.split(", ")]
         write_batch(spark.createDataFrame([row], PROGRESS), f"{out_dir}/progress", number)
 
     run_until_caught_up(stream.writeStream.foreachBatch(each), checkpoint)
 
 
+def _cached(df: DataFrame) -> DataFrame:
+    """Keep ``df`` until the current batch ends."""
+    _held.tables.append(df.persist())
+    return df
+
+
 def _before(spark: SparkSession, root: str, schema: str, number: int) -> DataFrame:
     return batches(spark, root, schema).where(F.col("batch_id") < number)
 
@@ -88,14 +115,14 @@ def new_records(batch: DataFrame, out_dir: str, number: int, key: list[str] = WI
     once = one_per_record(batch, key).withColumn("arrival_hour", hour)
     hours = [r[0] for r in once.select("arrival_hour").distinct().collect()]
     seen = _before(spark, f"{out_dir}/records", schema, number).where(F.col("arrival_hour").isin(hours))
-    fresh = once.join(seen.select(*key), key, "left_anti").select(*batch.columns, "arrival_hour").persist()
+    fresh = _cached(once.join(seen.select(*key), key, "left_anti").select(*batch.columns, "arrival_hour"))
     write_batch(fresh.select(*key, "arrival_hour"), f"{out_dir}/records", number, ["arrival_hour"])
     return fresh.drop("arrival_hour")
 
 
 def _validated(batch: DataFrame, out_dir: str, number: int) -> tuple[DataFrame, dict]:
     """Validate new records and set rejects apart in ``quarantine``; also their totals."""
-    rows = Wire.validate_clicks(new_records(batch, out_dir, number)).persist()
+    rows = _cached(Wire.validate_clicks(new_records(batch, out_dir, number)))
     write_batch(Wire.quarantine(rows), f"{out_dir}/quarantine", number)
     readable = ~F.col("reason").isin(_UNREADABLE)
     lag = lag_ms()
@@ -140,7 +167,7 @@ def _kept(clicks: DataFrame, out_dir: str, number: int, order: list[str], ttl_ms
                             *(F.lit(-1).alias(c) for c in order[1:]))
         known = clicks.withColumn("_known", F.lit(False)).unionByName(first.withColumn("_known", F.lit(True)))
         kept = ttl_dedup(known, ttl_ms, "event_id", order).where("not _known")
-    kept = kept.select(*columns).persist()
+    kept = _cached(kept.select(*columns))
     write_batch(kept.withColumn("click_day", day_number("click_ts")), f"{out_dir}/kept", number, ["click_day"])
     return kept
 
@@ -164,14 +191,14 @@ def _counted(kept: DataFrame, out_dir: str, number: int, order: list[str]) -> tu
     last = _last_progress(spark, out_dir, number)
     timed = with_stream_time(kept, order).withColumn(
         "stream_time", F.greatest("stream_time", F.lit(last["stream_time"]).cast("bigint")))
-    new = minute_counts(timed.where(accept_rule(F.lit(0)))).persist()
+    new = _cached(minute_counts(timed.where(accept_rule(F.lit(0)))))
     click_date = utc_date("click_minute")
     # The days of one batch are few; naming them prunes the store's folders.
     days = [r[0] for r in new.select(click_date).distinct().collect()]
     stored = (_before(spark, f"{out_dir}/store", STORE, number).where(F.col("click_date").isin(days))
               .groupBy(*KEY).agg(F.max_by("count", "insert_id").alias("count")))
-    current = (new.withColumn("revised", F.lit(True)).unionByName(stored.withColumn("revised", F.lit(False)))
-               .groupBy(*KEY).agg(F.sum("count").alias("count"), F.max("revised").alias("revised")).persist())
+    current = _cached(new.withColumn("revised", F.lit(True)).unionByName(stored.withColumn("revised", F.lit(False)))
+                      .groupBy(*KEY).agg(F.sum("count").alias("count"), F.max("revised").alias("revised")))
     # A writer's clock that was set back must not make new versions look old.
     now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
     clock = F.greatest(F.to_timestamp(F.lit(f"{now}Z")), F.lit(last["updated_at"]).cast("timestamp"))
@@ -215,7 +242,7 @@ def aggregate_stream(wire: DataFrame, out_dir: str, checkpoint: str, n: int = TO
         write_batch(Feeds.count_feed_records(changes).select("msg_key", "payload"),
                     f"{out_dir}/count_feed", number)
         touched = current.join(changes.select("click_minute").distinct(), "click_minute", "left_semi")
-        ranked = top_n_per(touched, ["click_minute"], n).select("click_minute", "rank", "ad_id", "count").persist()
+        ranked = _cached(top_n_per(touched, ["click_minute"], n).select("click_minute", "rank", "ad_id", "count"))
         write_batch(ranked, f"{out_dir}/leaderboards", number)
         write_batch(Feeds.top_feed_records(ranked).select("msg_key", "payload"), f"{out_dir}/top_feed", number)
         return totals | counted
@@ -271,10 +298,7 @@ def archive_stream(wire: DataFrame, out_dir: str, checkpoint: str) -> None:
     date: Column = utc_date_of_ms("click_ts")
 
     def handle(batch: DataFrame, number: int) -> dict:
-        fresh = new_records(batch, out_dir, number).where(F.length("payload") > 0)
-        rows = Wire.with_decoded(fresh).where("decoded").select(
-            *CLICK_FIELDS, F.col("broker_ts").alias("ingest_ts"), F.col("kafka_partition").alias("src_partition"),
-            F.col("kafka_offset").alias("src_offset"), date.alias("click_date"))
+        rows = Wire.archived_clicks(new_records(batch, out_dir, number)).withColumn("click_date", date)
         write_batch(rows, f"{out_dir}/archive", number, ["click_date"])
         return {}
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clicktally.plans import api_jobs, archive_jobs, feed_jobs, store_jobs, wire_jobs
 from clicktally.operators import store as S
 from clicktally.plans.oracles import sql_text
+from clicktally.sources.tables import store
 
 from .conftest import assert_same_rows, duckdb_rows, spark_rows
 
@@ -114,7 +115,7 @@ def test_store_versions_over_jdbc(spark, tiny_dir):
     import uuid
     url = f"jdbc:derby:memory:store{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    counts = store_jobs.backfill_rows(spark, tiny_dir)
+    counts = store_jobs.backfill_rows(spark, tiny_dir, store(spark, tiny_dir))
     rows = S.new_versions(spark.read.parquet(os.path.join(tiny_dir, "ad_click_aggregates.parquet")),
                           counts)
     S.append_versions_jdbc(rows, url, "CLICK_COUNTS", props)

@@ -7,13 +7,15 @@ import os
 import tempfile
 from types import SimpleNamespace
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clicktally.operators import store as S
-from clicktally.plans import store_jobs, wire_jobs
+from clicktally.schemas import ARCHIVE_ORDER
+from clicktally.plans import feed_jobs, store_jobs, wire_jobs
 from clicktally.sources import wire as Wire
 from clicktally.operators.ranking import top_n_per
 from clicktally.sources.tables import store, table_path
@@ -93,6 +95,55 @@ def test_cuts_in_arrival_order_give_the_batch_result(spark, tiny_dir, monkeypatc
     assert _rows(boards) == _rows(ranked.select(*boards.columns))
 
 
+def test_checkpoints_take_turns_on_one_store(spark, tiny_dir):
+    """No run overwrites another's batches, and no cached table is left."""
+    clicks = spark.read.parquet(table_path(tiny_dir, "click_archive"))
+    cached = spark.sparkContext._jsc.sc().getPersistentRDDs().size()
+    cut, work = clicks.withColumn("_part", F.ntile(4).over(Window.orderBy(*ARCHIVE_ORDER))), tempfile.mkdtemp(prefix="turns-")
+    for i, name in enumerate("abab"):
+        cut.where(F.col("_part") == i + 1).drop("_part").coalesce(1).write.parquet(f"{work}/in-{name}/f{i}")
+        P.minute_count_stream(folder_stream(spark, f"{work}/in-{name}/*", clicks.schema, 1), work, f"{work}/ck-{name}")
+        seen = stream_jobs.batches(spark, f"{work}/store", P.STORE)
+        assert seen.select("batch_id").distinct().count() == i + 1
+    kept = stream_jobs.batches(spark, f"{work}/kept", P.KEPT.format("src_partition", "src_offset"))
+    assert kept.count() == clicks.select("event_id").distinct().count()
+    assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == cached
+
+
+def test_a_restart_gives_the_uninterrupted_counts(spark, tiny_dir):
+    found = stream_jobs.stream_restart_check(spark, tiny_dir)
+    assert found.where("restarted_count != uninterrupted_count").isEmpty()
+    batch = wire_jobs.batch_click_aggregation(spark, tiny_dir)
+    assert _rows(found.drop("uninterrupted_count")) == _rows(batch)
+
+
+def test_repairs_see_the_store_that_they_write_to(spark, tiny_dir):
+    """A second restore has nothing to do, and a backfill hides counts that only this store has."""
+    target = tempfile.mkdtemp(prefix="repairs-") + "/store"
+    assert not feed_jobs.restore_store_from_feed(spark, tiny_dir, target).isEmpty()
+    assert feed_jobs.restore_store_from_feed(spark, tiny_dir, target).isEmpty()
+    minute = dt.datetime(2026, 3, 2, 12, 0, tzinfo=dt.timezone.utc)
+    stray = spark.createDataFrame([("made-up-ad", minute, 7)], "ad_id string, click_minute timestamp, count long")
+    S.publish_versions(spark, target, store(spark, tiny_dir), stray)
+    store_jobs.backfill_minute_counts(spark, tiny_dir, store_path=target)
+    assert S.latest_counts(S.read_store(spark, target)).where("ad_id = 'made-up-ad'").isEmpty()
+
+
+def test_an_unfinished_batch_is_resumed_first(spark, tiny_dir, monkeypatch):
+    wire, work = _wire(spark, tiny_dir), tempfile.mkdtemp(prefix="unfinished-")
+    wire.coalesce(1).write.parquet(f"{work}/in/f0")
+    stream = folder_stream(spark, f"{work}/in/*", wire.schema, 1)
+    with monkeypatch.context() as broken:
+        broken.setattr(P, "_counted", lambda *args: 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            P.aggregate_stream(stream, work, f"{work}/ck-a")
+    with pytest.raises(RuntimeError, match="ck-a is unfinished"):
+        P.aggregate_stream(stream, work, f"{work}/ck-b")
+    P.aggregate_stream(stream, work, f"{work}/ck-a")
+    P.aggregate_stream(stream, work, f"{work}/ck-b")  # brings no new record
+    assert _rows(stream_jobs.store_counts(spark, work)) == _rows(wire_jobs.batch_click_aggregation(spark, tiny_dir))
+
+
 def test_compaction_changes_no_answer(spark, small_dir):
     before = store_jobs.latest_counts(spark, small_dir)
     compacted = store_jobs.compact_store(spark, small_dir)
