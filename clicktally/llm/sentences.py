@@ -32,6 +32,9 @@ SENTENCES = 2
 WORDS = 20
 # A long sentence is cut before the word of the smallest hash among any so many.
 CUT_AMONG = 12
+# A place in a text is PLACE * characters + sentences before it; so is a length.
+PLACE = 1 << 31
+COUNTED = -1
 _END = re.compile(r"[.!?\u0964\u061f\u06d4]+\s+|[\u3002\uff01\uff1f\uff61]+\s*|\n+")
 # Thai, Lao, Burmese, Khmer, Chinese and Japanese set no blanks between words:
 # each letter, with the marks after it, counts as one.  So do 32 characters of
@@ -82,7 +85,10 @@ def sentence_runs(text: str, least: int = SENTENCES, words: int = WORDS) -> list
     those inside a passage cover all of its sentences.  A text with fewer than
     ``least`` sentences is one run if it has the words.
     """
-    pieces = list(_pieces(text))
+    return _runs_of(list(_pieces(text)), least, words)
+
+
+def _runs_of(pieces: list[tuple[str, int]], least: int, words: int) -> list[tuple[int, int, int]]:
     parts = [" ".join(piece.split()) for piece, _ in pieces]
     least = min(least, len(parts))
     upto = [0, *accumulate(n for _, n in pieces)]
@@ -93,32 +99,46 @@ def sentence_runs(text: str, least: int = SENTENCES, words: int = WORDS) -> list
 
 
 def _runs(least: int, words: int):
+    """Runs of all texts, and a row at ``COUNTED`` with the number of sentences of each.
+
+    Places hold characters and sentences in one number, see ``PLACE``.
+    """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            rows = [(key >> 64, key & (1 << 64) - 1, doc, at, size)
-                    for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"])
-                    for at, size, key in sentence_runs(text.as_py(), least, words)]
-            if rows:
-                high, low, doc, at, size = zip(*rows)
-                frame = pd.DataFrame({"anchor": np.array(high, np.uint64).view(np.int64),
-                                      "content": np.array(low, np.uint64).view(np.int64),
-                                      "doc_id": doc, "at": at, "size": size})
-                yield pa.RecordBatch.from_pandas(sifted(frame), preserve_index=False)
+            rows, counts = [], []
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                pieces = list(_pieces(text.as_py()))
+                places = [0, *accumulate(PLACE * len(piece) + 1 for piece, _ in pieces)]
+                rows += [(key >> 64, key & (1 << 64) - 1, doc, places[at], places[at + size] - places[at])
+                         for at, size, key in _runs_of(pieces, least, words)]
+                counts.append(len(pieces))
+            high, low, doc, at, size = zip(*rows) if rows else [()] * 5
+            frame = pd.DataFrame({"anchor": np.array(high, np.uint64).view(np.int64),
+                                  "content": np.array(low, np.uint64).view(np.int64),
+                                  "doc_id": np.array(doc, np.int64), "at": np.array(at, np.int64),
+                                  "size": np.array(size, np.int64)})
+            ids = batch["doc_id"].to_numpy()
+            # Rows of negative size are returned by ``compared`` as they are.
+            noted = pd.DataFrame({"anchor": ids, "content": 0, "doc_id": ids, "at": COUNTED, "size": -np.array(counts)})
+            yield pa.RecordBatch.from_pandas(pd.concat([sifted(frame), noted[noted["size"] < 0]]), preserve_index=False)
     return found
 
 
 def _kept(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Cut the spans out of each text; overlapping ones count once."""
     kept, number, removed = [], [], []
     for text, runs in zip(texts.to_pylist(), spans.to_pylist()):
-        parts = sentences(text or "")
-        covered = np.zeros(len(parts) + 1, dtype=np.int64)
-        for run in runs or ():
-            covered[run["at"]] += 1
-            covered[run["at"] + run["size"]] -= 1
-        gone = np.cumsum(covered)[:-1] > 0
-        kept.append(text if text is None else "".join(p for p, g in zip(parts, gone) if not g))
-        number.append(len(parts))
-        removed.append(int(gone.sum()))
+        known = {run["size"] for run in runs or () if run["at"] == COUNTED}
+        # Rows without an id, and those that share one with another text, were not counted apart.
+        number.append(known.pop() if len(known) == 1 else len(sentences(text or "")))
+        parts, gone, upto = [], 0, 0
+        for at, size in sorted((run["at"], run["size"]) for run in runs or () if run["at"] != COUNTED):
+            if at > upto:
+                parts.append(text[upto // PLACE:at // PLACE])
+            gone += max(0, at + size - max(at, upto)) % PLACE
+            upto = max(upto, at + size)
+        kept.append(text if text is None else "".join([*parts, text[upto // PLACE:]]))
+        removed.append(gone)
     return pa.StructArray.from_arrays(
         [pa.array(kept, pa.string()), pa.array(number, pa.int64()), pa.array(removed, pa.int64())],
         names=["text", "n_sentences", "n_removed"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
@@ -85,3 +87,27 @@ def test_long_sentences_are_removed_like_several(spark):
     assert kept[1] == kept[5] == kept[9] == ""
     assert len(kept[3].split()) <= 108 - 30 and set(kept[3].split()) >= set(texts[3].split()) - set(passage.split())
     assert len(kept[7]) <= 113 - 30 and set(kept[7]) >= set(texts[7]) - set(shared)
+
+
+def test_sentences_match_a_walk_over_made_up_ones(spark):
+    """Twelve words a sentence, so any two in a row are a run."""
+    rng = random.Random(12)
+    said = [" ".join("".join(rng.choice("abcdeu") for _ in range(6)) for _ in range(12)) + rng.choice([". ", "!\n"])
+            for _ in range(40)]
+    texts = {i: [rng.randrange(40) for _ in range(rng.choice([1, 3, 12, 30]))] for i in range(60)}
+    rows = [(i, "".join(said[n] for n in ns)) for i, ns in texts.items()]
+    found = sentences.without_repeated_sentences(
+        spark.createDataFrame([*rows, rows[7], (None, rows[8][1])], "doc_id long, text string").repartition(4))
+    seen, expected = set(), {}
+    for i, ns in texts.items():
+        gone = set()
+        for at, run in enumerate(zip(ns, ns[1:]) if len(ns) > 1 else []):
+            if run in seen:
+                gone |= {at, at + 1}
+            seen.add(run)
+        expected[i] = ("".join(said[n] for at, n in enumerate(ns) if at not in gone), len(ns), len(gone))
+    expected[None] = (rows[8][1], len(texts[8]), 0)
+    found = found.collect()
+    assert len(found) == 62
+    for r in found:
+        assert (r.text, r.n_sentences, r.n_removed) == expected[r.doc_id], r.doc_id
