@@ -16,14 +16,15 @@ from ..session import scratch_path
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, codec: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder of the shared scratch space and read it back.
 
     Later jobs then read fixed rows: a lost executor costs a re-read, never a
-    recomputation that could come out in another order.
+    recomputation that could come out in another order.  ``codec`` compresses
+    large tables in another way than the session does.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
