@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import sliced, stored
@@ -199,7 +199,7 @@ def filled(docs: Iterator[tuple[int, np.ndarray]], size: int = SEQUENCE) -> Iter
 
 
 def packed(docs: DataFrame, tokenizer_path: str | None = None, size: int = SEQUENCE,
-           keep_words: bool = False) -> DataFrame:
+           keep_words: bool = False, apart: bool = False) -> DataFrame:
     """Pieces of documents in sequences of ``size`` tokens.
 
     Per piece: doc_id, start (tokens of the document before it), length, ids
@@ -209,7 +209,9 @@ def packed(docs: DataFrame, tokenizer_path: str | None = None, size: int = SEQUE
     also when rows repeat.  Other columns are ignored.  The tokenizer file is
     read by every worker; by default it is ``TOKENIZER`` in $TOKENIZER_DIR.
     With ``keep_words`` workers remember words from task to task, which saves
-    time and takes up to some 200 MB each.
+    time and takes up to some 200 MB each.  With ``apart`` the curve is walked
+    once for the first copies of all documents, once for the second ones and so
+    on, so that a document that comes several times is spread over sequences.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     coded = stored(tokenised(docs, path, keep_words), "tokens")
@@ -230,7 +232,11 @@ def packed(docs: DataFrame, tokenizer_path: str | None = None, size: int = SEQUE
 
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     kinds = [pa.binary() if n == "ids" else pa.int64() for n in names]
-    tasks = max(1, math.ceil(total / TASK_TOKENS))
-    return (coded.select("curve", "doc_id", "width", "ids")
-            .repartitionByRange(tasks, "curve", "doc_id").sortWithinPartitions("curve", "doc_id")
+    tasks, place = max(1, math.ceil(total / TASK_TOKENS)), ["curve", "doc_id"]
+    if apart:
+        # Rows without a doc_id are copies if their tokens are equal.
+        same = Window.partitionBy("doc_id", F.xxhash64("ids")).orderBy("curve")
+        coded, place = coded.withColumn("copy", F.row_number().over(same)), ["copy", *place]
+    return (coded.select(*place, "width", "ids")
+            .repartitionByRange(tasks, *place).sortWithinPartitions(*place)
             .mapInArrow(pieces, ", ".join(f"{n} {'binary' if n == 'ids' else 'long'}" for n in names)))
