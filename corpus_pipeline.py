@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Tokenise and pack similar documents into common sequences."""
-    return packing.packed(docs)
+    """Tokenise and pack similar documents into common sequences, copies of one into different ones."""
+    return packing.packed(docs, apart=True)
 
 
 STAGES = [
