@@ -56,6 +56,8 @@ def load_clicks(clicks: DataFrame, path: str) -> dict[str, int]:
     arrived = first_arrivals(clicks.where(F.col("event_id").isNotNull()).select(
         "event_id", "ad_id", minute_of_ms("click_ts").alias("click_minute"),
         norm_country("country").alias("country"), *ARCHIVE_ORDER))
+    if last >= 0:  # read again below, to look up what the store knows
+        arrived = reliable(arrived)
     # Only the load's own ids are looked up; of an id's rows the earliest holds.
     known = first_arrivals(_complete(spark, path, "firsts", FIRSTS, last).drop("batch_id").join(
         arrived.select("event_id"), "event_id", "left_semi"))
