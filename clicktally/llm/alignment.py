@@ -27,6 +27,7 @@ PIECES = "piece_bpe_32k.model"
 # A worker forgets its aligned words once they hold this many characters.
 KNOWN_CHARS = 4_000_000
 SLICE_BYTES = 4_000_000
+ENCODED_AT_ONCE = 10_000
 
 # Neither tokenizer joins a character with a blank or line end after it, unless
 # that character is white space too.  White space is as Unicode defines it.
@@ -148,7 +149,9 @@ class Aligner:
         """(tokens of A, tokens of B, groups, their text, links) of each whole text."""
         cut = [_CUT.split(" " + t) if t else [] for t in texts]
         new = list({part for parts in cut for part in parts}.difference(self.known))
-        self.known.update(zip(new, self._align(new)))
+        for at in range(0, len(new), ENCODED_AT_ONCE):
+            some = new[at:at + ENCODED_AT_ONCE]
+            self.known.update(zip(some, self._align(some)))
         self.held += sum(map(len, new))
         for text, parts in zip(texts, cut):
             found = [self.known[part] for part in parts]
