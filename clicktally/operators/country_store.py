@@ -88,6 +88,11 @@ def _revised(spark: SparkSession, path: str, deltas: DataFrame, last: int) -> Da
             .where("_new").drop("_new"))
 
 
+def changes_since(spark: SparkSession, path: str, load: int) -> DataFrame:
+    """Keys whose count changed after the load of that number."""
+    return _complete(spark, path, "counts", COUNTS, last_load(spark, path)).where(F.col("batch_id") > load).select(*KEY)
+
+
 def country_counts(spark: SparkSession, path: str) -> DataFrame:
     """Current clicks per ad, minute and country; keys without clicks have no row."""
     versions = _complete(spark, path, "counts", COUNTS, last_load(spark, path))

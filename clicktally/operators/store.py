@@ -83,7 +83,7 @@ def compact(versions: DataFrame, output_path: str, files: int | None = None) ->
      .write.mode("errorifexists").parquet(output_path))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -92,7 +92,7 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 def ensure_store(spark: SparkSession, path: str) -> None:
     """Create an empty store at ``path`` (Parquet partitioned by day) if there is none."""
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         empty = spark.createDataFrame([], STORE_SCHEMA).withColumn(
             "click_date", F.lit(None).cast("date"))
         empty.write.partitionBy("click_date").parquet(path)
@@ -145,6 +145,15 @@ def with_written(spark: SparkSession, known: DataFrame, store_path: str) -> Data
     return known.select(*names).unionByName(read_store(spark, store_path).select(*names))
 
 
+def superseding(counts: DataFrame, versions: DataFrame) -> DataFrame:
+    """``counts`` and a 0 for every other key whose current count in ``versions`` is above 0.
+
+    Written as the newest versions they replace all of ``versions``.
+    """
+    gone = latest_counts(versions).select(*KEY).join(counts, KEY, "left_anti")
+    return counts.select(*KEY, "count").unionByName(gone.withColumn("count", F.lit(0).cast("bigint")))
+
+
 def publish_versions(spark: SparkSession, store_path: str, known: DataFrame, counts: DataFrame) -> DataFrame:
     """Append ``counts`` as the newest versions; returns exactly the rows appended.
 

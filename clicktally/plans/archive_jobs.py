@@ -19,6 +19,7 @@ from ..functions.timecols import (HOUR_US, MINUTE_MS, SECOND_US, floor_ts,
 from ..operators import counts as C
 from ..operators import ranking as R
 from ..operators.dedup import first_arrivals, ttl_dedup
+from ..operators.gaps import offset_gaps
 from ..operators.lateness import flag_late, lag_ms, not_too_far_ahead, split_late
 from ..operators.ordered import arrival_blocks, global_row_number, running_count_by_key, \
     running_total_by_time, BLOCK
@@ -315,8 +316,14 @@ def daily_ad_report(spark: SparkSession, base_dir: str, output: str | None = Non
     return write_and_read(report.withColumn("rank", place), path, ["click_date"], [*report.columns, "rank"])
 
 
+def raw_store_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Source records that the raw store lacks, to be looked at before a backfill lowers counts."""
+    return offset_gaps(click_archive(spark, base_dir))
+
+
 # Jobs this module offers, by name.
 JOBS = [
+    "raw_store_gaps",
     "daily_ad_report",
     "dedup_clicks",
     "minute_counts",

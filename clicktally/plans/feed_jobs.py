@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ..operators import ranking as R
 from ..operators import store as S
+from ..operators.ordered import arrival_blocks, global_row_number
+from ..schemas import TOP_N
 from ..session import reliable
 from ..sources import feeds as Feeds
 from ..sources.tables import count_feed, store, top_feed
@@ -123,31 +125,83 @@ def leaderboard_feed_check(spark: SparkSession, base_dir: str, n: int = 10,
         F.coalesce("store_size", F.lit(0)).alias("store_size"), "only_in_feed", "only_in_store")
 
 
-def restore_store_from_feed(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:
+def _changelog(spark: SparkSession, base_dir: str, feed_path: str | None) -> DataFrame:
+    """The count changelog with the corrections published at ``feed_path``, decoded."""
+    feed = count_feed(spark, base_dir)
+    if feed_path and S.path_exists(spark, f"{feed_path}/count_feed"):
+        feed = feed.unionByName(spark.read.schema(feed.schema).parquet(f"{feed_path}/count_feed"))
+    return Feeds.decode_count_feed(feed)
+
+
+def _with_stored(changelog: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every key of changelog and store: its greatest total, stored count and whether the store ``missed`` it."""
+    sent = F.max(F.struct("count", (-F.unix_seconds("broker_ts")).alias("at")))
+    totals = changelog.where("parsed").groupBy(*S.KEY).agg(sent.alias("_t"))
+    current = S.current_versions(versions).select(
+        *S.KEY, F.col("count").alias("stored_count"), F.unix_seconds("updated_at").alias("_written"))
+    missed = F.col("_written").isNull() | ((F.col("stored_count") < F.col("_t.count"))
+                                           & (F.col("_written") < -F.col("_t.at")))
+    return totals.join(current, S.KEY, "full").select(
+        *S.KEY, "stored_count", F.col("_t.count").alias("total"), F.coalesce(missed, F.lit(False)).alias("missed"))
+
+
+def restore_store_from_feed(spark: SparkSession, base_dir: str, store_path: str | None = None,
+                            feed_path: str | None = None) -> DataFrame:
     """Append the changelog's totals that the store missed; returns them with the counts before.
 
     The aggregator's totals only grow, so a key's greatest total holds.  It is
     restored if the store has no version of the key, or a lower count written
     before that total was first sent; later versions, such as backfills, stand.
     The rows go to ``store_path``, by default a new store, whose versions count too.
+    Corrections that were published at ``feed_path`` belong to the changelog.
     """
     path = output_path(spark, "restored-store", store_path)
-    sent = F.max(F.struct("count", (-F.unix_seconds("broker_ts")).alias("at")))
-    totals = (Feeds.decode_count_feed(count_feed(spark, base_dir)).where("parsed")
-              .groupBy(*S.KEY).agg(sent.alias("_t")))
     versions = S.with_written(spark, store(spark, base_dir), path)
-    current = S.current_versions(versions).select(
-        *S.KEY, F.col("count").alias("stored_count"), F.unix_seconds("updated_at").alias("_written"))
-    missed = F.col("_written").isNull() | ((F.col("stored_count") < F.col("_t.count"))
-                                           & (F.col("_written") < -F.col("_t.at")))
-    restored = reliable(totals.join(current, S.KEY, "left").where(missed)
-                        .select(*S.KEY, "stored_count", F.col("_t.count").alias("count")))
+    restored = reliable(_with_stored(_changelog(spark, base_dir, feed_path), versions).where("missed")
+                        .select(*S.KEY, "stored_count", F.col("total").alias("count")))
     S.publish_versions(spark, path, store(spark, base_dir), restored.select(*S.KEY, "count"))
     return restored
 
 
+def publish_count_corrections(spark: SparkSession, base_dir: str, start: dt.datetime = FEED_START,
+                              end: dt.datetime = FEED_END, feed_path: str | None = None,
+                              store_path: str | None = None, n: int = TOP_N) -> DataFrame:
+    """Send the changelog's consumers the totals of ``[start, end)`` that they hold wrongly.
+
+    A key's right count is the store's, or the total that
+    :func:`restore_store_from_feed` would restore.  Corrections are appended to
+    ``count_feed`` under ``feed_path``, numbered after all records of the
+    changelog, and the list of every minute they touch goes to ``top_feed``.
+    Returns the corrections with the counts held before; running the job again
+    on the same ``feed_path`` publishes nothing.
+    """
+    path = output_path(spark, "count-corrections", feed_path)
+    changelog = _changelog(spark, base_dir, path)
+    versions = store(spark, base_dir)
+    if store_path:
+        versions = S.with_written(spark, versions, store_path)
+    right = _feed_hours(_with_stored(changelog, versions), start, end).select(
+        *S.KEY, F.when(F.col("missed"), F.col("total")).otherwise(F.col("stored_count")).alias("count"))
+    held = Feeds.latest_feed_counts(changelog).withColumnRenamed("count", "held_count")
+    both = reliable(right.join(held, S.KEY, "left"))
+    wrong = both.where(F.coalesce("held_count", F.lit(0)) != F.col("count")).select(*S.KEY, "held_count", "count")
+
+    minutes = wrong.select("click_minute").distinct()
+    ranked = R.top_n_per(both.where("count > 0").join(minutes, "click_minute", "left_semi"), ["click_minute"], n)
+    # The changelog comes last, as it tells the next run what is done.
+    Feeds.top_feed_records(minutes.join(ranked, "click_minute", "left")).select("msg_key", "payload").write.mode(
+        "append").parquet(f"{path}/top_feed")
+    last = changelog.agg(F.max("kafka_offset")).first()[0] or 0
+    numbered = global_row_number(arrival_blocks(wrong, S.KEY), S.KEY, "_n")
+    Feeds.count_feed_records(numbered).select(
+        F.lit(0).alias("kafka_partition"), (F.lit(last) + F.col("_n")).alias("kafka_offset"),
+        F.current_timestamp().alias("broker_ts"), "msg_key", "payload").write.mode("append").parquet(f"{path}/count_feed")
+    return wrong
+
+
 # Jobs this module offers, by name.
 JOBS = [
+    "publish_count_corrections",
     "restore_store_from_feed",
     "decode_count_feed",
     "decode_top_feed",

@@ -64,11 +64,16 @@ def reconcile_counts(spark: SparkSession, base_dir: str, start: dt.datetime = AR
                      end: dt.datetime = ARCHIVE_END) -> DataFrame:
     """Served current counts against counts recomputed from the raw store."""
     served = _in_range(latest_counts(spark, base_dir), start, end)
-    recomputed = _in_range(minute_counts(spark, base_dir), start, end)
+    recomputed = recomputed_counts(spark, base_dir, start, end)
     diff = S.compare_counts(served, recomputed, "served_count", "recomputed_count", fill_zero=True)
     return diff.withColumn("diff", F.col("served_count") - F.col("recomputed_count"))
 
 
+def recomputed_counts(spark: SparkSession, base_dir: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Counts of the minutes in ``[start, end)`` from the raw store, late clicks included."""
+    return _in_range(minute_counts(spark, base_dir), start, end)
+
+
 def backfill_rows(spark: SparkSession, base_dir: str, versions: DataFrame, start: dt.datetime = ARCHIVE_START,
                   end: dt.datetime = ARCHIVE_END) -> DataFrame:
     """Recomputed counts for minutes in ``[start, end)``, with 0 for vanished keys.
@@ -77,11 +82,7 @@ def backfill_rows(spark: SparkSession, base_dir: str, versions: DataFrame, start
     ``versions`` is above 0 but that has no kept clicks gets a 0 row, which
     hides the stale count.
     """
-    recomputed = _in_range(minute_counts(spark, base_dir), start, end)
-    stale = _in_range(S.latest_counts(versions), start, end).select(*S.KEY)
-    vanished = (stale.join(recomputed.select(*S.KEY), S.KEY, "left_anti")
-                .withColumn("count", F.lit(0).cast("bigint")))
-    return recomputed.unionByName(vanished)
+    return S.superseding(recomputed_counts(spark, base_dir, start, end), _in_range(versions, start, end))
 
 
 def backfill_minute_counts(spark: SparkSession, base_dir: str, start: dt.datetime = ARCHIVE_START,

@@ -8,11 +8,11 @@ grace, count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.avro import encode_click
-from ..functions.timecols import epoch_ms, minute_of_ts
+from ..functions.timecols import HOUR_US, MINUTE_US, SECOND_US, epoch_ms, floor_ts, minute_of_ts, utc_date
 from ..operators import counts as C
 from ..operators import store as S
 from ..operators.dedup import ttl_dedup
@@ -113,6 +113,28 @@ def aggregator_health(spark: SparkSession, base_dir: str, ttl_ms: int = DEDUP_TT
         (epoch_ms("_last_arrival") - F.col("_seen_max")).alias("watermark_delay_ms"))
 
 
+def slo_error_budget(spark: SparkSession, base_dir: str, target: float = 0.99,
+                     max_delay_s: int = 60) -> DataFrame:
+    """How much of each UTC day's error budget is used up by the end of every hour.
+
+    A day may have a share of ``1 - target`` bad items.  ``drop`` counts records
+    that are invalid or too late, ``late`` those flagged late, and ``freshness``
+    stored counts whose current version came over ``max_delay_s`` after the minute.
+    """
+    records = aggregator_health(spark, base_dir)
+    bad = F.create_map(F.lit("drop"), F.col("invalid") + F.col("rejected_late"), F.lit("late"), F.col("late_flagged"))
+    served = records.select("ingest_minute", F.col("records").alias("total"), F.explode(bad).alias("objective", "bad"))
+    delay = F.unix_micros("updated_at") - F.unix_micros("click_minute") - F.lit(MINUTE_US)
+    stored = S.current_versions(store(spark, base_dir)).select(
+        "click_minute", F.lit(1).alias("total"), F.lit("freshness").alias("objective"),
+        (delay > F.lit(max_delay_s * SECOND_US)).cast("long").alias("bad"))
+    hours = (served.union(stored).groupBy("objective", floor_ts("ingest_minute", HOUR_US).alias("hour"))
+             .agg(F.sum("total").alias("total"), F.sum("bad").alias("bad")))
+    day = Window.partitionBy("objective", utc_date("hour"))
+    return hours.withColumn("budget_used", F.sum("bad").over(day.orderBy("hour"))
+                            / (F.lit(1 - target) * F.sum("total").over(day)))
+
+
 def upsert_minute_counts(spark: SparkSession, base_dir: str,
                          store_path: str | None = None) -> DataFrame:
     """Append the batch aggregator's counts to a store as the newest versions.
@@ -156,6 +178,7 @@ JOBS = [
     "validate_clicks",
     "batch_click_aggregation",
     "aggregator_health",
+    "slo_error_budget",
     "upsert_minute_counts",
     "encode_click_payloads",
 ]

@@ -156,10 +156,13 @@ def count_feed_records(changes: DataFrame) -> DataFrame:
 
 
 def top_feed_records(ranked: DataFrame) -> DataFrame:
-    """One leaderboard record per minute from rank rows (click_minute, rank, ad_id, count)."""
-    entry = F.struct("rank", F.struct(
+    """One leaderboard record per minute from rank rows (click_minute, rank, ad_id, count).
+
+    A minute whose only row has no rank gets an empty list.
+    """
+    entry = F.when(F.col("rank").isNotNull(), F.struct("rank", F.struct(
         F.col("ad_id").alias("adId"), iso_minute_text("click_minute").alias("clickMinute"),
-        F.col("count").cast("bigint").alias("count")).alias("e"))
+        F.col("count").cast("bigint").alias("count")).alias("e")))
     lists = (ranked.groupBy("click_minute")
              .agg(F.array_sort(F.collect_list(entry)).alias("_l")))
     key_text = iso_minute_text("click_minute")

@@ -69,15 +69,26 @@ def archived_clicks(records: DataFrame) -> DataFrame:
         F.col("kafka_offset").alias("src_offset"))
 
 
+def click_reason(max_ahead_ms: int = MAX_AHEAD_MS, arrival: str = "broker_ts") -> F.Column:
+    """The first failed rule of a decoded click, else ``valid``."""
+    return (F.when(is_blank("event_id") | is_blank("ad_id"), "blank_id")
+            .when(lag_ms(arrival) < F.lit(-max_ahead_ms), "future_time")
+            .otherwise("valid"))
+
+
 def validation_reason(topic: str = CLICK_TOPIC, max_ahead_ms: int = MAX_AHEAD_MS) -> F.Column:
     """The first failed rule of a decoded record, else ``valid``."""
     return (F.when(F.col("topic") != F.lit(topic), "wrong_topic")
             .when(F.col("payload").isNull(), "null_payload")
             .when(F.length("payload") == 0, "empty_payload")
             .when(~F.coalesce(F.col("decoded"), F.lit(False)), "undecodable")
-            .when(is_blank("event_id") | is_blank("ad_id"), "blank_id")
-            .when(lag_ms("broker_ts") < F.lit(-max_ahead_ms), "future_time")
-            .otherwise("valid"))
+            .otherwise(click_reason(max_ahead_ms)))
+
+
+def validate_decoded(clicks: DataFrame) -> DataFrame:
+    """Clicks that are decoded already, validated like those of :func:`validate_clicks`."""
+    return clicks.select("kafka_partition", "kafka_offset", click_reason().alias("reason"),
+                         F.col("broker_ts").alias("ingest_ts"), *CLICK_FIELDS)
 
 
 def validate_clicks(records: DataFrame, topic: str = CLICK_TOPIC,

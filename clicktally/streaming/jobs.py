@@ -14,12 +14,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timecols import HOUR_US
+from ..operators import store as S
 from ..operators.store import KEY, latest_counts
-from ..schemas import CLICK_FIELDS
-from ..session import scratch_path
+from ..plans.outputs import output_path
+from ..plans.store_jobs import ARCHIVE_END, ARCHIVE_START, recomputed_counts
+from ..schemas import CLICK_FIELDS, CLICK_TOPIC, STORE_SCHEMA
+from ..session import reliable, scratch_path
 from ..sources.tables import CLICK_ARCHIVE, CLICK_WIRE, COUNT_FEED, read_table
+from ..sources.wire import validate_decoded
 from . import pipelines as P
 from .sources import batches, folder_stream, table_stream
+from .trailing import latest_lists, trailing_top_stream
 
 SPLIT_AT = dt.datetime(2026, 3, 3, 3, tzinfo=dt.timezone.utc)
 _CLICK = "event_id string, ad_id string, click_ts long, user_id string, ip string, country string"
@@ -97,6 +103,61 @@ def stream_restart_check(spark: SparkSession, base_dir: str, split_at: dt.dateti
         *KEY, *(F.coalesce(c, F.lit(0)).alias(c) for c in ("restarted_count", "uninterrupted_count")))
 
 
+def _replay(spark: SparkSession, clicks: DataFrame, out: str, hours: int) -> DataFrame:
+    """Pass archived clicks to the aggregator in arrival order; returns the counts it stores.
+
+    Clicks land in one folder per ``hours`` hours of arrival and each folder
+    is one micro-batch.  A replay that was stopped goes on where it was: folders
+    that are complete stay, and records of a half-written one count once.
+    """
+    width = hours * HOUR_US
+    place = F.expr(f"unix_micros(ingest_ts) div {width}")
+    # As many as the archive has spans of arrival time, by the broker's clock.
+    spans = sorted(r[0] for r in clicks.select(place).distinct().collect())
+    for span in spans:
+        folder = f"{out}/landed/{span}"
+        if not S.path_exists(spark, f"{folder}/_SUCCESS"):
+            first, after = (F.timestamp_micros(F.lit(s * width)) for s in (span, span + 1))
+            clicks.where((F.col("ingest_ts") >= first) & (F.col("ingest_ts") < after)).write.mode("append").parquet(folder)
+        records = folder_stream(spark, f"{out}/landed/*", clicks.schema).select(
+            F.col("src_partition").alias("kafka_partition"), F.col("src_offset").alias("kafka_offset"),
+            F.lit(CLICK_TOPIC).alias("topic"), F.col("ingest_ts").alias("broker_ts"), *CLICK_FIELDS)
+        P.aggregate_stream(records, f"{out}/aggregator", f"{out}/checkpoint", validate=validate_decoded)
+    return store_counts(spark, f"{out}/aggregator")
+
+
+def stream_backfill_replay(spark: SparkSession, base_dir: str, start: dt.datetime = ARCHIVE_START,
+                           end: dt.datetime = ARCHIVE_END, store_path: str | None = None,
+                           workdir: str | None = None, hours: int = 24) -> DataFrame:
+    """Replay the clicks of ``[start, end)`` through the aggregator, beside a batch backfill.
+
+    The replay's counts become the newest versions of the store at
+    ``store_path``; keys of the range that it does not count get a 0.  With the
+    same ``workdir`` a stopped replay resumes.
+    """
+    out, target = workdir or scratch_path(spark, "backfill-replay"), output_path(spark, "replayed-store", store_path)
+    first, after = (int(t.timestamp() * 1000) for t in (start, end))
+    clicks = read_table(spark, base_dir, CLICK_ARCHIVE).where(
+        (F.col("click_ts") >= F.lit(first)) & (F.col("click_ts") < F.lit(after)))
+    counts = _replay(spark, clicks, out, hours)
+
+    def replaced(df: DataFrame) -> DataFrame:
+        return df.where((F.col("click_minute") >= F.lit(start)) & (F.col("click_minute") < F.lit(end)))
+
+    nothing = spark.createDataFrame([], STORE_SCHEMA)
+    held = replaced(S.with_written(spark, nothing, target))
+    S.publish_versions(spark, target, nothing, reliable(S.superseding(counts, held)))
+    both = S.latest_counts(replaced(S.read_store(spark, target))).withColumnRenamed("count", "stream_count").join(
+        recomputed_counts(spark, base_dir, start, end).withColumnRenamed("count", "batch_count"), KEY, "full")
+    return both.fillna(0, ["stream_count", "batch_count"]).withColumn(
+        "diff", F.col("stream_count") - F.col("batch_count"))
+
+
+def stream_trailing_top_ads(spark: SparkSession, base_dir: str, workdir: str | None = None) -> DataFrame:
+    """Most-clicked ads of the last 60 minutes, a list for every minute with clicks."""
+    return latest_lists(spark, _stream(spark, base_dir, CLICK_WIRE, trailing_top_stream, "trailing-top-ads", workdir))
+
+
 def stream_top_ads(spark: SparkSession, base_dir: str, workdir: str | None = None) -> DataFrame:
     """The aggregator's live leaderboards; returns each minute's final one."""
     return P.latest_leaderboards(spark, _aggregated(spark, base_dir, workdir))
@@ -132,6 +193,8 @@ JOBS = [
     "stream_minute_counts",
     "stream_click_aggregation",
     "stream_restart_check",
+    "stream_backfill_replay",
+    "stream_trailing_top_ads",
     "stream_top_ads",
     "stream_ingest_metrics",
     "stream_count_feed_latest",

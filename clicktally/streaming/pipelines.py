@@ -120,9 +120,10 @@ def new_records(batch: DataFrame, out_dir: str, number: int, key: list[str] = WI
     return fresh.drop("arrival_hour")
 
 
-def _validated(batch: DataFrame, out_dir: str, number: int) -> tuple[DataFrame, dict]:
+def _validated(batch: DataFrame, out_dir: str, number: int,
+               validate: Callable[[DataFrame], DataFrame] = Wire.validate_clicks) -> tuple[DataFrame, dict]:
     """Validate new records and set rejects apart in ``quarantine``; also their totals."""
-    rows = _cached(Wire.validate_clicks(new_records(batch, out_dir, number)))
+    rows = _cached(validate(new_records(batch, out_dir, number)))
     write_batch(Wire.quarantine(rows), f"{out_dir}/quarantine", number)
     readable = ~F.col("reason").isin(_UNREADABLE)
     lag = lag_ms()
@@ -225,17 +226,19 @@ def minute_count_stream(clicks: DataFrame, out_dir: str, checkpoint: str, ttl_ms
 
 
 def aggregate_stream(wire: DataFrame, out_dir: str, checkpoint: str, n: int = TOP_N,
-                     ttl_ms: int = DEDUP_TTL_MS) -> None:
+                     ttl_ms: int = DEDUP_TTL_MS,
+                     validate: Callable[[DataFrame], DataFrame] = Wire.validate_clicks) -> None:
     """The click aggregator: quarantine, dedup, counts, the store and both feeds.
 
     Each batch appends the revised totals to the versioned ``store`` and
     publishes them as ``count_feed``.  Every minute it touched is ranked anew
     over all of its ads and published as ``leaderboards`` and ``top_feed``.
     ``progress`` has each batch's processed, valid, kept and late records and
-    its last lag.
+    its last lag.  Records that hold decoded clicks need
+    :func:`~clicktally.sources.wire.validate_decoded` as ``validate``.
     """
     def handle(batch: DataFrame, number: int) -> dict:
-        rows, totals = _validated(batch, out_dir, number)
+        rows, totals = _validated(batch, out_dir, number, validate)
         kept = _kept(Wire.valid_clicks(rows), out_dir, number, WIRE_ORDER, ttl_ms)
         current, counted = _counted(kept, out_dir, number, WIRE_ORDER)
         changes = current.where("revised").drop("revised")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.store import _path_exists
+from ..operators.store import path_exists
 from ..sources.tables import table_path
 
 
@@ -48,7 +48,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int,
 def batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All micro-batch outputs under ``root`` with their ``batch_id``; empty if there are none."""
     full = f"{schema}, batch_id long"
-    if not _path_exists(spark, root):
+    if not path_exists(spark, root):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(root)
 
