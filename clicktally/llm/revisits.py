@@ -98,10 +98,11 @@ def resolved(records: DataFrame) -> DataFrame:
                       F.when(full, F.col("record_id")).alias("_response"))
               .dropDuplicates(["record_id"]))
     links = (latest_earlier(events, "_page", "time", "_response").where("_asks")
-             .select("record_id", F.col("_found").alias("source_id")))
+             # Revisits without a source go by their own id, so they do not meet in one task.
+             .select("record_id", F.col("_found").alias("source_id"), F.coalesce("_found", "record_id").alias("_to")))
     sources = (known.where(full).dropDuplicates(["record_id"])
-               .select(F.col("record_id").alias("source_id"), F.col("head").alias("_head"), F.col("body").alias("_body")))
-    pairs = known.where(asks).dropDuplicates(["record_id"]).join(links, "record_id").join(sources, "source_id", "left")
+               .select(F.col("record_id").alias("_to"), F.col("head").alias("_head"), F.col("body").alias("_body")))
+    pairs = known.where(asks).dropDuplicates(["record_id"]).join(links, "record_id").join(sources, "_to", "left")
 
     new, old = headers(F.col("head")), headers(F.col("_head"))
     tag = [F.regexp_replace(header(h, "etag"), "^W/", "") for h in (new, old)]
