@@ -142,7 +142,8 @@ def learn(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNet |
     # Windows are cut out first, so that no whole text is shuffled.
     windows = docs.where(usable).select("lang", "doc_id", order.alias("_order"), F.col("text").substr(
         start.cast("int"), F.lit(WINDOW)).alias("_window"))
-    sample = (windows.join(known, "lang").where(share)
+    # One row per language is less than the sample itself, which has many windows of each.
+    sample = (windows.join(F.broadcast(known), "lang").where(share)
               .withColumn("_n", F.row_number().over(
                   Window.partitionBy("lang").orderBy("_order", "doc_id")))
               .where(F.col("_n") <= per_language)
