@@ -30,6 +30,8 @@ TOKENIZER = "word_bpe_49k.json"
 FEATURES = 64
 DIMENSIONS = 3
 BITS = 16
+# At most so many tasks pack, however many tokens there are.
+MAX_TASKS = 20_000
 # Tokens that one task packs, and the words whose ids a task remembers.
 TASK_TOKENS = 4_000_000
 KNOWN_WORDS = 1_200_000
@@ -232,7 +234,8 @@ def packed(docs: DataFrame, tokenizer_path: str | None = None, size: int = SEQUE
 
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     kinds = [pa.binary() if n == "ids" else pa.int64() for n in names]
-    tasks, place = max(1, math.ceil(total / TASK_TOKENS)), ["curve", "doc_id"]
+    # A task holds few tokens at a time, so tasks grow once there are very many.
+    tasks, place = min(MAX_TASKS, max(1, math.ceil(total / TASK_TOKENS))), ["curve", "doc_id"]
     if apart:
         # Rows without a doc_id are copies if their tokens are equal.
         same = Window.partitionBy("doc_id", F.xxhash64("ids")).orderBy("curve")
