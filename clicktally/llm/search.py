@@ -1,13 +1,16 @@
 """Exact top-k search by inner product, as tiled matrix products.
 
-Queries are dealt into blocks and candidates into shards.  Every (block,
-shard) tile is one matrix product that keeps each query's best k; the partial
-lists are then merged in a tree, ``FAN_IN`` shards at a time.
+Candidates are dealt into shards that fit a task's memory, and every shard
+gets all queries after its candidates.  So a task holds its shard as tiles and
+lets the queries pass in blocks: each (block, tile) pair is one matrix product
+that keeps every query's best k.  The lists are merged in the task, then in a tree,
+``FAN_IN`` shards at a time.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,6 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FAN_IN = 16
+# Components of a shard's vectors, eight bytes each, and rows of a tile.
+SHARD_VALUES = 1 << 24
+TILE_ROWS = 4096
 LONG = np.iinfo(np.int64)
 
 
@@ -58,8 +64,15 @@ def tile_top(query_ids, q, cand_ids, c, k: int) -> pd.DataFrame:
     return pd.concat(parts, ignore_index=True)
 
 
+def shard_top(query_ids, q, tiles: list, k: int) -> pd.DataFrame:
+    """The best ``k`` candidates of each query over all tiles of a shard."""
+    found = pd.concat([tile_top(query_ids, q, ids, c, k) for ids, c in tiles])
+    found = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+    return found.groupby("query_id").head(k)
+
+
 def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0,
-                block_rows: int = 2048, shard_rows: int = 4096) -> DataFrame:
+                block_rows: int = 2048, shard_rows: int | None = None) -> DataFrame:
     """Each query's ``k`` highest inner products over all other vectors.
 
     ``vectors`` has ``vec_id`` and ``embedding``; other columns are ignored.
@@ -75,31 +88,41 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, scale: float =
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v)
                       & (F.abs(v) < F.lit(float("inf"))))
     x = x.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
-    rows, queries = x.agg(F.count(F.lit(1)), F.count_if("_query")).first()
-    shards, blocks = max(1, math.ceil(rows / shard_rows)), max(1, math.ceil(queries / block_rows))
-
-    def dealt(n: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    cands = x.select("vec_id", "embedding", dealt(shards).alias("shard"), every(blocks).alias("block"))
-    # Renamed throughout, as both sides of the cogroup come from one table.
-    asked = x.where("_query").select(
-        F.col("vec_id").alias("query_id"), F.col("embedding").alias("asked"),
-        dealt(blocks).alias("query_block"), every(shards).alias("to_shard"))
-
-    def best(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"shard": [], "query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        left, right = left.drop_duplicates("query_id"), right.drop_duplicates("vec_id").sort_values("vec_id")
-        out = tile_top(left.query_id.to_numpy(), _matrix(left.asked, scale),
-                       right.vec_id.to_numpy(), _matrix(right.embedding, scale), k)
-        return out.assign(shard=key[0])
-
-    top = (asked.groupBy("to_shard", "query_block").cogroup(cands.groupBy("shard", "block"))
-           .applyInPandas(best, "shard long, query_id long, vec_id long, score long"))
+    rows, values = x.agg(F.count(F.lit(1)), F.sum(F.size("embedding"))).first()
+    # Small tables are spread over all cores, in whole tiles.
+    spread = min(x.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / TILE_ROWS))
+    shards = max(1, math.ceil(rows / shard_rows) if shard_rows else max(spread, math.ceil((values or 0) / SHARD_VALUES)))
+
+    cands = x.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"),
+                     F.lit(False).alias("asks"), "vec_id", "embedding")
+    asked = x.where("_query").select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
+                                     F.lit(True).alias("asks"), "vec_id", "embedding")
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tiles, place, last = [], None, None
+        for batch in batches:
+            for key, part in batch.groupby(["shard", "asks"]):
+                if place is None or key[0] != place[0]:
+                    tiles = []
+                part = part.drop_duplicates("vec_id")
+                if key == place:  # rows of one id may lie in two batches
+                    part = part[part.vec_id != last]
+                if part.empty:
+                    continue
+                place, last = key, part.vec_id.iloc[-1]
+                step = block_rows if key[1] else TILE_ROWS
+                for at in range(0, len(part), step):
+                    some = part.iloc[at:at + step]
+                    ids, matrix = some.vec_id.to_numpy(), _matrix(some.embedding, scale)
+                    if not key[1]:
+                        tiles.append((ids, matrix))
+                    elif tiles:
+                        yield shard_top(ids, matrix, tiles, k).assign(shard=key[0])
+
+    # The order brings a shard's candidates before its queries, and rows of one id together.
+    top = (cands.union(asked).repartitionById(shards, F.col("shard"))
+           .sortWithinPartitions("shard", "asks", "vec_id", "embedding")
+           .mapInPandas(best, "query_id long, vec_id long, score long, shard long"))
     order = [F.desc("score"), "vec_id"]
     while shards > FAN_IN:
         shards = math.ceil(shards / FAN_IN)
