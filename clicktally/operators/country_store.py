@@ -93,9 +93,14 @@ def changes_since(spark: SparkSession, path: str, load: int) -> DataFrame:
     return _complete(spark, path, "counts", COUNTS, last_load(spark, path)).where(F.col("batch_id") > load).select(*KEY)
 
 
-def country_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Current clicks per ad, minute and country; keys without clicks have no row."""
+def country_counts(spark: SparkSession, path: str, dates: DataFrame | None = None) -> DataFrame:
+    """Current clicks per ad, minute and country; keys without clicks have no row.
+
+    With ``dates`` only minutes of each ``click_date`` in it are read.
+    """
     versions = _complete(spark, path, "counts", COUNTS, last_load(spark, path))
+    if dates is not None:
+        versions = versions.join(dates, "click_date", "left_semi")
     return (versions.groupBy(*KEY).agg(F.max_by("count", "batch_id").alias("count"))
             .where(F.col("count") > 0))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timecols import MINUTE_US
+from ..functions.timecols import MINUTE_US, utc_date
 from ..operators import country_store as CS
 from ..operators.ranking import top_n_per
 from ..schemas import TOP_N
@@ -58,7 +58,10 @@ def trailing_top_stream(wire: DataFrame, out_dir: str, checkpoint: str, minutes:
             return
         known = F.col("click_minute").isNotNull()
         changed = CS.changes_since(spark, store, -1 if listed is None else listed).where(known)
-        counts = CS.country_counts(spark, store).where(known).groupBy("ad_id", "click_minute").agg(
+        # Windows reach so many days beyond a changed minute at most.
+        days, date = -(-minutes // 1440), utc_date("click_minute")
+        dates = changed.select(F.explode(F.sequence(F.date_sub(date, days), F.date_add(date, days))).alias("click_date"))
+        counts = CS.country_counts(spark, store, dates.distinct()).where(known).groupBy("ad_id", "click_minute").agg(
             F.sum("count").alias("count"))
         write_batch(revised_lists(reliable(counts), changed, minutes, n), f"{out_dir}/lists", loaded)
 
