@@ -28,10 +28,11 @@ from .common import sliced, stored
 WORDS = 2048
 GROUPS = 32
 BLOCK_BYTES = 16_000_000
-# Training reads a new share of the training documents in each round.
+# Every round of training reads a share of its own; together they are all training documents.
 ROUNDS = 4
-SHARE = 32
 TASK_TOKENS = 400_000
+# A task averages so many results at most before the last step.
+AVERAGED_AT_ONCE = 64
 SCORED_TOKENS = 2_000_000
 # The word that ends every document.  No word of a text is empty.
 END = ""
@@ -145,24 +146,24 @@ def encoded(found: DataFrame, counts: DataFrame, known: Vocabulary) -> DataFrame
 
 
 def learn(coded: DataFrame, known: Vocabulary) -> recurrent.Params:
-    """Train on a share of all training documents, which grows with the corpus.
+    """Train on all training documents, each of them once.
 
     In every round tasks train side by side, each on documents of its own and
     from the same parameters, and their results are averaged.
     """
     p = recurrent.fresh(known.counts, WORDS)
-    mine = coded.where(~F.col("held_out")).withColumn("_part", F.pmod(F.xxhash64(F.lit("learn"), "doc_id"), F.lit(SHARE)))
-    sizes = {r._part: r.n for r in mine.where(F.col("_part") < ROUNDS).groupBy("_part").agg(
+    mine = coded.where(~F.col("held_out")).withColumn("_part", F.pmod(F.xxhash64(F.lit("learn"), "doc_id"), F.lit(ROUNDS)))
+    sizes = {r._part: r.n for r in mine.groupBy("_part").agg(
         F.sum("n_tokens").alias("n")).collect()}
     for part, tokens in sorted(sizes.items()):
         tasks = -(-tokens // TASK_TOKENS)
         docs = mine.where(F.col("_part") == part).select("doc_id", "ids").repartition(tasks, "doc_id")
-        p = _averaged(docs.sortWithinPartitions("doc_id", "ids"), p, known.end)
+        p = _averaged(docs.sortWithinPartitions("doc_id", "ids"), tasks, p, known.end)
     return p
 
 
-def _averaged(docs: DataFrame, p: recurrent.Params, end: int) -> recurrent.Params:
-    """Parameters after each partition trained from ``p``, averaged by tokens."""
+def _averaged(docs: DataFrame, tasks: int, p: recurrent.Params, end: int) -> recurrent.Params:
+    """Parameters after each of the ``tasks`` partitions trained from ``p``, averaged by tokens."""
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [np.frombuffer(x, "<u2") for b in batches for x in b["ids"].to_pylist()]
         if rows:
@@ -188,8 +189,10 @@ def _averaged(docs: DataFrame, p: recurrent.Params, end: int) -> recurrent.Param
             names=["name", "weight", "value"])
 
     columns = "name string, weight long, value binary"
-    means = (docs.mapInArrow(trained, columns).repartition(len(p), "name")
-             .mapInArrow(summed, columns).collect())
+    results = docs.mapInArrow(trained, columns)
+    if tasks > AVERAGED_AT_ONCE:
+        results = results.repartition(-(-tasks // AVERAGED_AT_ONCE)).mapInArrow(summed, columns)
+    means = results.repartition(len(p), "name").mapInArrow(summed, columns).collect()
     return {r.name: np.frombuffer(r.value, "<f4").reshape(p[r.name].shape).copy() for r in means}
 
 

@@ -60,6 +60,19 @@ def test_context_tells_more_than_frequency(spark):
     assert better >= 0.99 * len(held) and gain > 0.2  # knowing the language gives log10(2) a word
 
 
+def test_every_training_document_is_learned_from_once(spark, monkeypatch):
+    read = []
+
+    def averaged(docs, tasks, p, end):
+        read.extend(r.doc_id for r in docs.select("doc_id").collect())
+        return p
+
+    monkeypatch.setattr(likelihood, "_averaged", averaged)
+    docs = spark.range(200).selectExpr("id AS doc_id", "concat('made up text ', id) AS text")
+    likelihood.likelihoods(docs, F.col("doc_id") % 5 == 1)
+    assert sorted(read) == [i for i in range(200) if i % 5 != 1]
+
+
 @pytest.fixture(scope="module")
 def model():
     rng = np.random.default_rng(4)
