@@ -5,8 +5,7 @@ of each ends at the same byte, the text falls into groups, and the two tokens
 that end there are linked.  Over a corpus, the links of a token show which
 tokens of the other vocabulary stand for it.
 
-Tokens are placed by the spans that the tokenizers report.  A span cannot cut a
-character, so tokens that hold part of one are placed by their own bytes.
+Tokens are placed by their own bytes, which add up to the text's.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -64,9 +64,8 @@ class Aligner:
         for token, i in self.a.get_vocab().items():
             self.bytes_a[i] = bytes(letters[c] for c in token)
         size = self.b.get_piece_size()
-        self.single = [self.b.is_byte(i) for i in range(size)]
-        self.bytes_b = [bytes([int(p[3:5], 16)]) if single else p.replace("▁", " ").encode()
-                        for p, single in zip(map(self.b.id_to_piece, range(size)), self.single)]
+        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
+                        for i, p in enumerate(map(self.b.id_to_piece, range(size)))]
         self.pairs = self._possible_pairs()
         self.known: dict[str, tuple | None] = {}
         self.held = 0
@@ -90,46 +89,23 @@ class Aligner:
                 found.update(a * size + b for a in ids_a.get(token[k:], ()) for b in own)
         return np.array(sorted(found), np.int64)
 
-    def _ends_a(self, part: str, coded) -> list[int]:
-        """Byte at which each token of A ends."""
-        if part.isascii():
-            return [end for _, end in coded.offsets]
-        edge = [0]
-        for c in part:
-            edge.append(edge[-1] + len(c.encode("utf-8", "surrogatepass")))
-        ends, at = [], 0
-        starts = [start for start, _ in coded.offsets[1:]] + [len(part)]
-        for i, (_, end), after in zip(coded.ids, coded.offsets, starts):
-            at = edge[end] if after >= end else at + len(self.bytes_a[i])
-            ends.append(at)
-        return ends
-
-    def _ends_b(self, pieces: list, lead: int) -> list[int]:
-        """Byte at which each token of B ends, ``lead`` bytes into the part."""
-        ends, at = [], 0
-        for i, end in pieces:
-            at = at + 1 if self.single[i] else end + lead
-            ends.append(at)
-        return ends
-
     def _align(self, parts: list[str]) -> list[tuple | None]:
         """(groups, links, tokens of A, tokens of B, number of groups) of each part.
 
         None where a tokenizer's tokens don't give the part's bytes back.
         """
         lead = [part[:1] == " " for part in parts]  # B sets a blank before every text
-        coded_b = self.b.encode([p[x:] for p, x in zip(parts, lead)], return_type="proto", num_threads=1)
+        coded_b = self.b.encode([p[x:] for p, x in zip(parts, lead)], out_type=int, num_threads=1)
         out, keys, size = [], [], len(self.bytes_b)
         for part, x, a, b in zip(parts, lead, self.a.encode_batch(parts, add_special_tokens=False), coded_b):
-            pieces = [(p.id, p.end) for p in b.pieces][0 if x else 1:]
-            ids_a, ids_b, raw = a.ids, [i for i, _ in pieces], part.encode("utf-8", "surrogatepass")
-            if (b"".join([self.bytes_a[i] for i in ids_a]) != raw
-                    or b"".join([self.bytes_b[i] for i in ids_b]) != raw):
+            ids_a, ids_b, raw = a.ids, b if x else b[1:], part.encode("utf-8", "surrogatepass")
+            tokens_a, tokens_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
+            if b"".join(tokens_a) != raw or b"".join(tokens_b) != raw:
                 out.append(None)
                 continue
-            place = {end: k for k, end in enumerate(self._ends_b(pieces, x), 1)}
+            place = {end: k for k, end in enumerate(accumulate(map(len, tokens_b)), 1)}
             groups, i, j = [], 0, 0
-            for k, end in enumerate(self._ends_a(part, a), 1):
+            for k, end in enumerate(accumulate(map(len, tokens_a)), 1):
                 m = place.get(end)
                 if m:
                     groups.append(",".join(map(str, ids_a[i:k])) + "|" + ",".join(map(str, ids_b[j:m])))
