@@ -58,11 +58,13 @@ def load_clicks(clicks: DataFrame, path: str) -> dict[str, int]:
         norm_country("country").alias("country"), *ARCHIVE_ORDER))
     if last >= 0:  # read again below, to look up what the store knows
         arrived = reliable(arrived)
-    # Only the load's own ids are looked up; of an id's rows the earliest holds.
-    known = first_arrivals(_complete(spark, path, "firsts", FIRSTS, last).drop("batch_id").join(
-        arrived.select("event_id"), "event_id", "left_semi"))
+    known = _complete(spark, path, "firsts", FIRSTS, last).drop("batch_id")
+    if last >= 0:
+        # Only the load's own ids are looked up.  They are too many for a copy in every task.
+        known = known.join(arrived.select("event_id").hint("merge"), "event_id", "left_semi")
+    known = first_arrivals(known)  # of an id's rows the earliest holds
     before = known.select("event_id", F.struct(*KEY).alias("_key"), F.struct(*ARCHIVE_ORDER).alias("_at"))
-    changed = reliable(arrived.join(before, "event_id", "left").where(
+    changed = reliable(arrived.join(before.hint("merge"), "event_id", "left").where(
         F.col("_at").isNull() | (F.struct(*ARCHIVE_ORDER) < F.col("_at"))))
     gained = changed.select(*KEY, F.lit(1).alias("n"))
     lost = changed.where(F.col("_at").isNotNull()).select("_key.*", F.lit(-1).alias("n"))
@@ -75,13 +77,23 @@ def load_clicks(clicks: DataFrame, path: str) -> dict[str, int]:
     return {"new": new, "moved": total - new}
 
 
+def _newest(versions: DataFrame, *more: str) -> DataFrame:
+    """Current count of every key.
+
+    A load holds a key once, so versions meet in the shuffle only: collecting
+    them before it would keep all keys of an input split in memory.
+    """
+    key = [*KEY, *more]
+    return versions.repartition(*key).groupBy(*key).agg(F.max_by("count", "batch_id").alias("count"))
+
+
 def _revised(spark: SparkSession, path: str, deltas: DataFrame, last: int) -> DataFrame:
     """Absolute counts of the keys that ``deltas`` changes; only their dates are read."""
     deltas = deltas.withColumn("click_date", utc_date("click_minute"))
     stored = _complete(spark, path, "counts", COUNTS, last)
     dates = deltas.select(F.col("click_date").alias("_date")).distinct()
     stored = stored.join(dates, F.col("click_date").eqNullSafe(F.col("_date")), "left_semi")
-    now = stored.groupBy(*KEY, "click_date").agg(F.max_by("count", "batch_id").alias("n"))
+    now = _newest(stored, "click_date").withColumnRenamed("count", "n")
     # Grouping, unlike a join, also brings null countries and minutes together.
     return (deltas.withColumn("_new", F.lit(True)).unionByName(now.withColumn("_new", F.lit(False)))
             .groupBy(*KEY, "click_date").agg(F.sum("n").alias("count"), F.max("_new").alias("_new"))
@@ -101,8 +113,7 @@ def country_counts(spark: SparkSession, path: str, dates: DataFrame | None = Non
     versions = _complete(spark, path, "counts", COUNTS, last_load(spark, path))
     if dates is not None:
         versions = versions.join(dates, "click_date", "left_semi")
-    return (versions.groupBy(*KEY).agg(F.max_by("count", "batch_id").alias("count"))
-            .where(F.col("count") > 0))
+    return _newest(versions).where(F.col("count") > 0)
 
 
 def stored_trailing_count(spark: SparkSession, path: str, ad_id: str, minutes: int, as_of: dt.datetime,

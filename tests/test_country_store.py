@@ -83,3 +83,11 @@ def test_a_failed_load_is_never_read(spark, path, monkeypatch):
     assert stored(spark, path) == before
     assert CS.load_clicks(spark.createDataFrame(LATER[-1:], CLICK), path) == {"new": 1, "moved": 0}
     assert CS.load_clicks(spark.createDataFrame(LATER, CLICK), path) == {"new": 1, "moved": 2}
+
+
+def test_versions_are_shuffled_before_they_are_gathered(spark):
+    path = tempfile.mkdtemp(prefix="country-") + "/store"
+    CS.load_clicks(spark.createDataFrame(ROWS, CLICK), path)
+    plan = CS.country_counts(spark, path)._jdf.queryExecution().sparkPlan().toString()
+    # Parents come first: no aggregate may hold the keys of a whole input split.
+    assert plan.rindex("Aggregate") < plan.index("Exchange")
