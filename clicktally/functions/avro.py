@@ -6,7 +6,7 @@ string is a zig-zag varint byte length followed by its UTF-8 bytes.
 Encoding is built from JVM expressions only (hex pieces of the varints,
 then ``unhex``), so it runs inside whole-stage code generation.  Decoding
 walks variable-length fields one after another.  ``decode_click`` does it
-in an Arrow-batched pandas UDF (the faster path measured);
+for a whole Arrow batch at a time (the faster path measured);
 ``decode_click_columns`` does it with JVM higher-order functions only.
 """
 
@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from ..schemas import CLICK_FIELDS
 
@@ -106,19 +108,65 @@ _DECODED_TYPE = T.StructType(
        for c, t in zip(CLICK_FIELDS, CLICK_WIRE_TYPES)])
 
 
-@pandas_udf(_DECODED_TYPE)
-def decode_click(payload: pd.Series) -> pd.DataFrame:
+def _varints(data: np.ndarray, at: np.ndarray, end: np.ndarray, ok: np.ndarray) -> np.ndarray:
+    """Read a zig-zag varint of each record at ``at``, which moves on; clears ``ok`` where it ends early."""
+    acc, todo = np.zeros(len(at), "u8"), np.flatnonzero(ok)
+    for i in range(10):
+        short = at[todo] >= end[todo]
+        ok[todo[short]] = False
+        todo = todo[~short]
+        byte = data[at[todo]].astype("u8")
+        acc[todo] |= (byte & np.uint64(0x7F)) << np.uint64(7 * i)
+        at[todo] += 1
+        todo = todo[byte >= 0x80]
+        if not len(todo):
+            break
+    ok[todo] = False
+    return (acc >> np.uint64(1)).view("i8") ^ -(acc & np.uint64(1)).view("i8")
+
+
+def _cut(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Array:
+    """Strings of ``size`` bytes from ``start`` on."""
+    ends = np.concatenate([[0], np.cumsum(size)])
+    place = np.arange(ends[-1]) + np.repeat(start - ends[:-1], size)
+    return pa.Array.from_buffers(pa.large_string(), len(size), [
+        None, pa.py_buffer(ends.astype("i8")), pa.py_buffer(data[place])]).cast(pa.string())
+
+
+def decode_data(payload: pa.Array) -> pa.StructArray:
+    """Decode many datums field by field, each as :func:`decode_datum` does."""
+    payload = payload.cast(pa.large_binary())
+    bounds = np.frombuffer(payload.buffers()[1], "i8")[payload.offset:payload.offset + len(payload) + 1]
+    data = np.frombuffer(payload.buffers()[2] or b"", "u1")
+    at, end = bounds[:-1].copy(), bounds[1:]
+    ok = payload.is_valid().to_numpy(zero_copy_only=False).copy()
+    wide = np.concatenate([[0], np.cumsum(data >= 0x80)])
+    read = []
+    for typ in CLICK_WIRE_TYPES:
+        value = _varints(data, at, end, ok)
+        if typ == _LONG:
+            read.append((value, None))
+            continue
+        ok &= (value >= 0) & (value <= end - at)
+        size = np.where(ok, value, 0)
+        # Only text beyond ASCII can be invalid.
+        for i in np.flatnonzero(wide[at + size] > wide[at]):
+            try:
+                data[at[i]:at[i] + size[i]].tobytes().decode("utf-8")
+            except UnicodeDecodeError:
+                ok[i] = False
+        read.append((at.copy(), size))
+        at += size
+    lost = pa.array(~ok)
+    fields = [pa.array(x, mask=~ok) if size is None else
+              pc.if_else(lost, pa.scalar(None, pa.string()), _cut(data, x, np.where(ok, size, 0))) for x, size in read]
+    return pa.StructArray.from_arrays([pa.array(ok), *fields], names=["decoded", *CLICK_FIELDS])
+
+
+@arrow_udf(_DECODED_TYPE)
+def decode_click(payload: pa.Array) -> pa.Array:
     """Arrow-batched decode of click payloads into (decoded, six fields)."""
-    rows = [decode_datum(p) for p in payload]
-    ok = [r is not None for r in rows]
-    cols = {"decoded": ok}
-    for i, name in enumerate(CLICK_FIELDS):
-        vals = [r[i] if r is not None else None for r in rows]
-        if name == "click_ts":
-            cols[name] = pd.array(vals, dtype="Int64")
-        else:
-            cols[name] = vals
-    return pd.DataFrame(cols)
+    return decode_data(payload)
 
 
 def _decode_steps_sql(bytes_col: str, size_col: str, payload_col: str) -> str:

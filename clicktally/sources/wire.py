@@ -19,7 +19,7 @@ from ..schemas import CLICK_FIELDS, CLICK_TOPIC, MAX_AHEAD_MS
 def with_decoded(records: DataFrame, method: str = "arrow") -> DataFrame:
     """Add the decode result and the six click fields (null when not decoded).
 
-    ``method="arrow"`` (the default) decodes in an Arrow-batched pandas UDF;
+    ``method="arrow"`` (the default) decodes whole Arrow batches in Python;
     ``"sql"`` uses JVM expressions only, for clusters without Python
     workers.  Both give the same rows; on the test tables the Arrow path
     measured about twice as fast, as the SQL walk runs interpreted lambdas.

@@ -29,6 +29,39 @@ def _ends(minutes: int):
         F.unix_micros("click_minute") + i.cast("long") * F.lit(MINUTE_US)))).alias("click_minute")
 
 
+def _block(width: int):
+    """Number of the block of ``width`` minutes that holds ``click_minute``."""
+    return F.floor(F.unix_micros("click_minute") / F.lit(MINUTE_US * width))
+
+
+def contenders(counts: DataFrame, held: DataFrame, minutes: int, n: int) -> DataFrame:
+    """Clicks per ad and list minute of ``held``, for every ad that can be on a list.
+
+    Lists of one block of minutes are judged together.  Clicks that all of their
+    windows hold are sure, those that some window holds are possible.  An ad with
+    fewer possible clicks than ``n`` ads have for sure is on none of the lists, so
+    only the others are counted minute by minute.
+    """
+    width = max(1, minutes // 6)
+    reach = F.explode(F.sequence(F.lit(0), F.lit((width + minutes - 2) // width))).alias("_back")
+    sure = (F.col("_back") * width >= width - 1) & (F.col("_back") * width <= minutes - width)
+    listed = held.select(_block(width).alias("_list")).distinct()
+    bounds = (counts.groupBy("ad_id", _block(width).alias("_block")).agg(F.sum("count").alias("n"))
+              .select("*", reach).withColumn("_list", F.col("_block") + F.col("_back"))
+              .join(listed, "_list", "left_semi").groupBy("_list", "ad_id")
+              .agg(F.sum("n").alias("possible"), F.sum(F.when(sure, F.col("n")).otherwise(0)).alias("count")))
+    bounds = reliable(bounds)
+    least = (top_n_per(bounds, ["_list"], n).where(F.col("rank") == n)
+             .select("_list", F.col("count").alias("_least")))
+    able = reliable(bounds.join(least, "_list", "left").where(
+        F.col("_least").isNull() | (F.col("possible") >= F.col("_least"))).select("_list", "ad_id"))
+    near = able.select("ad_id", reach, "_list").select("ad_id", (F.col("_list") - F.col("_back")).alias("_block"))
+    return (counts.withColumn("_block", _block(width)).join(near.distinct(), ["ad_id", "_block"], "left_semi")
+            .select("ad_id", "count", _ends(minutes)).withColumn("_list", _block(width))
+            .join(able, ["_list", "ad_id"], "left_semi").join(held, "click_minute", "left_semi")
+            .groupBy("click_minute", "ad_id").agg(F.sum("count").alias("count")))
+
+
 def revised_lists(counts: DataFrame, changed: DataFrame, minutes: int, n: int) -> DataFrame:
     """New lists for every window that holds one of the ``changed`` minutes.
 
@@ -36,10 +69,8 @@ def revised_lists(counts: DataFrame, changed: DataFrame, minutes: int, n: int) -
     click itself; one that no longer does gets a row without a rank.
     """
     due = changed.select("click_minute").distinct().select(_ends(minutes)).distinct()
-    held = due.join(counts.select("click_minute"), "click_minute", "left_semi")
-    totals = (counts.select("ad_id", "count", _ends(minutes)).join(held, "click_minute", "left_semi")
-              .groupBy("click_minute", "ad_id").agg(F.sum("count").alias("count")))
-    ranked = top_n_per(totals, ["click_minute"], n)
+    held = due.join(counts.select("click_minute").distinct(), "click_minute", "left_semi")
+    ranked = top_n_per(contenders(counts, held, minutes, n), ["click_minute"], n)
     emptied = changed.select("click_minute").distinct().join(counts, "click_minute", "left_anti")
     return ranked.select("click_minute", "rank", "ad_id", "count").unionByName(emptied, allowMissingColumns=True)
 

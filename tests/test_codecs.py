@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clicktally.functions.avro import decode_datum, encode_click
+from clicktally.functions.avro import decode_data, decode_datum, encode_click
 from clicktally.schemas import CLICK_FIELDS, CLICK_SCHEMA
 from clicktally.sources import feeds as Feeds
 from clicktally.sources import wire as Wire
@@ -42,6 +43,18 @@ def test_decode_rejects_bad_payloads():
     assert decode_datum(b'{"event_id": "e1"}') is None
 
 
+def test_batches_decode_as_single_payloads_do():
+    good = bytes.fromhex(KNOWN_HEX)
+    # Made-up payloads: every cut of a good one, and every byte of it damaged in turn.
+    damaged = [good[:i] + bytes([b]) + good[i + 1:] for i in range(len(good)) for b in (0, 1, 127, 128, 255)]
+    payloads = [None, b"", good + b"\x00trailing", b"\xff" * 12, *(good[:i] for i in range(len(good))), *damaged]
+    payloads.append("\x04é".encode() + good[3:])
+    for array in (pa.array(payloads, pa.binary()), pa.array([good, *payloads], pa.binary()).slice(1)):
+        rows = [decode_datum(p) for p in payloads]
+        assert [r["decoded"] for r in decode_data(array).to_pylist()] == [r is not None for r in rows]
+        assert [[r[c] for c in CLICK_FIELDS] for r in decode_data(array).to_pylist()] == [r or [None] * 6 for r in rows]
+
+
 def _wire(spark, payloads, topic="click-events"):
     import datetime as dt
     ts = dt.datetime(2024, 1, 1, 0, 0, 1, tzinfo=dt.timezone.utc)
