@@ -102,28 +102,36 @@ def _last_progress(spark: SparkSession, out_dir: str, number: int) -> dict:
         F.max("stream_time").alias("stream_time"), F.max("updated_at").alias("updated_at")).first().asDict()
 
 
+def _hour(arrival: str) -> Column:
+    return F.floor(F.unix_micros(arrival) / F.lit(HOUR_US)).cast("int")
+
+
 def new_records(batch: DataFrame, out_dir: str, number: int, key: list[str] = WIRE_RECORD_KEY,
-                arrival: str = "broker_ts") -> DataFrame:
+                arrival: str = "broker_ts", read: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Records that no earlier batch had, once each; they are noted in ``records``.
 
+    With ``read`` they are returned as it gives them, with their ``key`` and ``ingest_ts``.
+
     Copies of a record share their arrival time, so only the records of the
     batch's arrival hours are compared.
     """
     spark = batch.sparkSession
     schema = f"{key[0]} int, {key[1]} long, arrival_hour int"
-    hour = F.floor(F.unix_micros(arrival) / F.lit(HOUR_US)).cast("int")
-    once = one_per_record(batch, key).withColumn("arrival_hour", hour)
-    hours = [r[0] for r in once.select("arrival_hour").distinct().collect()]
+    hours = [r[0] for r in batch.select(_hour(arrival)).distinct().collect()]
+    once = one_per_record(batch, key)
     seen = _before(spark, f"{out_dir}/records", schema, number).where(F.col("arrival_hour").isin(hours))
-    fresh = _cached(once.join(seen.select(*key), key, "left_anti").select(*batch.columns, "arrival_hour"))
-    write_batch(fresh.select(*key, "arrival_hour"), f"{out_dir}/records", number, ["arrival_hour"])
-    return fresh.drop("arrival_hour")
+    fresh = once.join(seen.select(*key), key, "left_anti").select(*batch.columns)
+    if read:
+        fresh, arrival = read(fresh), "ingest_ts"
+    fresh = _cached(fresh)
+    write_batch(fresh.select(*key, _hour(arrival).alias("arrival_hour")), f"{out_dir}/records", number, ["arrival_hour"])
+    return fresh
 
 
 def _validated(batch: DataFrame, out_dir: str, number: int,
                validate: Callable[[DataFrame], DataFrame] = Wire.validate_clicks) -> tuple[DataFrame, dict]:
     """Validate new records and set rejects apart in ``quarantine``; also their totals."""
-    rows = _cached(validate(new_records(batch, out_dir, number)))
+    rows = new_records(batch, out_dir, number, read=validate)
     write_batch(Wire.quarantine(rows), f"{out_dir}/quarantine", number)
     readable = ~F.col("reason").isin(_UNREADABLE)
     lag = lag_ms()

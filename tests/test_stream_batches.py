@@ -55,3 +55,16 @@ def test_one_record_per_batch_equals_one_batch(spark):
     whole = {("x", 0): 1, ("x", 11): 1, ("x", 21): 1}
     assert _counts(spark, [clicks], 600_000) == whole
     assert _counts(spark, [[c] for c in clicks], 600_000) == whole
+
+
+def test_new_records_are_handed_on_as_read(spark):
+    work, seen = tempfile.mkdtemp(prefix="records-"), []
+    at = dt.datetime(2024, 1, 1, 0, 30, tzinfo=dt.timezone.utc)
+    P._held.tables = []
+    for number, offsets in enumerate([(1, 1, 2), (2, 3)]):
+        batch = spark.createDataFrame([(0, o, at, b"x") for o in offsets],
+                                      "kafka_partition int, kafka_offset long, broker_ts timestamp, payload binary")
+        rows = P.new_records(batch, work, number, read=lambda df: df.withColumnRenamed("broker_ts", "ingest_ts").drop("payload"))
+        assert rows.columns == ["kafka_partition", "kafka_offset", "ingest_ts"]
+        seen.append(sorted(r.kafka_offset for r in rows.collect()))
+    assert seen == [[1, 2], [3]]
