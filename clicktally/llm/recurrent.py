@@ -8,8 +8,6 @@ over the words of the class.  Every word group is a class of its own, and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
 CLASS = 64
@@ -21,6 +19,11 @@ LANES = 64
 # Short inputs take fewer lanes, so that they still give this many updates.
 UPDATES = 100
 RATE = 0.004
+# What is handled at once fits a processor's cache: parameters of an update,
+# documents that are scored together, and about so many of their tokens.
+PART = 16_384
+TOGETHER = 500
+RATED = 4000
 
 Params = dict[str, np.ndarray]
 
@@ -54,25 +57,38 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _step(p: Params, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Next state, and what the way back needs: both gates, the proposal, the turned state."""
-    turned = h @ p["turn"]
-    gates = _sigmoid(x[:, :2 * HIDDEN] + turned[:, :2 * HIDDEN])
-    keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    new = np.tanh(x[:, 2 * HIDDEN:] + reset * turned[:, 2 * HIDDEN:])
-    return new + keep * (h - new), keep, reset, new, turned[:, 2 * HIDDEN:]
+def _step(p: Params, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Next state and the turned state; ``x`` becomes both gates and the proposal.
+
+    Rows are documents.  Memory holds one feature of all rows after another, so
+    that each gate is a few long runs of numbers.
+    """
+    turned = (p["turn"].T @ h.T).T
+    gates, new = x[:, :2 * HIDDEN], x[:, 2 * HIDDEN:]
+    gates += turned[:, :2 * HIDDEN]
+    _sigmoid(gates)
+    new += gates[:, HIDDEN:] * turned[:, 2 * HIDDEN:]
+    np.tanh(new, out=new)
+    after = h - new
+    after *= gates[:, :HIDDEN]
+    after += new
+    return after, turned
 
 
-def _softmax(x: np.ndarray, rows: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of each row's own choice, and what the exponentials divide by.
+def _softmax(x: np.ndarray, own: np.ndarray, weight: float) -> np.ndarray:
+    """Log probability of each row's own choice.
 
     States lie within (-1, 1), so scores are small enough to do without a shift.
-    Afterwards ``x`` holds the exponentials.
+    Afterwards ``x`` holds the gradients of the loss, times ``weight``, unless that is 0.
     """
+    rows = np.arange(len(x))
     chosen = x[rows, own]
     np.exp(x, out=x)
     total = x @ np.ones(x.shape[1], x.dtype)
-    return chosen - np.log(total), total
+    if weight:
+        x *= (weight / total)[:, None]
+        x[rows, own] -= weight
+    return chosen - np.log(total)
 
 
 def log_chances(p: Params, h: np.ndarray, ids: np.ndarray, grads: Params | None = None):
@@ -82,124 +98,153 @@ def log_chances(p: Params, h: np.ndarray, ids: np.ndarray, grads: Params | None
     gradient of the states is returned too.
     """
     words = p["name"].shape[0] * CLASS
-    classes, rows = class_of(ids, words), np.arange(len(ids))
+    classes, weight = class_of(ids, words), 0.0 if grads is None else 1 / len(ids)
     error = h @ p["pick"]
     error += p["pick0"]
-    out, total = _softmax(error, rows, classes)
-    if grads is not None:
-        error /= total[:, None]
-        error[rows, classes] -= 1
-        error /= len(ids)
-        grads["pick"] += h.T @ error
-        grads["pick0"] += error.sum(axis=0)
-        back = error @ p["pick"].T
+    out = _softmax(error, classes, weight)
+    # Rows of one class stand together, so that each class takes one product.
     single = np.flatnonzero(ids < words)
-    single = single[np.argsort(classes[single], kind="stable")]
-    cuts = np.searchsorted(classes[single], np.arange(words // CLASS + 1))
-    for c in np.flatnonzero(np.diff(cuts)):
-        part = single[cuts[c]:cuts[c + 1]]
-        error = h[part] @ p["name"][c]
-        error += p["name0"][c]
-        at, own = rows[:len(part)], ids[part] % CLASS
-        logs, total = _softmax(error, at, own)
-        out[part] += logs
-        if grads is not None:
-            error /= total[:, None]
-            error[at, own] -= 1
-            error /= len(ids)
-            grads["name"][c] += h[part].T @ error
-            grads["name0"][c] += error.sum(axis=0)
-            back[part] += error @ p["name"][c].T
-    return out if grads is None else (out, back)
-
-
-def gradients(p: Params, inputs: np.ndarray, ids: np.ndarray, starts: np.ndarray, h: np.ndarray):
+    single = single[np.argsort(classes[single].astype("u2"), kind="stable")]
+    own, inner = classes[single], h.take(single, axis=0)
+    firsts = np.flatnonzero(np.diff(own, prepend=-1))
+    present, cuts = own[firsts], [*firsts.tolist(), len(own)]
+    parts = [(c, slice(*cut)) for c, *cut in zip(present.tolist(), cuts, cuts[1:])]
+    named = np.empty((len(single), CLASS), error.dtype)
+    for c, part in parts:
+        np.matmul(inner[part], p["name"][c], out=named[part])
+    named += p["name0"].take(own, axis=0)
+    out[single] += _softmax(named, ids[single] % CLASS, weight)
+    if grads is None:
+        return out
+    grads["pick"] += h.T @ error
+    grads["pick0"] += np.ones(len(error), error.dtype) @ error
+    back, flow = error @ p["pick"].T, np.empty_like(inner)
+    for c, part in parts:
+        grads["name"][c] += inner[part].T @ named[part]
+        np.matmul(named[part], p["name"][c].T, out=flow[part])
+    if parts:
+        grads["name0"][present] += np.add.reduceat(named, firsts)
+    back[single] += flow
+    return out, back
+
+
+def gradients(p: Params, inputs: np.ndarray, ids: np.ndarray, starts: np.ndarray, h: np.ndarray,
+              grads: Params | None = None):
     """Gradients over one window of (steps, lanes), its mean loss and the last state.
 
     ``starts`` marks tokens that begin a document, where the state is cleared.
+    Gradients are added to ``grads``, if given.
     """
-    grads = {k: np.zeros_like(v) for k, v in p.items()}
-    embedded = p["embed"][inputs]
-    x = embedded @ p["enter"] + p["gate"]
-    kept, trace, states = ~starts[..., None], [], np.empty((*ids.shape, HIDDEN), "f4")
-    for t in range(len(ids)):
-        before = h * kept[t]
-        h, *rest = _step(p, x[t], before)
-        trace.append((before, *rest))
-        states[t] = h
-    logs, back = log_chances(p, states.reshape(-1, HIDDEN), ids.ravel(), grads)
-    back, dx, flow = back.reshape(states.shape), np.empty_like(x), np.zeros_like(h)
-    for t in range(len(ids) - 1, -1, -1):
-        before, keep, reset, new, turned = trace[t]
-        flow = flow + back[t]
-        d_new = flow * (1 - keep) * (1 - new * new)
-        d_keep = flow * (before - new) * keep * (1 - keep)
-        d_reset = d_new * turned * reset * (1 - reset)
-        dx[t] = np.concatenate([d_keep, d_reset, d_new], axis=1)
-        d_turned = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-        grads["turn"] += before.T @ d_turned
-        flow = (flow * keep + d_turned @ p["turn"].T) * kept[t]
-    flat = dx.reshape(-1, 3 * HIDDEN)
-    grads["enter"] += embedded.reshape(-1, WIDTH).T @ flat
-    grads["gate"] += flat.sum(axis=0)
-    np.add.at(grads["embed"], inputs.ravel(), flat @ p["enter"].T)
+    grads = grads or {k: np.zeros_like(v) for k, v in p.items()}
+    steps, lanes = ids.shape
+    kept, cleared = (~starts).astype(h.dtype), starts.any(axis=1).tolist()
+    # From here on arrays are (steps, features, lanes).
+    embedded = p["embed"].take(inputs, axis=0).transpose(0, 2, 1)
+    x = p["enter"].T @ embedded
+    x += p["gate"][:, None]
+    states, turned = np.empty((steps + 1, HIDDEN, lanes), x.dtype), np.empty((steps, HIDDEN, lanes), x.dtype)
+    states[0] = h.T
+    for t in range(steps):
+        h, own = _step(p, x[t].T, h * kept[t][:, None] if cleared[t] else h)
+        states[t + 1], turned[t] = h.T, own.T[2 * HIDDEN:]
+    logs, back = log_chances(p, states[1:].transpose(0, 2, 1).reshape(-1, HIDDEN), ids.ravel(), grads)
+    back = np.ascontiguousarray(back.reshape(steps, lanes, HIDDEN).transpose(0, 2, 1))
+    before = states[:-1]
+    before *= kept[:, None]
+    # What a change of the state does to the proposal, and by it to the gates and the turned state.
+    keep, reset, new = (x[:, at:at + HIDDEN] for at in range(0, 3 * HIDDEN, HIDDEN))
+    d_new = (1 - keep) * (1 - new * new)
+    slopes = np.empty((steps, 3, HIDDEN, lanes), x.dtype)
+    np.multiply(before - new, keep - keep * keep, out=slopes[:, 0])
+    np.multiply(d_new, reset, out=slopes[:, 2])
+    np.multiply(slopes[:, 2], turned * (1 - reset), out=slopes[:, 1])
+    turn, flow = p["turn"], np.zeros_like(back[0])
+    for t in range(steps - 1, -1, -1):
+        now, slope = back[t], slopes[t]
+        now += flow
+        slope *= now
+        flow = turn @ slope.reshape(3 * HIDDEN, lanes)
+        flow += now * keep[t]
+        if cleared[t]:
+            flow *= kept[t]
+    dx = slopes.reshape(x.shape)
+    grads["turn"] += (before @ dx.transpose(0, 2, 1)).sum(axis=0)
+    np.multiply(back, d_new, out=slopes[:, 2])
+    grads["enter"] += (embedded @ dx.transpose(0, 2, 1)).sum(axis=0)
+    grads["gate"] += dx.sum(axis=2).sum(axis=0)
+    cells = inputs[..., None] * WIDTH + np.arange(WIDTH)
+    np.add.at(grads["embed"].reshape(-1), cells.ravel(), (dx.transpose(0, 2, 1) @ p["enter"].T).ravel())
     return grads, -float(logs.mean()), h
 
 
+def _joined(p: Params) -> tuple[np.ndarray, Params]:
+    """A copy of all parameters in one array, and each of them as a part of it."""
+    flat = np.concatenate([v.ravel() for v in p.values()])
+    parts = np.split(flat, np.cumsum([v.size for v in p.values()])[:-1])
+    return flat, {k: part.reshape(v.shape) for (k, v), part in zip(p.items(), parts)}
+
+
 def train(p: Params, tokens: np.ndarray, starts: np.ndarray, end: int) -> Params:
     """One pass of Adam over documents laid end to end, read in parallel lanes."""
     lanes = max(1, min(LANES, len(tokens) // (UPDATES * WINDOW)))
     steps = len(tokens) // lanes
     before = np.concatenate([[end], tokens[:-1]])
     inputs, ids, starts = (x[:steps * lanes].reshape(lanes, steps).T for x in (before, tokens, starts))
-    p = {k: v.copy() for k, v in p.items()}
-    first, second = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
+    values, p = _joined(p)
+    slopes, grads = _joined(p)
+    # Sums over all updates, the older the less: 10 and 100 times the usual means.
+    sums, squares = np.zeros_like(values), np.zeros_like(values)
+    parts = [[x[at:at + PART] for x in (values, slopes, sums, squares)] for at in range(0, len(values), PART)]
     h = np.zeros((lanes, HIDDEN), "f4")
     for n, at in enumerate(range(0, steps, WINDOW), 1):
         window = slice(at, at + WINDOW)
-        grads, _, h = gradients(p, inputs[window], ids[window], starts[window], h)
-        size = np.sqrt(sum(float((g * g).sum()) for g in grads.values()))
-        for k, g in grads.items():
-            g *= min(1.0, 1.0 / (size + 1e-9))
-            first[k] += 0.1 * (g - first[k])
-            second[k] += 0.01 * (g * g - second[k])
-            p[k] -= RATE * (first[k] / (1 - 0.9 ** n)) / (np.sqrt(second[k] / (1 - 0.99 ** n)) + 1e-6)
+        slopes[:] = 0
+        _, _, h = gradients(p, inputs[window], ids[window], starts[window], h, grads)
+        shrink = min(1.0, 1.0 / (float(np.sqrt(slopes @ slopes)) + 1e-9))
+        spread = (1 - 0.99 ** n) ** 0.5
+        for value, slope, total, square in parts:
+            slope *= shrink
+            total *= 0.9
+            total += slope
+            slope *= slope
+            square *= 0.99
+            square += slope
+            np.sqrt(square, out=slope)
+            slope += 1e-5 * spread
+            np.divide(total, slope, out=slope)
+            slope *= RATE * spread / (1 - 0.9 ** n)
+            value -= slope
     return p
 
 
-def scores(p: Params, docs: list[np.ndarray], end: int, window: int = 64) -> np.ndarray:
-    """Natural log probability of each whole document, none of them empty.
-
-    Documents advance together, longest first, and each keeps its state from
-    window to window until it ends.
-    """
-    sizes = np.array([len(d) for d in docs], np.int64)
-    order = np.argsort(-sizes, kind="stable")
-    sizes, total = sizes[order], np.zeros(len(docs))
+def scores(p: Params, docs: list[np.ndarray], end: int) -> np.ndarray:
+    """Natural log probability of each whole document, none of them empty."""
+    order = np.argsort([-len(d) for d in docs], kind="stable")
     table = p["embed"] @ p["enter"] + p["gate"]
-    h, last = np.zeros((len(docs), HIDDEN), "f4"), np.full(len(docs), end)
-    for at in range(0, int(sizes[0]) if len(docs) else 0, window):
-        active = int(np.searchsorted(-sizes, -at, side="left"))
-        ids = np.zeros((active, window), np.int64)
-        for row, doc in enumerate(order[:active].tolist()):
-            part = docs[doc][at:at + window]
-            ids[row, :len(part)] = part
-        h, states = h[:active], np.empty((active, window, HIDDEN), "f4")
-        inputs = np.concatenate([last[:active, None], ids[:, :-1]], axis=1)
-        for t in range(min(window, int(sizes[0]) - at)):
-            live = int(np.searchsorted(-sizes, -(at + t), side="left"))
-            h = _step(p, table[inputs[:live, t]], h[:live])[0]
-            states[:live, t] = h
-        last = ids[:, -1]
-        real = np.arange(at, at + window) < sizes[:active, None]
-        logs = np.zeros((active, window))
-        logs[real] = np.concatenate([*_chunks(p, states[real], ids[real])])
-        total[:active] += logs.sum(axis=1)
     out = np.empty(len(docs))
-    out[order] = total
+    for at in range(0, len(docs), TOGETHER):
+        group = order[at:at + TOGETHER]
+        out[group] = _advanced(p, table, [docs[i] for i in group], end)
     return out
 
 
-def _chunks(p: Params, states: np.ndarray, ids: np.ndarray, rows: int = 20_000) -> Iterator[np.ndarray]:
-    for at in range(0, len(ids), rows):
-        yield log_chances(p, states[at:at + rows], ids[at:at + rows])
+def _advanced(p: Params, table: np.ndarray, docs: list[np.ndarray], end: int) -> np.ndarray:
+    """Scores of documents that advance together, longest first, until each ends."""
+    sizes, tokens = np.array([len(d) for d in docs]), np.concatenate(docs).astype(np.int64)
+    begins, total = np.cumsum(sizes) - sizes, np.zeros(len(docs))
+    h, last, passed, waiting = np.zeros((len(docs), HIDDEN), "f4"), np.full(len(docs), end), [], 0
+    # How many documents have a token at each step.
+    lives = np.searchsorted(-sizes, -np.arange(sizes[0])).tolist()
+    for t, live in enumerate(lives):
+        h = _step(p, np.asfortranarray(table.take(last[:live], axis=0)), h[:live])[0]
+        last = tokens[begins[:live] + t]
+        passed.append((h, last))
+        waiting += live
+        if waiting >= RATED or t + 1 == len(lives):
+            states, ids = (np.concatenate(x) for x in zip(*passed))
+            logs, at = log_chances(p, np.ascontiguousarray(states), ids), 0
+            for n in lives[t + 1 - len(passed):t + 1]:
+                total[:n] += logs[at:at + n]
+                at += n
+            passed, waiting = [], 0
+    return total

@@ -113,3 +113,32 @@ def test_gradients_match_differences(model):
             moved[name][at] += change
             losses.append(recurrent.gradients(moved, inputs, ids, starts, h)[1])
         assert (losses[0] - losses[1]) / 2e-4 == pytest.approx(grads[name][at], rel=1e-2), name
+
+
+def test_number_of_classes_does_not_add_passes(model, monkeypatch):
+    """Words of all classes are rated in one pass, and so are the classes."""
+    passes, softmax = [], recurrent._softmax
+    monkeypatch.setattr(recurrent, "_softmax", lambda *args: passes.append(1) or softmax(*args))
+    h = np.random.default_rng(8).uniform(-1, 1, (133, recurrent.HIDDEN))
+    recurrent.log_chances(model, h, np.arange(133), {k: np.zeros_like(v) for k, v in model.items()})
+    assert len(passes) == 2
+
+
+def test_training_follows_plain_adam(model):
+    rng = np.random.default_rng(9)
+    tokens, starts = rng.integers(0, 133, 3 * recurrent.WINDOW), rng.random(3 * recurrent.WINDOW) < 0.1
+    p, h = {k: v.copy() for k, v in model.items()}, np.zeros((1, recurrent.HIDDEN))
+    first, second = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
+    before = np.concatenate([[7], tokens[:-1]])
+    for n in (1, 2, 3):
+        inputs, ids, begins = (x[(n - 1) * recurrent.WINDOW:n * recurrent.WINDOW, None] for x in (before, tokens, starts))
+        grads, _, h = recurrent.gradients(p, inputs, ids, begins, h)
+        size = math.sqrt(sum((g * g).sum() for g in grads.values()))
+        for k, g in grads.items():
+            g = g * min(1, 1 / size)
+            first[k] = 0.9 * first[k] + 0.1 * g
+            second[k] = 0.99 * second[k] + 0.01 * g * g
+            p[k] -= recurrent.RATE * (first[k] / (1 - 0.9 ** n)) / (np.sqrt(second[k] / (1 - 0.99 ** n)) + 1e-6)
+    found = recurrent.train(model, tokens, starts, end=7)
+    for k in p:
+        assert found[k] == pytest.approx(p[k], rel=1e-4, abs=1e-6), k
